@@ -38,9 +38,15 @@ def key_partition(key: Column, n_partitions: int) -> Column:
 
 
 def publish(messages: DataFrame, topic: str, root: str | None = None,
-            format: str = "parquet", extra: Sequence[str] = (), **options) -> None:
+            format: str = "parquet", extra: Sequence[str] = (), batch_id: int | None = None,
+            **options) -> None:
     """Append messages (``key``, ``value`` and optionally ``partition``) to a
-    topic.  ``extra`` columns are kept in file topics (not sent to Kafka)."""
+    topic.  ``extra`` columns are kept in file topics (not sent to Kafka).
+
+    With ``batch_id`` (streaming micro-batches) a file topic writes the batch
+    to its own folder and overwrites it, so a micro-batch that is run again
+    after a failure replaces its first attempt instead of adding to it.
+    """
     cols = ["key", "value"] + (["partition"] if "partition" in messages.columns else [])
     out = messages.withColumn("topic", F.lit(topic))
     if format == "kafka":
@@ -50,9 +56,13 @@ def publish(messages: DataFrame, topic: str, root: str | None = None,
         raise ValueError("a file topic needs a root folder")
     if "partition" not in out.columns:
         out = out.withColumn("partition", F.lit(0))
+    target = f"{root.rstrip('/')}/{topic}"
+    mode = "append"
+    if batch_id is not None:
+        target, mode = f"{target}/batch_id={int(batch_id)}", "overwrite"
     (out.select(*extra, "key", "value", "topic", "partition")
-     .write.mode("append").partitionBy("partition").format(format).options(**options)
-     .save(f"{root.rstrip('/')}/{topic}"))
+     .write.mode(mode).partitionBy("partition").format(format).options(**options)
+     .save(target))
 
 
 def read_topic(spark: SparkSession, topic: str, root: str | None = None,
