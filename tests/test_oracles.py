@@ -1,0 +1,53 @@
+"""Jobs compared with the SQL that states their result, on two table sets:
+a regular scale and a small one full of nulls, repeats and odd rows."""
+
+import pytest
+
+from flowscope.plans import explore_jobs as X
+from flowscope.plans import flow_jobs as FL
+from flowscope.plans import investigate_jobs as I
+from flowscope.plans import trace_jobs as T
+from tests.support import assert_same, data_dir
+
+CASES = [
+    (FL.parsed_flow_records, FL.PARSE_FLOWS_SQL),
+    (FL.flow_ids, FL.FLOW_RECORD_ID_SQL),
+    (FL.rejected_line_counts, FL.DEAD_LETTER_COUNTS_SQL),
+    (FL.raw_flow_lines, FL.READ_FLOW_LINES_SQL),
+    (FL.topic_partition_slice, FL.CONSUME_TOPIC_PARTITIONS_SQL),
+    (T.keyed_flows, T.KEY_FLOWS_SQL),
+    (T.sequenced_flows, T.SEQUENCE_FLOWS_SQL),
+    (T.gated_traces, T.GATE_TRACES_SQL),
+    (T.trace_volumes, T.TRACE_VOLUME_SQL),
+    (T.trace_gaps, T.TRACE_INTERVALS_SQL),
+    (T.trace_start_signals, T.TRACE_SIGNAL_SQL),
+    (I.labelled_flows, I.CLASSIFY_LABELS_SQL),
+    (I.spam_search, I.SEARCH_RECORDS_SQL),
+    (I.flows_in_range, I.FILTER_TIME_RANGE_SQL),
+    (I.search_quick_counts, I.TOP_FIELD_VALUES_SQL),
+    (I.capture_label_shares, I.LABEL_DISTRIBUTION_SQL),
+    (I.source_label_counts, I.HOST_FLOW_COUNTS_SQL),
+    (I.capture_overview, I.CAPTURE_SUMMARY_SQL),
+    (I.known_host_flows, I.TAG_KNOWN_HOSTS_SQL),
+    (X.parsed_pageviews, X.PARSE_PAGEVIEWS_SQL),
+    (X.project_line_count, X.COUNT_PROJECT_VIEWS_SQL),
+    (X.project_pageviews, X.FILTER_PROJECT_SQL),
+    (X.project_hourly_views, X.HOURLY_VIEWS_SQL),
+    (X.project_popular_pages, X.POPULAR_PAGES_SQL),
+    (X.episode_count, X.COUNT_EPISODES_SQL),
+    (X.season_episode_counts, X.EPISODES_PER_SEASON_SQL),
+    (X.ordered_episodes, X.SORTED_EPISODES_SQL),
+    (X.episode_preview, X.FIRST_EPISODES_SQL),
+    (X.summary_tokens, X.TOKENIZE_SUMMARIES_SQL),
+    (X.summary_clean_tokens, X.REMOVE_STOP_WORDS_SQL),
+    (X.summary_word_totals, X.SUMMARY_WORD_COUNTS_SQL),
+    (X.top_summary_tokens, X.TOP_SUMMARY_WORDS_SQL),
+    (X.top_clean_summary_tokens, X.TOP_CLEAN_WORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, scale, job, sql):
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), sql, folder)
