@@ -31,11 +31,12 @@ FLOW_TYPES = {
     "bytes_in": "bigint",
 }
 
-#: A whole (stripped) flow line: the time, 13 free fields and the label.
-FLOW_LINE_PATTERN = (
-    r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{0,6}"
-    r"(,[^,]*){13},flow=[^,]+$"
-)
+#: The first field: ``yyyy/MM/dd H:m:s.f`` with 1-2 digit time parts and
+#: 0-6 fraction digits.
+TIMESTAMP_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{0,6}\z"
+
+#: Number of comma-separated fields of a flow line.
+FIELD_COUNT = 15
 
 #: Prefix that marks the label field.
 LABEL_PREFIX = "flow="

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowscope.functions.flowline import (
-    FLOW_FIELDS, FLOW_LINE_PATTERN, FLOW_RECORD_TYPE, FLOW_TYPES, LABEL_PREFIX,
+    FIELD_COUNT, FLOW_FIELDS, FLOW_RECORD_TYPE, FLOW_TYPES, LABEL_PREFIX, TIMESTAMP_PATTERN,
     LOCAL_TIME_STAGING, blank_to_null, local_time_columns, local_time_to_epoch_ms,
     strip_padding, to_number,
 )
@@ -39,28 +39,40 @@ def _passthrough(df: DataFrame, drop: Iterable[str]) -> list[str]:
     return [c for c in df.columns if c not in drop]
 
 
+def line_matches(parts: Column) -> Column:
+    """True when split line parts form a flow line: exactly 15 fields, a
+    ``yyyy/MM/dd H:m:s.f`` time first and ``flow=<label>`` last."""
+    label = F.get(parts, FIELD_COUNT - 1)
+    return F.coalesce(
+        (F.size(parts) == FIELD_COUNT)
+        & F.get(parts, 0).rlike(TIMESTAMP_PATTERN)
+        & label.startswith(LABEL_PREFIX) & (F.length(label) > len(LABEL_PREFIX)),
+        F.lit(False))
+
+
 def extract_fields(lines: DataFrame, value_col: str = "value",
-                   pattern: str = FLOW_LINE_PATTERN,
                    fields: Sequence[str] = FLOW_FIELDS,
                    record_type: str = FLOW_RECORD_TYPE) -> DataFrame:
     """Split each line into named text fields.
 
-    The line, stripped of surrounding spaces, tabs and CR, must match
-    ``pattern``; then field *i* is the *i*-th comma-separated part, with an
-    empty part as null and the label's ``flow=`` prefix removed.  Unmatched
-    lines get ``matched = false`` and null fields.  Other input columns are
-    kept; ``raw`` holds the unchanged line.
+    The line, stripped of surrounding spaces, tabs and CR, must be a flow
+    line (see ``line_matches``); then field *i* is the *i*-th
+    comma-separated part, with an empty part as null and the label's
+    ``flow=`` prefix removed.  Unmatched lines get ``matched = false`` and
+    null fields.  Other input columns are kept; ``raw`` holds the unchanged
+    line.
     """
-    keep = _passthrough(lines, list(fields) + ["matched", "raw", "record_type", "_parts"])
-    line = strip_padding(F.col(value_col))
-    matched = F.coalesce(line.rlike(pattern), F.lit(False))
+    keep = _passthrough(lines, list(fields) + ["matched", "raw", "record_type", "_parts",
+                                               "_split"])
+    split = F.col("_split")
+    matched = line_matches(split)
     # The match flag and the parts come out of a one-element ``inline``.
     # Predicates on parsed fields (e.g. "no errors") cannot be pushed below a
     # generator, so the line pattern and the split run once per line instead
     # of being inlined into every pushed-down condition.
-    parsed = F.struct(matched.alias("matched"),
-                      F.when(matched, F.split(line, ",", -1)).alias("_parts"))
-    staged = lines.select(*keep, F.inline(F.array(parsed)), F.col(value_col).alias("raw"))
+    parsed = F.struct(matched.alias("matched"), F.when(matched, split).alias("_parts"))
+    staged = (lines.select(*keep, F.split(strip_padding(F.col(value_col)), ",", -1).alias("_split"))
+              .select(*keep, F.inline(F.array(parsed)), F.col(value_col).alias("raw")))
     out = []
     for i, name in enumerate(fields):
         text = F.get(F.col("_parts"), i)
@@ -79,10 +91,13 @@ def convert_types(fields: DataFrame, types: dict[str, str] | None = None) -> Dat
     null and sets ``bad_number``.  Null stays null without a flag.
     """
     types = FLOW_TYPES if types is None else types
-    casts = {name: to_number(F.col(name), t) for name, t in types.items()}
-    failed = [F.col(name).isNotNull() & cast.isNull() for name, cast in casts.items()]
+    # Casts first, as their own columns, so that the flag below refers to
+    # them instead of repeating every conversion.
+    staged = fields.withColumns({f"_num_{n}": to_number(F.col(n), t) for n, t in types.items()})
+    failed = [F.col(n).isNotNull() & F.col(f"_num_{n}").isNull() for n in types]
     bad = reduce(lambda a, b: a | b, failed) if failed else F.lit(False)
-    return fields.withColumns({**casts, "bad_number": bad})
+    out = staged.withColumns({**{n: F.col(f"_num_{n}") for n in types}, "bad_number": bad})
+    return out.drop(*[f"_num_{n}" for n in types])
 
 
 def with_record_time(df: DataFrame, time_col: str = "timestamp",
