@@ -116,9 +116,27 @@ def trace_stats(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     values and, with ``with_duration``, the mean duration.
     """
     rows = _windowed(flows, keys, bucket_ms, with_duration)
+    return _stats_from_rows(rows, keys, with_duration)
+
+
+def _stats_from_rows(rows: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
     return _stats_from_buckets(_bucket_summaries(rows, keys, with_duration), keys, with_duration)
 
 
+def prepared_rows(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
+                  bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """The flows bucketed and ordered within (key, bucket), checkpointed.
+
+    Statistics and signal positions are both derived from these rows.  The
+    checkpoint (in the session's shared checkpoint folder) cuts the lineage
+    back to the raw lines and keeps the (key, bucket) partitioning, so the
+    flows are parsed and shuffled once however many results use them.
+    """
+    from flowscope.session import checkpoint_root
+    checkpoint_root(flows.sparkSession)
+    return _windowed(flows, keys, bucket_ms).checkpoint(eager=True)
+
+
 def _windowed(flows: DataFrame, keys: Sequence[str], bucket_ms: int,
               with_duration: bool = False) -> DataFrame:
     # The same columns are carried whatever is computed afterwards, so the
@@ -250,7 +268,8 @@ def _position(max_points: int) -> Column:
 
 def trace_signals(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
                   min_flows: int = MIN_FLOWS, max_points: int = MAX_POINTS,
-                  bucket_ms: int = BUCKET_MS, stats: DataFrame | None = None) -> DataFrame:
+                  bucket_ms: int = BUCKET_MS, stats: DataFrame | None = None,
+                  rows: DataFrame | None = None) -> DataFrame:
     """Each eligible trace's connection starts as a sparse 0/1 signal.
 
     Times are offsets ``u`` from the first; with ``span`` the last offset and
@@ -259,9 +278,10 @@ def trace_signals(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     ``span/(M-1)`` and position ``u (M-1) div span``.  ``positions`` lists
     the distinct occupied positions; ``n_points`` is the last one plus 1.
     """
-    rows = _windowed(flows, keys, bucket_ms)
+    if rows is None:
+        rows = prepared_rows(flows, keys, bucket_ms)
     if stats is None:
-        stats = trace_stats(flows, keys, bucket_ms)
+        stats = _stats_from_rows(rows, keys, False)
     params = _signal_params(stats, keys, min_flows, max_points)
     # Attach the per-trace parameters to each (trace, bucket) first: this
     # table is small, and joining it on (keys, bucket) keeps the flow rows
@@ -280,15 +300,18 @@ def trace_signals(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
 
 def trace_periodicity(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
                       min_flows: int = MIN_FLOWS, max_points: int = MAX_POINTS,
-                      bucket_ms: int = BUCKET_MS, stats: DataFrame | None = None) -> DataFrame:
+                      bucket_ms: int = BUCKET_MS, stats: DataFrame | None = None,
+                      rows: DataFrame | None = None) -> DataFrame:
     """Strongest frequency (Hz) of each eligible trace's start signal.
 
     Traces with at least ``min_flows`` flows get a row; a trace whose flows
     all start at one instant gets 0.
     """
+    if rows is None:
+        rows = prepared_rows(flows, keys, bucket_ms)
     if stats is None:
-        stats = trace_stats(flows, keys, bucket_ms)
-    signals = trace_signals(flows, keys, min_flows, max_points, bucket_ms, stats)
+        stats = _stats_from_rows(rows, keys, False)
+    signals = trace_signals(flows, keys, min_flows, max_points, bucket_ms, stats, rows)
     freq = signals.select(*_internal(keys),
                           strongest_frequency("positions", "n_points", "step_ms")
                           .alias("_freq"))
@@ -309,8 +332,9 @@ def trace_features(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     ``with_duration`` also the mean duration.  Shorter traces stay, with a
     count of 0 and every feature 0.
     """
-    stats = trace_stats(flows, keys, bucket_ms, with_duration)
-    freq = trace_periodicity(flows, keys, min_flows, max_points, bucket_ms, stats)
+    rows = prepared_rows(flows, keys, bucket_ms)
+    stats = _stats_from_rows(rows, keys, with_duration)
+    freq = trace_periodicity(flows, keys, min_flows, max_points, bucket_ms, stats, rows)
     joined = stats.join(freq.select(*_internal(keys), "most_significant_frequency"),
                         _internal(keys), "left")
     ok = F.col("n") >= min_flows
