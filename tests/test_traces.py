@@ -47,39 +47,40 @@ def test_feature_cases(features, case):
         assert (r.avg_uploaded_bytes, r.avg_downloaded_bytes, r.avg_time_between_two_flows) == (0.0, 0.0, 0.0)
 
 
-def _direct_peak(times, max_points=65536):
-    """Brute-force reading of the definition with an explicit DFT sum."""
+def _signal(times, max_points=65536):
+    """Positions, length and step of the start signal, by the definition."""
     d = sorted(set(times))
     u = [t - d[0] for t in d]
     span = u[-1]
-    if span == 0:
-        return 0.0
     g = min(b - a for a, b in zip(u, u[1:]))
     m1 = max_points - 1
     if 4 * span <= g * m1:
-        dt, pos = g / 4, sorted({4 * x // g for x in u})
-    else:
-        dt, pos = span / m1, sorted({x * m1 // span for x in u})
-    length = pos[-1] + 1
+        return sorted({4 * x // g for x in u}), None, g / 4
+    return sorted({x * m1 // span for x in u}), None, span / m1
+
+
+def _direct_peak(pos, length, dt):
+    """Strongest bin by an explicit DFT sum over the occupied positions.
+
+    The mean-removed signal is 1 - m/L at occupied points and -m/L at the
+    other first L points, so its transform is the sum over occupied points
+    minus m/L times a geometric sum.
+    """
     n = 1 << (length - 1).bit_length()
-    x = np.zeros(n)
-    x[pos] = 1
-    x[:length] -= len(pos) / length
     k = np.arange(1, n // 2 + 1)
-    j = np.arange(n)
-    power = np.abs(np.exp(-2j * np.pi * np.outer(k, j) / n) @ x) ** 2
+    w = 2 * np.pi * k / n
+    occupied = np.exp(-1j * np.outer(w, np.asarray(pos))).sum(axis=1)
+    ramp = (1 - np.exp(-1j * w * length)) / (1 - np.exp(-1j * w))
+    power = np.abs(occupied - len(pos) / length * ramp) ** 2
     best = int(np.argmax(power >= power.max() * (1 - 1e-9))) + 1
     return 1000 * best / (n * dt)
 
 
-@pytest.mark.parametrize("case", ["exact", "jittered", "harmonic", "paused"])
+@pytest.mark.parametrize("case", ["just_enough", "exact", "jittered", "paused", "harmonic"])
 def test_spectrum_matches_direct_dft(case):
-    times = CASES[case][0]
-    d = sorted(set(times))
-    u = [t - d[0] for t in d]
-    g = min(b - a for a, b in zip(u, u[1:]))
-    pos = sorted({4 * x // g for x in u})
-    assert peak_frequency(pos, pos[-1] + 1, g / 4) == pytest.approx(_direct_peak(times), rel=1e-12)
+    pos, _, dt = _signal(CASES[case][0])
+    length = pos[-1] + 1
+    assert peak_frequency(pos, length, dt) == pytest.approx(_direct_peak(pos, length, dt), rel=1e-12)
 
 
 def test_bucket_width_does_not_change_results(spark):
