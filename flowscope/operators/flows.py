@@ -146,19 +146,58 @@ def parse_flows(lines: DataFrame, value_col: str = "value", zone: str = "+02:00"
     ``record_id``, ``record_raw_value`` (the unchanged line) and
     ``record_errors`` (``no_match``, ``bad_number``, ``bad_date``; empty
     when clean).  Other input columns such as offsets are carried along.
+
+    This is ``extract_fields``, ``convert_types``, ``with_record_time`` and
+    ``with_record_id`` fused into one plan: the line is split once, and the
+    match flag, the numbers and the event time all come out of one
+    ``inline`` generator.  Filters on ``record_errors`` (clean rows, dead
+    letters) are therefore evaluated on those results instead of being
+    pushed down and re-deriving them.
     """
-    df = extract_fields(lines, value_col=value_col)
-    df = convert_types(df)
-    df = with_record_time(df, zone=zone)
-    df = with_record_id(df, id_parts)
-    errors = record_errors((NO_MATCH, ~F.col("matched")),
-                           (BAD_NUMBER, F.col("bad_number")),
-                           (BAD_DATE, F.col("bad_date")))
-    keep = _passthrough(lines, list(FLOW_RECORD_COLUMNS) + [value_col, "matched", "raw",
-                                                            "bad_number", "bad_date"])
-    return df.select(*keep, *FLOW_FIELDS, "record_type", "record_time", "record_id",
-                     F.col("raw").alias("record_raw_value"),
-                     errors.alias("record_errors"))
+    names = list(FLOW_RECORD_COLUMNS) + [value_col]
+    keep = _passthrough(lines, names + ["_split", "_lt_date", "_lt_clock"])
+    split = F.split(strip_padding(F.col(value_col)), ",", -1)
+    staged = lines.select(*keep, F.col(value_col).alias("record_raw_value"), split.alias("_split"))
+    staged = staged.withColumns(local_time_columns(F.get(F.col("_split"), 0)))
+    text = {name: blank_to_null(F.get(F.col("_split"), i)) for i, name in enumerate(FLOW_FIELDS)}
+    matched = line_matches(F.col("_split"))
+    nums = {n: to_number(text[n], t) for n, t in FLOW_TYPES.items()}
+    record_time = local_time_to_epoch_ms(text["timestamp"], zone, staged=True)
+    # Everything is computed in this projection (shared subexpressions are
+    # evaluated once); the generator above only passes the results on.
+    computed = staged.select(
+        *keep, "record_raw_value", "_split", matched.alias("_m"),
+        *[c.alias(f"_num_{n}") for n, c in nums.items()], record_time.alias("_time"))
+    bad_number = reduce(lambda a, b: a | b, [
+        text[n].isNotNull() & F.col(f"_num_{n}").isNull() for n in FLOW_TYPES])
+    flags = computed.select(
+        *keep, "record_raw_value", "_split", "_m", *[f"_num_{n}" for n in FLOW_TYPES], "_time",
+        (F.col("_m") & bad_number).alias("_bn"),
+        (F.col("_m") & text["timestamp"].isNotNull() & F.col("_time").isNull()).alias("_bd"))
+    passed = ["_m", "_bn", "_bd", "_time", *[f"_num_{n}" for n in FLOW_TYPES]]
+    fenced = flags.select(*keep, "record_raw_value", "_split",
+                          F.inline(F.array(F.struct(*passed))))
+    m = F.col("_m")
+    cols = {}
+    for i, name in enumerate(FLOW_FIELDS):
+        if name in FLOW_TYPES:
+            cols[name] = F.when(m, F.col(f"_num_{name}"))
+        elif name == "label":
+            cols[name] = F.when(m, blank_to_null(
+                F.substr(F.get(F.col("_split"), i), F.lit(len(LABEL_PREFIX) + 1))))
+        else:
+            cols[name] = F.when(m, text[name])
+    typed = fenced.select(
+        *keep, *[c.alias(n) for n, c in cols.items()],
+        F.lit(FLOW_RECORD_TYPE).alias("record_type"),
+        F.when(m, F.col("_time")).alias("record_time"),
+        "record_raw_value", "_m", "_bn", "_bd")
+    typed = with_record_id(typed, id_parts)
+    errors = record_errors((NO_MATCH, ~F.col("_m")),
+                           (BAD_NUMBER, F.col("_bn")),
+                           (BAD_DATE, F.col("_bd")))
+    return typed.select(*keep, *FLOW_FIELDS, "record_type", "record_time", "record_id",
+                        "record_raw_value", errors.alias("record_errors"))
 
 
 def clean_flows(parsed: DataFrame) -> DataFrame:
