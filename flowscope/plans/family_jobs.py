@@ -47,20 +47,30 @@ def _null_safe_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in SERVICE_KEYS])
 
 
+def service_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Service traces with features, each with its group facts, written once."""
+    from flowscope.session import materialize
+    flows = _service_flows(spark, folder)
+    table = _null_safe_join(_service_traces(flows), _group_facts(flows))
+    return materialize(table, "service-traces")
+
+
+def _training(table: DataFrame) -> DataFrame:
+    return table.where("all_botnet AND all_train AND n_families = 1")
+
+
+def _candidates(table: DataFrame) -> DataFrame:
+    return table.where(F.col("first_capture").isin(list(TEST_CAPTURES)))
+
+
 def family_models(spark: SparkSession, folder: str) -> DataFrame:
     """Per family and feature, the value ranges that form the family's model."""
-    flows = _service_flows(spark, folder)
-    facts = _group_facts(flows).where(
-        "all_botnet AND all_train AND n_families = 1").select(*SERVICE_KEYS, "family")
-    training = _null_safe_join(_service_traces(flows), facts)
-    return train_family_models(training)
+    return train_family_models(_training(service_table(spark, folder)))
 
 
 def family_detections(spark: SparkSession, folder: str, min_features: int = 3) -> DataFrame:
     """Test-capture traces that resemble a trained family, with the best one."""
-    flows = _service_flows(spark, folder)
-    model = family_models(spark, folder)
-    facts = _group_facts(flows).where(F.col("first_capture").isin(list(TEST_CAPTURES)))
-    cands = _null_safe_join(_service_traces(flows), facts.select(*SERVICE_KEYS))
-    return detect_families(cands, model, list(SERVICE_KEYS), min_features).select(
+    table = service_table(spark, folder)
+    model = train_family_models(_training(table))
+    return detect_families(_candidates(table), model, list(SERVICE_KEYS), min_features).select(
         *SERVICE_KEYS, "family", "matches")
