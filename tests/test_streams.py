@@ -83,3 +83,20 @@ def test_index_stream_holds_one_document_per_key(spark):
     docs = SJ.streamed_index(spark, data_dir("sf0.001"))
     keys = docs.select("index_name", "type_name", "record_id")
     assert keys.count() == keys.distinct().count() > 0
+
+
+def test_record_steps_are_identical_in_batch_and_stream(spark, tmp_path):
+    from flowscope.operators.flows import apply_steps
+    from flowscope.plans.flow_jobs import flow_steps
+    folder = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{folder}/flow_lines.parquet")
+    batch = apply_steps(lines, *flow_steps())
+    stream = apply_steps(spark.readStream.schema(lines.schema)
+                         .option("pathGlobFilter", "flow_lines.parquet").parquet(folder),
+                         *flow_steps())
+    out = str(tmp_path / "steps")
+    (stream.writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True)
+     .start().awaitTermination())
+    got = spark.read.parquet(out).select(*batch.columns).collect()
+    assert normalized(got) == normalized(batch.collect())
