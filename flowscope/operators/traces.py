@@ -125,38 +125,52 @@ def _stats_from_rows(rows: DataFrame, keys: Sequence[str], with_duration: bool)
 
 def prepared_rows(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
                   bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """The flows bucketed and ordered within (key, bucket), checkpointed.
+    """The windowed flow rows, written once as Parquet in the shared folder.
 
     Statistics and signal positions are both derived from these rows.  The
-    checkpoint (in the session's shared checkpoint folder) cuts the lineage
-    back to the raw lines and keeps the (key, bucket) partitioning, so the
-    flows are parsed and shuffled once however many results use them.
+    written table cuts the lineage back to the raw lines, so the flows are
+    parsed and shuffled once however many results use them, and each
+    consumer reads only the columns it needs.
     """
-    from flowscope.session import checkpoint_root
-    checkpoint_root(flows.sparkSession)
-    return _windowed(flows, keys, bucket_ms).checkpoint(eager=True)
+    from flowscope.session import materialize
+    return materialize(_windowed(flows, keys, bucket_ms), "trace-rows")
 
 
 def _windowed(flows: DataFrame, keys: Sequence[str], bucket_ms: int,
               with_duration: bool = False) -> DataFrame:
-    # The same columns are carried whatever is computed afterwards, so the
-    # statistics and the signal positions share one shuffle of the flows.
+    """Flow rows with the gap to the previous flow of their (key, bucket)
+    and, on the first row of each bucket only, the bucket's aggregates.
+
+    Everything comes out of one shuffle and one sort by (key, bucket, time);
+    the bucket summaries are then a filter on ``_rn = 1``, not another
+    grouping of the flows.
+    """
+    # The same columns are carried whatever is computed afterwards, so every
+    # consumer of these rows shares one shuffle of the flows.
     extra = [c for c in ("bytes_in", "bytes_out", "duration") if c in flows.columns]
     rows = _bucketed(flows, keys, bucket_ms, extra)
-    prev = F.lag("record_time").over(_bucket_window(keys, "record_time"))
-    return rows.withColumn("_gap", F.col("record_time") - prev)
+    ordered = _bucket_window(keys, "record_time")
+    rows = rows.withColumns({
+        "_gap": F.col("record_time") - F.lag("record_time").over(ordered),
+        "_rn": F.row_number().over(ordered)})
+    whole = Window.partitionBy(*_internal(keys), "_bucket")
+    aggs = {"n": F.count(F.lit(1)), "lo": F.min("record_time"), "hi": F.max("record_time"),
+            "gmin": F.min("_gap"), "gmax": F.max("_gap"),
+            "gpos": F.min(F.when(F.col("_gap") > 0, F.col("_gap"))),
+            "sum_in": F.sum("bytes_in"), "cnt_in": F.count("bytes_in"),
+            "sum_out": F.sum("bytes_out"), "cnt_out": F.count("bytes_out")}
+    if "duration" in flows.columns:
+        aggs.update({"sum_dur": F.sum("duration"), "cnt_dur": F.count("duration")})
+    first = F.col("_rn") == 1
+    return rows.withColumns({f"_b_{k}": F.when(first, v.over(whole)) for k, v in aggs.items()})
 
 
 def _bucket_summaries(rows: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.min("record_time").alias("lo"), F.max("record_time").alias("hi"),
-            F.min("_gap").alias("gmin"), F.max("_gap").alias("gmax"),
-            F.min(F.when(F.col("_gap") > 0, F.col("_gap"))).alias("gpos"),
-            F.sum("bytes_in").alias("sum_in"), F.count("bytes_in").alias("cnt_in"),
-            F.sum("bytes_out").alias("sum_out"), F.count("bytes_out").alias("cnt_out")]
+    names = ["n", "lo", "hi", "gmin", "gmax", "gpos", "sum_in", "cnt_in", "sum_out", "cnt_out"]
     if with_duration:
-        aggs += [F.sum("duration").alias("sum_dur"), F.count("duration").alias("cnt_dur")]
-    return rows.groupBy(*_internal(keys), "_bucket").agg(*aggs)
+        names += ["sum_dur", "cnt_dur"]
+    return (rows.where(F.col("_rn") == 1)
+            .select(*_internal(keys), "_bucket", *[F.col(f"_b_{n}").alias(n) for n in names]))
 
 
 def _stats_from_buckets(buckets: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
@@ -286,7 +300,7 @@ def trace_signals(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     # Attach the per-trace parameters to each (trace, bucket) first: this
     # table is small, and joining it on (keys, bucket) keeps the flow rows
     # where the bucketed shuffle put them.
-    occupied = rows.select(*_internal(keys), "_bucket").distinct()
+    occupied = rows.where(F.col("_rn") == 1).select(*_internal(keys), "_bucket")
     per_bucket = occupied.join(params, _internal(keys), "inner")
     points = rows.join(per_bucket, [*_internal(keys), "_bucket"], "inner")
     positions = (points.select(*_internal(keys), _position(max_points).cast("int").alias("pos"))
