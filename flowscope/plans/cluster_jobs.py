@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.operators import clustering as C
-from flowscope.operators.flows import dead_letters, parse_flows
-from flowscope.operators.traces import TRACE_FEATURES, trace_features, trace_id
+from flowscope.operators.flows import clean_flows, dead_letters, first_arrivals, parse_flows
+from flowscope.operators.traces import TRACE_FEATURES, pair_flows, trace_features, trace_id
 from flowscope.plans.common import flow_lines, trace_input
 from flowscope.session import materialize, work_path
 from flowscope.sources.topics import as_binary_messages, publish, record_messages
@@ -124,8 +124,6 @@ def cluster_traces(lines: DataFrame, model_path: str, events_root: str, k: int =
         rejects = dead_letters(parse_flows(lines)).select(
             F.lit(None).cast("string").alias("key"), F.col("error_json").alias("value"))
         publish(as_binary_messages(rejects), "binetflow_errors", errors_root)
-    from flowscope.operators.flows import clean_flows, first_arrivals
-    from flowscope.operators.traces import pair_flows
     flows = pair_flows(clean_flows(parse_flows(first_arrivals(
         lines.select("msg_offset", "value")))))
     feats = materialize(trace_features(flows).withColumn("trace_id", trace_id())

@@ -8,13 +8,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowscope import tables
 from flowscope.operators import episodes as E
 from flowscope.operators import pageviews as P
 from flowscope.operators import words as W
-from flowscope.session import work_path
 from flowscope.sources.json import infer_json_schema, invalid_json_lines, parse_json_column
 
 log = logging.getLogger(__name__)

@@ -9,12 +9,12 @@ Kafka or file source that keeps growing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowscope import tables
 from flowscope.operators.flows import FLOW_RECORD_COLUMNS
 from flowscope.operators.routing import layouts_from
 from flowscope.plans.cluster_jobs import EXAMPLE_RUN_TIME, fixed_center_model
+from flowscope.plans.record_jobs import clean_flow_records, merged_records
 from flowscope.operators import clustering as C
 from flowscope.session import work_path
 from flowscope.sources.topics import decode_records, read_topic
@@ -34,7 +34,6 @@ def _stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def streamed_flow_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Flow lines parsed by the streaming job; the events topic decoded."""
-    from flowscope.plans.record_jobs import clean_flow_records
     root = root or work_path(spark, "parse-stream")
     q = S.parse_stream(_stream_table(spark, folder, tables.FLOW_LINES), f"{root}/topics",
                        f"{root}/topics", f"{root}/checkpoint", RUN_TO_END)
@@ -46,7 +45,6 @@ def streamed_flow_events(spark: SparkSession, folder: str, root: str | None = No
 
 def streamed_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Events and trace records indexed by the streaming index job."""
-    from flowscope.plans.record_jobs import merged_records
     root = root or work_path(spark, "index-stream")
     merged = merged_records(spark, folder)
     merged.write.parquet(f"{root}/records")
