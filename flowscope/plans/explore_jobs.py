@@ -13,6 +13,7 @@ from flowscope import tables
 from flowscope.operators import episodes as E
 from flowscope.operators import pageviews as P
 from flowscope.operators import words as W
+from flowscope.session import work_path
 from flowscope.sources.json import infer_json_schema, invalid_json_lines, parse_json_column
 
 log = logging.getLogger(__name__)
@@ -138,8 +139,8 @@ def _pageviews(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_pageviews(spark: SparkSession, folder: str, bad_path: str | None = None) -> DataFrame:
     """Valid page-view lines split into fields; bad lines are written aside."""
     parsed = _pageviews(spark, folder)
-    if bad_path:
-        P.bad_pageview_lines(parsed).write.mode("overwrite").json(bad_path)
+    P.bad_pageview_lines(parsed).write.mode("overwrite").json(
+        bad_path or work_path(spark, "pageview-bad-lines"))
     return P.valid_pageviews(parsed).select(
         "line_no", "stamp", "hour", "project", "title", "requests", "bytes")
 
@@ -172,8 +173,8 @@ def episode_documents(spark: SparkSession, folder: str, bad_path: str | None = N
     raw = tables.load(spark, folder, tables.EPISODE_JSON)
     schema = infer_json_schema(raw)
     log.info("episode schema: %s", schema.simpleString())
-    if bad_path:
-        invalid_json_lines(raw).write.mode("overwrite").json(bad_path)
+    invalid_json_lines(raw).write.mode("overwrite").json(
+        bad_path or work_path(spark, "episode-bad-lines"))
     docs = parse_json_column(raw, schema)
     docs.createOrReplaceTempView("episodes")
     return docs

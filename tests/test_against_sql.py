@@ -51,3 +51,14 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_bad_lines_are_set_aside(spark, tmp_path):
+    folder = data_dir("odd")
+    X.parsed_pageviews(spark, folder, bad_path=str(tmp_path / "pv"))
+    X.episode_documents(spark, folder, bad_path=str(tmp_path / "ep"))
+    pv = spark.read.json(str(tmp_path / "pv"))
+    ep = spark.read.json(str(tmp_path / "ep"))
+    total_pv = spark.read.parquet(f"{folder}/pageview_lines.parquet").count()
+    assert pv.count() + X.parsed_pageviews(spark, folder).count() == total_pv
+    assert ep.count() > 0 and set(ep.columns) == {"line_no", "value"}
