@@ -59,8 +59,8 @@ FROM ({FILTER_PROJECT_SQL}) GROUP BY title HAVING sum(requests) > 50000
 
 #: Episode documents that are valid JSON objects.
 EPISODE_ROWS_SQL = """
-SELECT line_no, json(value) AS j FROM episode_json
-WHERE json_valid(value) AND json_type(json(value)) = 'OBJECT'
+SELECT line_no, CAST(value AS JSON) AS j FROM episode_json
+WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 """
 
 #: Number of episode documents.

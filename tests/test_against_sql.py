@@ -54,11 +54,25 @@ def test_job_matches_sql(spark, scale, job, sql):
 
 
 def test_bad_lines_are_set_aside(spark, tmp_path):
-    folder = data_dir("odd")
+    import json
+    folder = data_dir("sf0.1")
     X.parsed_pageviews(spark, folder, bad_path=str(tmp_path / "pv"))
     X.episode_documents(spark, folder, bad_path=str(tmp_path / "ep"))
     pv = spark.read.json(str(tmp_path / "pv"))
-    ep = spark.read.json(str(tmp_path / "ep"))
     total_pv = spark.read.parquet(f"{folder}/pageview_lines.parquet").count()
     assert pv.count() + X.parsed_pageviews(spark, folder).count() == total_pv
-    assert ep.count() > 0 and set(ep.columns) == {"line_no", "value"}
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+    raw = spark.read.parquet(f"{folder}/episode_json.parquet").collect()
+    bad = sorted(r.line_no for r in raw if not is_object(r.value))
+    ep = spark.read.json(str(tmp_path / "ep"))
+    assert sorted(r.line_no for r in ep.collect()) == bad and bad
+
+
+def test_episode_sql_at_larger_scale(spark):
+    folder = data_dir("sf0.1")
+    assert_same(X.episode_count(spark, folder), X.COUNT_EPISODES_SQL, folder)
