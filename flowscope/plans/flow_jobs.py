@@ -22,8 +22,8 @@ from flowscope.sources.topics import consume_partitions
 
 PARSED_COLUMNS = ["msg_offset", *FLOW_RECORD_COLUMNS]
 
-#: Every flow line parsed into a typed record with its error list.
-PARSED_FLOWS_SQL = r"""
+#: Text fields of every flow line and whether the line matched.
+FLOW_TEXT_CTE = r"""
 WITH s AS (
   SELECT msg_offset, source_file, value,
          trim(value, ' ' || chr(9) || chr(13)) AS line
@@ -46,7 +46,12 @@ WITH s AS (
     nullif(parts[13], '') AS bytes_out_t, nullif(parts[14], '') AS bytes_in_t,
     nullif(substr(parts[15], 6), '') AS label
   FROM p
-), c AS (
+)
+"""
+
+#: Typed numbers and event time of every flow line.
+FLOW_TYPED_CTE = FLOW_TEXT_CTE + r""",
+c AS (
   SELECT *,
     CASE WHEN regexp_full_match(duration_t, '[+-]?[0-9]+(\.[0-9]+)?')
          THEN TRY_CAST(duration_t AS DOUBLE) END AS duration,
@@ -71,6 +76,10 @@ WITH s AS (
               + TRY_CAST(rpad(substr(clock[4], 1, 3), 3, '0') AS BIGINT) - 7200000 END AS record_time
   FROM c
 )
+"""
+
+#: Every flow line parsed into a typed record with its error list.
+PARSED_FLOWS_SQL = FLOW_TYPED_CTE + r"""
 SELECT msg_offset, source_file, timestamp, duration, protocol, src_ip, src_port, direction,
   dest_ip, dest_port, state, src_tos, dest_tos, packets_out, bytes_out, bytes_in, label,
   'bi_netflow' AS record_type, record_time,
@@ -83,6 +92,27 @@ SELECT msg_offset, source_file, timestamp, duration, protocol, src_ip, src_port,
 FROM t
 """
 
+#: The 15 text fields of each line, before conversion.
+EXTRACT_FLOW_FIELDS_SQL = FLOW_TEXT_CTE + r"""
+SELECT msg_offset, matched, timestamp, duration_t AS duration, protocol, src_ip, src_port,
+  direction, dest_ip, dest_port, state, src_tos_t AS src_tos, dest_tos_t AS dest_tos,
+  packets_out_t AS packets_out, bytes_out_t AS bytes_out, bytes_in_t AS bytes_in, label,
+  value AS raw, 'bi_netflow' AS record_type
+FROM f
+"""
+
+#: Numbers of matched lines, with the bad-number flag.
+CONVERT_FLOW_TYPES_SQL = FLOW_TYPED_CTE + r"""
+SELECT msg_offset, duration, src_tos, dest_tos, packets_out, bytes_out, bytes_in, bad_number
+FROM t WHERE matched
+"""
+
+#: Event time of matched lines, with the bad-date flag.
+FLOW_RECORD_TIME_SQL = FLOW_TYPED_CTE + r"""
+SELECT msg_offset, timestamp, record_time, timestamp IS NOT NULL AND record_time IS NULL AS bad_date
+FROM t WHERE matched
+"""
+
 #: Parsed flow records, as the parse job returns them.
 PARSE_FLOWS_SQL = f"""
 SELECT msg_offset, timestamp, duration, protocol, src_ip, src_port, direction, dest_ip,
@@ -91,9 +121,12 @@ SELECT msg_offset, timestamp, duration, protocol, src_ip, src_port, direction, d
 FROM ({PARSED_FLOWS_SQL})
 """
 
-#: Rejected lines with their reasons.
+#: Rejected lines with their reasons and their JSON text.
 FLOW_DEAD_LETTERS_SQL = f"""
-SELECT msg_offset, source_file, record_raw_value, record_errors
+SELECT msg_offset, source_file, record_raw_value, record_errors,
+  CAST(json_object('msg_offset', msg_offset, 'source_file', source_file,
+                   'record_raw_value', record_raw_value, 'record_errors', record_errors) AS VARCHAR)
+    AS error_json
 FROM ({PARSED_FLOWS_SQL}) WHERE len(record_errors) > 0
 """
 
@@ -117,6 +150,14 @@ SELECT msg_offset, topic_partition, source_file, ingest_ts, value,
 FROM flow_lines
 """
 
+#: Clean flows with their UTC event date, as stored in the archive.
+ARCHIVE_FLOWS_SQL = f"""
+SELECT msg_offset, timestamp, duration, protocol, src_ip, src_port, direction, dest_ip, dest_port,
+  state, src_tos, dest_tos, packets_out, bytes_out, bytes_in, label, record_type, record_time,
+  record_id, record_raw_value, CAST(epoch_ms(record_time) AS DATE) AS event_date
+FROM ({PARSED_FLOWS_SQL}) WHERE len(record_errors) = 0
+"""
+
 #: Lines of partitions 0 and 3 from the first offset at or after 2024-03-10 00:00 UTC.
 CONSUME_TOPIC_PARTITIONS_SQL = """
 WITH starts AS (

@@ -6,12 +6,20 @@ import pytest
 from flowscope.plans import explore_jobs as X
 from flowscope.plans import flow_jobs as FL
 from flowscope.plans import investigate_jobs as I
+from flowscope.plans import record_jobs as R
 from flowscope.plans import trace_jobs as T
 from tests.support import assert_same, data_dir
 
 CASES = [
     (FL.parsed_flow_records, FL.PARSE_FLOWS_SQL),
+    (FL.flow_fields, FL.EXTRACT_FLOW_FIELDS_SQL),
+    (FL.typed_flow_fields, FL.CONVERT_FLOW_TYPES_SQL),
+    (FL.flow_event_times, FL.FLOW_RECORD_TIME_SQL),
+    (FL.archived_flows, FL.ARCHIVE_FLOWS_SQL),
+    (R.routed_documents, R.ROUTE_DOCUMENTS_SQL),
+    (R.published_raw_lines, R.PUBLISH_RAW_LINES_SQL),
     (FL.flow_ids, FL.FLOW_RECORD_ID_SQL),
+    (FL.rejected_flow_lines, FL.FLOW_DEAD_LETTERS_SQL),
     (FL.rejected_line_counts, FL.DEAD_LETTER_COUNTS_SQL),
     (FL.raw_flow_lines, FL.READ_FLOW_LINES_SQL),
     (FL.topic_partition_slice, FL.CONSUME_TOPIC_PARTITIONS_SQL),
