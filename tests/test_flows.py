@@ -123,3 +123,18 @@ def test_archive_round_trip_and_rerun(spark, tmp_path):
     for row in again.limit(20).collect():
         day = datetime.datetime.fromtimestamp(row.record_time / 1000, datetime.timezone.utc).date()
         assert row.event_date == day
+
+
+def test_time_range_on_archive_prunes_partitions(spark, tmp_path):
+    from flowscope.operators.investigate import filter_time_range
+    from flowscope.sources.archive import read_archive
+    path = str(tmp_path / "archive")
+    FL.archived_flows(spark, data_dir("sf0.001"), path)
+    arch = read_archive(spark, path)
+    picked = filter_time_range(arch, "2024-03-06 00:00:00", "2024-03-07 00:00:00",
+                               date_col="event_date")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    lo, hi = 1709683200000, 1709769600000
+    want = sorted(r.msg_offset for r in arch.collect() if lo <= r.record_time < hi)
+    assert sorted(r.msg_offset for r in picked.collect()) == want
