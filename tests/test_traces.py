@@ -112,3 +112,36 @@ def test_assemble_traces_keeps_every_flow(spark):
     r = T.assemble_traces(flows).first()
     assert r.n_flows == 4
     assert [f.record_time - 1_700_000_000_000 for f in r.flows] == [1, 2, 2, 3]
+
+
+def test_hot_pair_holding_most_rows(spark):
+    """One pair holds ~97% of 310,000 flows (made-up timings with repeats)."""
+    from pyspark.sql import functions as F
+    hot = (spark.range(300_000)
+           .select(F.lit("10.9.9.9").alias("src_ip"), F.lit("10.0.0.53").alias("dest_ip"),
+                   (F.lit(1_700_000_000_000) + (F.col("id") * 7919) % 86_400_000).alias("record_time"),
+                   (F.col("id") % 1000).alias("bytes_in"), F.lit(60).cast("bigint").alias("bytes_out"),
+                   F.col("id").alias("msg_offset"), F.lit(0.1).alias("duration"),
+                   F.lit("53").alias("dest_port")))
+    cold = (spark.range(10_000)
+            .select(F.concat(F.lit("10.1."), (F.col("id") % 100).cast("string")).alias("src_ip"),
+                    F.lit("10.0.0.80").alias("dest_ip"),
+                    (F.lit(1_700_000_000_000) + F.col("id") * 60_000).alias("record_time"),
+                    F.lit(1).cast("bigint").alias("bytes_in"), F.lit(2).cast("bigint").alias("bytes_out"),
+                    (F.col("id") + 1_000_000).alias("msg_offset"), F.lit(0.1).alias("duration"),
+                    F.lit("80").alias("dest_port")))
+    flows = hot.unionByName(cold)
+    stats = {r.src_ip: r for r in T.trace_stats(flows).collect()}
+    times = np.sort((1_700_000_000_000 + (np.arange(300_000) * 7919) % 86_400_000))
+    gaps = np.diff(times)
+    r = stats["10.9.9.9"]
+    assert r.n == 300_000
+    assert (r.first_time, r.last_time) == (times[0], times[-1])
+    assert (r.min_gap, r.max_gap) == (gaps.min(), gaps.max())
+    assert r.min_step == gaps[gaps > 0].min()
+    assert r.avg_uploaded_bytes == pytest.approx((np.arange(300_000) % 1000).mean())
+    feats = {x.src_ip: x for x in T.trace_features(flows).collect()}
+    assert feats["10.9.9.9"].flows_count == 300_000
+    assert len(feats) == 101
+    seq = T.sequence_flows(flows.where("src_ip = '10.9.9.9'"))
+    assert seq.agg(F.max("seq"), F.count_distinct("seq")).first() == (300_000, 300_000)
