@@ -157,3 +157,14 @@ def consume_partitions(messages: DataFrame, partitions: Iterable[int], since: st
     return (chosen.join(F.broadcast(starts), partition_col, "inner")
             .where(F.col(offset_col) >= F.col("_start"))
             .select(offset_col, partition_col, time_col, "value"))
+
+
+def topic_lines(messages: DataFrame, source_col: str | None = None) -> DataFrame:
+    """Kafka-style message rows as flow-line rows: ``msg_offset``,
+    ``topic_partition``, ``ingest_ts`` and the text ``value`` (plus
+    ``source_file`` from a header or column when given)."""
+    cols = [F.col("offset").alias("msg_offset"), F.col("partition").alias("topic_partition"),
+            F.col("timestamp").alias("ingest_ts"), F.col("value").cast("string").alias("value")]
+    if source_col:
+        cols.append(F.col(source_col).cast("string").alias("source_file"))
+    return messages.select(*cols)

@@ -71,3 +71,14 @@ def test_raw_lines_are_published_unchanged(spark):
     src = spark.read.parquet(f"{folder}/flow_lines.parquet").collect()
     assert len(got) == len(src)
     assert all(got[r.msg_offset] == r.value.encode("utf-8") for r in src)
+
+
+def test_topic_rows_become_flow_lines(spark):
+    import datetime
+    from flowscope.operators.flows import parse_flows
+    from flowscope.sources.topics import topic_lines
+    from tests.test_flows import GOLDEN
+    rows = [(GOLDEN.encode(), "binetflow_raw", 3, 17, datetime.datetime(2024, 3, 4))]
+    msgs = spark.createDataFrame(rows, "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    r = parse_flows(topic_lines(msgs)).first()
+    assert (r.msg_offset, r.topic_partition, r.record_time) == (17, 3, 1312984447366)
