@@ -63,6 +63,17 @@ SELECT line_no, CAST(value AS JSON) AS j FROM episode_json
 WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 """
 
+#: Episode documents with the types a JSON reader infers for them.
+READ_EPISODE_JSON_SQL = f"""
+SELECT line_no, j->>'airdate' AS airdate, j->>'airstamp' AS airstamp, j->>'airtime' AS airtime,
+  TRY_CAST(j->>'id' AS BIGINT) AS id, j->>'name' AS name, TRY_CAST(j->>'number' AS BIGINT) AS number,
+  CASE WHEN coalesce(json_type(j, '$.rating'), 'NULL') = 'NULL' THEN NULL
+       ELSE {{'average': TRY_CAST(j->'rating'->>'average' AS DOUBLE)}} END AS rating,
+  j->>'runtime' AS runtime, TRY_CAST(j->>'season' AS BIGINT) AS season, j->>'summary' AS summary,
+  j->>'url' AS url
+FROM ({EPISODE_ROWS_SQL})
+"""
+
 #: Number of episode documents.
 COUNT_EPISODES_SQL = f"SELECT count(*) AS n FROM ({EPISODE_ROWS_SQL})"
 

@@ -42,6 +42,7 @@ CASES = [
     (X.project_pageviews, X.FILTER_PROJECT_SQL),
     (X.project_hourly_views, X.HOURLY_VIEWS_SQL),
     (X.project_popular_pages, X.POPULAR_PAGES_SQL),
+    (X.episode_documents, X.READ_EPISODE_JSON_SQL),
     (X.episode_count, X.COUNT_EPISODES_SQL),
     (X.season_episode_counts, X.EPISODES_PER_SEASON_SQL),
     (X.ordered_episodes, X.SORTED_EPISODES_SQL),
