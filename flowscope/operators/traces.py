@@ -191,15 +191,17 @@ def _stats_from_buckets(buckets: DataFrame, keys: Sequence[str], with_duration:
 
 
 def sequence_flows(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
-                   tie: str = "msg_offset", bucket_ms: int = BUCKET_MS) -> DataFrame:
+                   tie: str | Sequence[str] = "msg_offset",
+                   bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Number each trace's flows 1..n by time (ties by ``tie``) and give the
     gap to the previous flow (null for the first).
 
     Positions are the count of the trace's flows in earlier buckets plus the
     row number inside the bucket, so no window ever spans a whole trace.
     """
-    rows = _bucketed(flows, keys, bucket_ms, [tie])
-    w = _bucket_window(keys, "record_time", tie)
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    rows = _bucketed(flows, keys, bucket_ms, ties)
+    w = _bucket_window(keys, "record_time", *ties)
     rows = rows.withColumns({"_rn": F.row_number().over(w),
                              "_prev": F.lag("record_time").over(w)})
     summ = rows.groupBy(*_internal(keys), "_bucket").agg(
@@ -212,19 +214,29 @@ def sequence_flows(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
         F.lag("_hi").over(kw).alias("_prev_hi"))
     out = rows.join(summ, [*_internal(keys), "_bucket"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_hi"))
-    return out.select(*keys, tie, "record_time",
+    return out.select(*keys, *ties, "record_time",
                       (F.col("_before") + F.col("_rn")).cast("int").alias("seq"),
                       (F.col("record_time") - prev).alias("gap_ms"))
 
 
-def assemble_traces(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
-    """One row per pair with all its flows as a time-ordered array.
+def assemble_traces(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
+                    chunk_size: int | None = None) -> DataFrame:
+    """Each pair's flows as time-ordered arrays of (record_time, bytes_in,
+    bytes_out), ordered by time, then bytes_in, then bytes_out, nulls first.
 
-    The array holds every flow of the pair, so its size grows with the
-    pair; prefer ``sequence_flows`` or the summaries for very hot pairs.
+    By default one row holds all of a pair's flows, so its size grows with
+    the pair.  With ``chunk_size`` the flows are numbered in that order
+    (skew-safe, see ``sequence_flows``) and cut into rows of at most
+    ``chunk_size`` flows, numbered by ``chunk`` from 0.
     """
     item = F.struct("record_time", "bytes_in", "bytes_out")
-    return (flows.groupBy(*keys)
+    if chunk_size is None:
+        return (flows.groupBy(*keys)
+                .agg(F.sort_array(F.collect_list(item)).alias("flows"),
+                     F.count(F.lit(1)).alias("n_flows")))
+    seq = sequence_flows(flows, keys, tie=("bytes_in", "bytes_out", "msg_offset"))
+    chunk = F.expr(f"CAST((seq - 1) div {int(chunk_size)} AS INT)")
+    return (seq.withColumn("chunk", chunk).groupBy(*keys, "chunk")
             .agg(F.sort_array(F.collect_list(item)).alias("flows"),
                  F.count(F.lit(1)).alias("n_flows")))
 

@@ -145,3 +145,15 @@ def test_hot_pair_holding_most_rows(spark):
     assert len(feats) == 101
     seq = T.sequence_flows(flows.where("src_ip = '10.9.9.9'"))
     assert seq.agg(F.max("seq"), F.count_distinct("seq")).first() == (300_000, 300_000)
+
+
+def test_chunked_traces_concatenate_to_the_whole_trace(spark):
+    flows = _flows(spark, {k: CASES[k] for k in ("exact", "harmonic", "short")})
+    whole = {r.dest_ip: [tuple(f) for f in r.flows] for r in T.assemble_traces(flows).collect()}
+    parts = {}
+    for r in T.assemble_traces(flows, chunk_size=7).collect():
+        assert 0 < r.n_flows <= 7
+        parts.setdefault(r.dest_ip, {})[r.chunk] = [tuple(f) for f in r.flows]
+    for ip, chunks in parts.items():
+        assert sorted(chunks) == list(range(len(chunks)))
+        assert [f for c in sorted(chunks) for f in chunks[c]] == whole[ip]
