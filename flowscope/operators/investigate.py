@@ -38,13 +38,18 @@ def _first_prefix(col, table, default=None):
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
 
-def classify_labels(flows: DataFrame, label_col: str = "label", keep_all: bool = False) -> DataFrame:
-    """Add ``direction``, ``category``, ``malicious`` and ``is_cc`` from the
-    label (case-sensitive prefixes)."""
+def classify_labels(flows: DataFrame, label_col: str = "label", keep_all: bool = False,
+                    direction_col: str = "direction") -> DataFrame:
+    """Add the label's direction (``direction_col``), ``category``,
+    ``malicious`` and ``is_cc`` (case-sensitive prefixes).
+
+    With ``keep_all`` every input column is kept; name the direction
+    column so that it does not replace a flow's own ``direction`` field.
+    """
     label = F.col(label_col)
     malicious = F.coalesce(label.startswith(MALICIOUS_PREFIX), F.lit(False))
     cols = {
-        "direction": _first_prefix(label, DIRECTION_PREFIXES),
+        direction_col: _first_prefix(label, DIRECTION_PREFIXES),
         "category": _first_prefix(label, CATEGORY_PREFIXES, "other"),
         "malicious": malicious,
         "is_cc": malicious & F.coalesce(label.rlike(CC_PART), F.lit(False)),

@@ -97,6 +97,13 @@ FROM (SELECT line_no, TRY_CAST(j->>'season' AS BIGINT) AS season,
 #: The first ten episodes in season and number order.
 FIRST_EPISODES_SQL = f"SELECT * FROM ({SORTED_EPISODES_SQL}) WHERE pos <= 10"
 
+#: The analyst report over the episode view.
+EPISODE_REPORT_SQL = f"""
+SELECT season, count(*) AS documents, count(DISTINCT id) AS distinct_episodes,
+  min(nullif(airdate, '')) AS first_airdate, max(nullif(airdate, '')) AS last_airdate
+FROM ({READ_EPISODE_JSON_SQL}) GROUP BY season
+"""
+
 #: Lower-case white-space tokens of each summary.
 TOKENIZE_SUMMARIES_SQL = f"""
 WITH t AS (

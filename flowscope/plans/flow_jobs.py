@@ -25,7 +25,7 @@ PARSED_COLUMNS = ["msg_offset", *FLOW_RECORD_COLUMNS]
 #: Text fields of every flow line and whether the line matched.
 FLOW_TEXT_CTE = r"""
 WITH s AS (
-  SELECT msg_offset, source_file, value,
+  SELECT msg_offset, topic_partition, source_file, ingest_ts, value,
          trim(value, ' ' || chr(9) || chr(13)) AS line
   FROM flow_lines
 ), m AS (
@@ -36,7 +36,7 @@ WITH s AS (
 ), p AS (
   SELECT *, CASE WHEN matched THEN string_split(line, ',') END AS parts FROM m
 ), f AS (
-  SELECT msg_offset, source_file, value, matched,
+  SELECT msg_offset, topic_partition, source_file, ingest_ts, value, matched,
     nullif(parts[1], '') AS timestamp, nullif(parts[2], '') AS duration_t,
     nullif(parts[3], '') AS protocol, nullif(parts[4], '') AS src_ip,
     nullif(parts[5], '') AS src_port, nullif(parts[6], '') AS direction,
@@ -80,7 +80,8 @@ c AS (
 
 #: Every flow line parsed into a typed record with its error list.
 PARSED_FLOWS_SQL = FLOW_TYPED_CTE + r"""
-SELECT msg_offset, source_file, timestamp, duration, protocol, src_ip, src_port, direction,
+SELECT msg_offset, topic_partition, source_file, ingest_ts, timestamp, duration, protocol,
+  src_ip, src_port, direction,
   dest_ip, dest_port, state, src_tos, dest_tos, packets_out, bytes_out, bytes_in, label,
   'bi_netflow' AS record_type, record_time,
   CAST(record_time AS VARCHAR) || '-' || src_ip || '-' || dest_ip AS record_id,
@@ -158,6 +159,23 @@ SELECT msg_offset, timestamp, duration, protocol, src_ip, src_port, direction, d
 FROM ({PARSED_FLOWS_SQL}) WHERE len(record_errors) = 0
 """
 
+#: Clean flows after the standard record steps: event date and label classes.
+APPLY_FLOW_STEPS_SQL = f"""
+SELECT msg_offset, topic_partition, source_file, ingest_ts, timestamp, duration, protocol, src_ip,
+  src_port, direction, dest_ip, dest_port, state, src_tos, dest_tos, packets_out, bytes_out,
+  bytes_in, label, record_type, record_time, record_id, record_raw_value, record_errors,
+  CAST(epoch_ms(record_time) AS DATE) AS event_date,
+  CASE WHEN starts_with(label, 'From-') THEN 'from' WHEN starts_with(label, 'To-') THEN 'to' END
+    AS label_direction,
+  CASE WHEN starts_with(label, 'From-Botnet') OR starts_with(label, 'To-Botnet') THEN 'botnet'
+       WHEN starts_with(label, 'From-Normal') OR starts_with(label, 'To-Normal') THEN 'normal'
+       WHEN starts_with(label, 'Background') THEN 'background' ELSE 'other' END AS category,
+  coalesce(starts_with(label, 'From-Botnet'), false) AS malicious,
+  coalesce(starts_with(label, 'From-Botnet') AND regexp_matches(label, '(^|-)CC[0-9]+(-|$)'), false)
+    AS is_cc
+FROM ({PARSED_FLOWS_SQL}) WHERE len(record_errors) = 0
+"""
+
 #: Lines of partitions 0 and 3 from the first offset at or after 2024-03-10 00:00 UTC.
 CONSUME_TOPIC_PARTITIONS_SQL = """
 WITH starts AS (
@@ -239,7 +257,7 @@ def flow_steps():
 
 
 def classify_labels_step(df: DataFrame) -> DataFrame:
-    return classify_labels(df, keep_all=True)
+    return classify_labels(df, keep_all=True, direction_col="label_direction")
 
 
 def stepped_flows(spark: SparkSession, folder: str) -> DataFrame:

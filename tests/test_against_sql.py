@@ -16,6 +16,7 @@ CASES = [
     (FL.typed_flow_fields, FL.CONVERT_FLOW_TYPES_SQL),
     (FL.flow_event_times, FL.FLOW_RECORD_TIME_SQL),
     (FL.archived_flows, FL.ARCHIVE_FLOWS_SQL),
+    (FL.stepped_flows, FL.APPLY_FLOW_STEPS_SQL),
     (R.routed_documents, R.ROUTE_DOCUMENTS_SQL),
     (R.published_raw_lines, R.PUBLISH_RAW_LINES_SQL),
     (FL.flow_ids, FL.FLOW_RECORD_ID_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (X.project_popular_pages, X.POPULAR_PAGES_SQL),
     (X.episode_documents, X.READ_EPISODE_JSON_SQL),
     (X.episode_count, X.COUNT_EPISODES_SQL),
+    (X.episode_report, X.EPISODE_REPORT_SQL),
     (X.season_episode_counts, X.EPISODES_PER_SEASON_SQL),
     (X.ordered_episodes, X.SORTED_EPISODES_SQL),
     (X.episode_preview, X.FIRST_EPISODES_SQL),
