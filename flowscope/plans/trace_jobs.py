@@ -29,6 +29,15 @@ SELECT msg_offset, trace_id, src_ip, dest_ip, record_time,
 FROM ({TRACE_FLOWS_SQL})
 """
 
+#: Each pair's flows as one ordered list.
+ASSEMBLE_TRACES_SQL = f"""
+SELECT trace_id, src_ip, dest_ip,
+  list({{'record_time': record_time, 'bytes_in': bytes_in, 'bytes_out': bytes_out}}
+       ORDER BY record_time NULLS FIRST, bytes_in NULLS FIRST, bytes_out NULLS FIRST) AS flows,
+  count(*) AS n_flows
+FROM ({TRACE_FLOWS_SQL}) GROUP BY src_ip, dest_ip, trace_id
+"""
+
 #: Flow position and gap within its pair, oldest first.
 SEQUENCE_FLOWS_SQL = f"""
 SELECT msg_offset, trace_id, record_time,

@@ -25,6 +25,7 @@ CASES = [
     (FL.raw_flow_lines, FL.READ_FLOW_LINES_SQL),
     (FL.topic_partition_slice, FL.CONSUME_TOPIC_PARTITIONS_SQL),
     (T.keyed_flows, T.KEY_FLOWS_SQL),
+    (T.assembled_traces, T.ASSEMBLE_TRACES_SQL),
     (T.sequenced_flows, T.SEQUENCE_FLOWS_SQL),
     (T.gated_traces, T.GATE_TRACES_SQL),
     (T.trace_volumes, T.TRACE_VOLUME_SQL),
