@@ -6,10 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unit_hash(key: Column, seed: int) -> Column:
-    """A number in [0, 1) from a 64-bit hash of ``key`` and ``seed``.
+#: Bits of the MD5 digest used for sampling (13 hex digits).
+SAMPLE_BITS = 52
 
-    It depends only on the key's value, never on row order or partitioning.
+
+def md5_bucket(key: Column, seed: int) -> Column:
+    """An integer in [0, 2^52) from the MD5 of the key text and the seed.
+
+    MD5 is available in most engines, so a sample drawn this way can be
+    reproduced outside Spark.
     """
-    h = F.xxhash64(key, F.lit(seed))
-    return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
+    digest = F.md5(F.concat(key.cast("string"), F.lit(f"|{seed}")))
+    return F.conv(F.substring(digest, 1, SAMPLE_BITS // 4), 16, 10).cast("bigint")
+
+
+def sample_threshold(fraction: float) -> int:
+    """The bucket bound below which a row is kept for ``fraction``."""
+    return int(fraction * (1 << SAMPLE_BITS))

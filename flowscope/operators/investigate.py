@@ -8,7 +8,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.hashing import unit_hash
+from flowscope.functions.hashing import md5_bucket, sample_threshold
 from flowscope.functions.joins import small_side
 from flowscope.functions.ranking import top_k_per_group
 from flowscope.sources.topics import utc_millis
@@ -141,9 +141,11 @@ def capture_summary(flows: DataFrame) -> DataFrame:
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 12345,
                 key_col: str = "record_raw_value") -> DataFrame:
-    """A repeatable sample without replacement: a row is kept when the hash
-    of its key and the seed falls below ``fraction``."""
-    return df.where(unit_hash(F.col(key_col), seed) < fraction)
+    """A repeatable sample without replacement: a row is kept when the MD5
+    bucket of its key and the seed falls below ``fraction`` of the range.
+    The choice depends only on the key's value, never on row order or
+    partitioning."""
+    return df.where(md5_bucket(F.col(key_col), seed) < sample_threshold(fraction))
 
 
 def known_host_roles(hosts: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     (I.labelled_flows, I.CLASSIFY_LABELS_SQL),
     (I.spam_search, I.SEARCH_RECORDS_SQL),
     (I.flows_in_range, I.FILTER_TIME_RANGE_SQL),
+    (I.flow_sample, I.SAMPLE_FLOWS_SQL),
     (I.search_quick_counts, I.TOP_FIELD_VALUES_SQL),
     (I.capture_label_shares, I.LABEL_DISTRIBUTION_SQL),
     (I.source_label_counts, I.HOST_FLOW_COUNTS_SQL),
