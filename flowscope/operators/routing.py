@@ -66,10 +66,12 @@ def message_prefix(value: Column, sep: str = ":") -> Column:
 
 
 def partition_for(prefix: Column, layout: TopicLayout) -> Column:
-    """The partition of a prefix under a layout."""
+    """The partition of a prefix under a layout: its pin, else one of the
+    free partitions chosen by an MD5 bucket of the prefix text."""
     layout.check()
     free = F.array(*[F.lit(p) for p in layout.free])
-    hashed = F.element_at(free, (F.pmod(F.xxhash64(prefix), F.lit(len(layout.free))) + 1).cast("int"))
+    bucket = F.conv(F.substring(F.md5(prefix), 1, 13), 16, 10).cast("bigint")
+    hashed = F.element_at(free, (F.pmod(bucket, F.lit(len(layout.free))) + 1).cast("int"))
     if not layout.pins:
         return hashed.cast("int")
     pinned = F.create_map(*[x for prefix_, p in layout.pins for x in (F.lit(prefix_), F.lit(p))])

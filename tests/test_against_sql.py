@@ -7,6 +7,8 @@ from flowscope.plans import explore_jobs as X
 from flowscope.plans import flow_jobs as FL
 from flowscope.plans import investigate_jobs as I
 from flowscope.plans import record_jobs as R
+from flowscope.plans import routing_jobs as RT
+from flowscope.plans import stream_jobs as S
 from flowscope.plans import trace_jobs as T
 from tests.support import assert_same, data_dir
 
@@ -40,6 +42,9 @@ CASES = [
     (I.source_label_counts, I.HOST_FLOW_COUNTS_SQL),
     (I.capture_overview, I.CAPTURE_SUMMARY_SQL),
     (I.known_host_flows, I.TAG_KNOWN_HOSTS_SQL),
+    (RT.routed_messages, RT.ROUTE_BY_PREFIX_SQL),
+    (RT.published_messages, RT.PUBLISH_ROUTED_MESSAGES_SQL),
+    (S.streamed_routes, RT.ROUTE_MESSAGE_STREAM_SQL),
     (X.parsed_pageviews, X.PARSE_PAGEVIEWS_SQL),
     (X.project_line_count, X.COUNT_PROJECT_VIEWS_SQL),
     (X.project_pageviews, X.FILTER_PROJECT_SQL),
