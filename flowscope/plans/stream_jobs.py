@@ -14,7 +14,7 @@ from flowscope import tables
 from flowscope.operators.flows import FLOW_RECORD_COLUMNS
 from flowscope.operators.routing import layouts_from
 from flowscope.plans.cluster_jobs import EXAMPLE_RUN_TIME, fixed_center_model
-from flowscope.plans.record_jobs import clean_flow_records, merged_records
+from flowscope.plans.record_jobs import CLEAN_FLOW_RECORDS_SQL, clean_flow_records, merged_records
 from flowscope.operators import clustering as C
 from flowscope.session import work_path
 from flowscope.sources.topics import decode_records, read_topic
@@ -23,6 +23,9 @@ from flowscope.streaming import jobs as S
 FLOW_COLUMNS = ["msg_offset", *[c for c in FLOW_RECORD_COLUMNS if c != "record_errors"]]
 RUN_TO_END = {"availableNow": True}
 
+#: The events output of the parse stream: every clean flow record, once per arrival.
+PARSE_FLOW_STREAM_SQL = CLEAN_FLOW_RECORDS_SQL
+
 
 def _stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = tables.load(spark, folder, name).schema

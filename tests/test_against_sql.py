@@ -45,6 +45,8 @@ CASES = [
     (RT.routed_messages, RT.ROUTE_BY_PREFIX_SQL),
     (RT.published_messages, RT.PUBLISH_ROUTED_MESSAGES_SQL),
     (S.streamed_routes, RT.ROUTE_MESSAGE_STREAM_SQL),
+    (S.streamed_flow_events, S.PARSE_FLOW_STREAM_SQL),
+    (R.clean_flow_records, R.CLEAN_FLOW_RECORDS_SQL),
     (X.parsed_pageviews, X.PARSE_PAGEVIEWS_SQL),
     (X.project_line_count, X.COUNT_PROJECT_VIEWS_SQL),
     (X.project_pageviews, X.FILTER_PROJECT_SQL),
