@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.functions.hashing import md5_int
+
 #: Largest number of pins a layout may hold.
 MAX_PINS = 100_000
 
@@ -70,7 +72,7 @@ def partition_for(prefix: Column, layout: TopicLayout) -> Column:
     free partitions chosen by an MD5 bucket of the prefix text."""
     layout.check()
     free = F.array(*[F.lit(p) for p in layout.free])
-    bucket = F.conv(F.substring(F.md5(prefix), 1, 13), 16, 10).cast("bigint")
+    bucket = md5_int(prefix)
     hashed = F.element_at(free, (F.pmod(bucket, F.lit(len(layout.free))) + 1).cast("int"))
     if not layout.pins:
         return hashed.cast("int")
