@@ -38,6 +38,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """What ``range_hashes`` takes for bytes."""
+    return _BYTE_VALUES[data]
+
+
 _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
 
@@ -75,8 +82,9 @@ class Run(NamedTuple):
         return slice(self.first, self.first + len(self.bounds) - 1)
 
 
-def runs(column: pa.Array) -> Iterator[Run]:
-    """Cut a string column into runs of rows; a null counts as empty."""
+def runs(column: pa.Array, size: int = RUN_BYTES) -> Iterator[Run]:
+    """Cut a string column into runs of rows of about ``size`` bytes; a null
+    counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     n = len(column)
     if not n:
@@ -86,7 +94,7 @@ def runs(column: pa.Array) -> Iterator[Run]:
     data = np.frombuffer(whole, np.uint8) if whole is not None else np.zeros(0, np.uint8)
     at = 0
     while at < n:
-        to = int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1
+        to = int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1
         to = min(max(to, at + 1), n)
         yield Run(at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to
