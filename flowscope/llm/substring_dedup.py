@@ -104,17 +104,18 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``keys.keyed``), ``start`` (word number of the first) and ``n`` windows."""
     text = keyed(docs)
     level = materialize(text.mapInArrow(_stretches(window), _STRETCH), "half-windows")
-    repeated = (level.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
-                .where("lo < hi").select("anchor"))
+    # Written tables on both sides let Spark split the join at frequent anchors.
+    repeated = materialize(level.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
+                           .where("lo < hi").select("anchor"), "repeated-anchors")
     shared = materialize(level.join(repeated, "anchor"), "repeated-halves")
     contents = materialize(shared.groupBy("anchor", "content").agg(F.min("doc").alias("first_doc")),
                            "stretch-contents")
     placed = shared.join(contents, ["anchor", "content"])
     settled = placed.where("doc > first_doc").select("doc", "body", "start", "n")
     # Stretches of one anchor that differ may still share some windows.
-    mixed = (contents.groupBy("anchor")
-             .agg(F.min("first_doc").alias("lo"), F.max("first_doc").alias("hi"))
-             .where("lo < hi").select("anchor"))
+    mixed = materialize(contents.groupBy("anchor")
+                        .agg(F.min("first_doc").alias("lo"), F.max("first_doc").alias("hi"))
+                        .where("lo < hi").select("anchor"), "mixed-anchors")
     unsettled = (placed.where("doc = first_doc").join(mixed, "anchor").groupBy("doc", "body")
                  .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
     windows = materialize(text.join(unsettled, ["doc", "body"]).mapInArrow(_windows(window), _WINDOWS),
