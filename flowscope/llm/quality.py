@@ -23,7 +23,7 @@ from flowscope import tables
 from flowscope.llm import texts
 
 #: Most texts of either sort (trusted, unjudged) that a model is fitted on.
-SAMPLE = 20_000
+SAMPLE = 10_000
 #: Texts that score at least this are kept.
 KEEP_FROM = 0.3
 
@@ -109,9 +109,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sample(docs: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
     """Features of at most ``size`` texts with the given ids, chosen by hash."""
     chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    found = docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(_describe, "x array<float>")
-    rows = found.limit(2 * size).toPandas()["x"]
-    return np.stack(rows).astype(float) if len(rows) else np.zeros((0, _FEATURES))
+    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(_describe, "x array<float>")
+    rows = found.limit(2 * size).toArrow().column("x")
+    return np.concatenate([x.flatten().to_numpy() for x in rows.chunks] or [np.zeros(0)]).reshape(-1, _FEATURES)
 
 
 def train(docs: DataFrame, judged: DataFrame, sample: int = SAMPLE, prior: float | None = None) -> Model:
