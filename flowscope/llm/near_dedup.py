@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope import tables
@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 #: Signature slots: BANDS x ROWS.  A pair at similarity 0.8 shares a band with
 #: probability 1 - (1 - 0.8^5)^20 = 0.9996.
 BANDS, ROWS = 20, 5
+#: Members of a bucket that are compared with each other.
+FEW = 32
 
 _U = np.uint64
 
@@ -113,17 +115,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .select("a", "b"))
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, similarity: float, few: int) -> DataFrame:
     """Similar pairs (a, b) among ``members`` (node, n, bands).
 
-    All members of a bucket are compared with one of them, its hub.  Those
-    unlike the hub go on to narrower buckets, which share one band more, until
-    no bucket has two members left.
+    All members of a bucket are compared with one of them, its hub, which links
+    a group of near-copies however large it is.  Of those unlike the hub, up to
+    ``few`` are compared with each other; more are dealt to narrower buckets,
+    which share one band more, and the same begins anew.
     """
-    rest = members.select("node", "n", "bands", F.explode("bands").alias("band"))
+    def close(n: str, m: str) -> Column:
+        return F.least(n, m) >= similarity * F.greatest(n, m)
+
+    rest = materialize(members.select("node", "n", F.explode("bands").alias("band"))
+                       .withColumn("last", F.col("band")), "near-members")
     spark, found = members.sparkSession, []
-    while True:
-        rest = materialize(rest, "near-members")
+    while not rest.isEmpty():
         # Four orders of preference, so that not all buckets of a group have one hub.
         order = F.xxhash64("node", F.pmod("band", F.lit(4)))
         hubs = materialize(rest.groupBy("band")
@@ -131,16 +137,24 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                                 F.count(F.lit(1)).alias("members"))
                            .where("members > 1").select("band", F.col("hub.node").alias("hub"),
                                                         F.col("hub.n").alias("hub_n")), "near-hubs")
-        if hubs.isEmpty():
-            break
         tried = rest.join(hubs, "band").where("node <> hub")
-        pairs = (tried.where(F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n"))
-                 .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-        links = materialize(_verified(pairs, sets, similarity), "near-links")
-        found.append(links)
-        unlike = tried.join(links.toDF("node", "hub"), ["node", "hub"], "left_anti")
-        rest = (unlike.select("node", "n", "bands", "band", F.explode("bands").alias("more"))
-                .select("node", "n", "bands", F.xxhash64("band", "more").alias("band")).distinct())
+        pairs = tried.where(close("n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        found.append(materialize(_verified(pairs.distinct(), sets, similarity), "near-links"))
+        unlike = materialize(tried.join(found[-1].toDF("node", "hub"), ["node", "hub"], "left_anti")
+                             .select("node", "n", "band", "last"), "near-unlike")
+        sizes = materialize(unlike.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
+                            .where("members > 1"), "near-sizes")
+        sets = materialize(sets.join(unlike.join(sizes, "band").select("node").distinct(), "node"), "shingle-sets")
+        small = unlike.join(sizes.where(F.col("members") <= few), "band")
+        other = small.select("band", F.col("node").alias("b"), F.col("n").alias("m"))
+        pairs = (small.withColumnRenamed("node", "a").join(other, "band").where(F.col("a") < F.col("b"))
+                 .where(close("n", "m")).select("a", "b"))
+        found.append(materialize(_verified(pairs.distinct(), sets, similarity), "near-links"))
+        # Each set of shared bands makes one narrower bucket: bands join in rising order.
+        crowded = unlike.join(sizes.where(F.col("members") > few), "band").join(
+            members.select("node", F.explode("bands").alias("more")), "node")
+        rest = materialize(crowded.where("more > last").select(
+            "node", "n", F.xxhash64("band", "more").alias("band"), F.col("more").alias("last")), "near-members")
     out = spark.createDataFrame([], "a bigint, b bigint")
     for links in found:
         out = out.union(links)
@@ -148,7 +162,7 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE,
-                bands: int = BANDS, band_rows: int = ROWS) -> DataFrame:
+                bands: int = BANDS, band_rows: int = ROWS, few: int = FEW) -> DataFrame:
     """``doc, body`` (see ``keys.keyed``) of each row and ``first``, the same
     pair of the group's first document."""
     text = keyed(docs)
@@ -168,7 +182,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHI
         text.join(members.select("node", "first.doc", "first.body"), ["doc", "body"])
         .select("node", "text").mapInArrow(_sets(size), "node bigint, items array<int>")
         .groupBy("node").agg(F.any_value("items").alias("items")), "shingle-sets")
-    group = materialize(connected(_links(members, sets, similarity)), "near-groups")
+    group = materialize(connected(_links(members, sets, similarity, few)), "near-groups")
     rooted = materialize(nodes.join(group, "node", "left")
                          .select("node", "first", F.coalesce("root", "node").alias("root")), "rooted")
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
