@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 #: probability 1 - (1 - 0.8^5)^20 = 0.9996.
 BANDS, ROWS = 20, 5
 #: Members of a bucket that are compared with each other.
-FEW = 32
+FEW = 8
 
 _U = np.uint64
 
@@ -142,6 +142,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float, few: int) ->
         found.append(materialize(_verified(pairs.distinct(), sets, similarity), "near-links"))
         unlike = materialize(tried.join(found[-1].toDF("node", "hub"), ["node", "hub"], "left_anti")
                              .select("node", "n", "band", "last"), "near-unlike")
+        if unlike.isEmpty():
+            break
         sizes = materialize(unlike.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
                             .where("members > 1"), "near-sizes")
         sets = materialize(sets.join(unlike.join(sizes, "band").select("node").distinct(), "node"), "shingle-sets")
