@@ -47,8 +47,8 @@ LINE_PADDING = " \t\r"
 #: Record type given to parsed flows.
 FLOW_RECORD_TYPE = "bi_netflow"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_padding(col: Column, chars: str = LINE_PADDING) -> Column:
@@ -75,6 +75,18 @@ def to_number(col: Column, spark_type: str) -> Column:
     return F.when(number_text_ok(col, spark_type), cast)
 
 
+def utc_date(epoch_ms: Column) -> Column:
+    """The UTC calendar date of an epoch time, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(epoch_ms / 86_400_000).cast("int"))
+
+
+def utc_second_text(epoch_ms: Column) -> Column:
+    """The UTC time as ``yyyy-MM-ddTHH:mm:ssZ``, whatever the session's zone."""
+    second = F.pmod(F.floor(epoch_ms / 1000), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.when(epoch_ms.isNotNull(), F.concat(utc_date(epoch_ms).cast("string"), F.lit("T"), clock, F.lit("Z")))
+
+
 def zone_offset_ms(zone: str) -> int:
     """Milliseconds east of UTC for a fixed offset such as ``+02:00``."""
     m = re.fullmatch(r"([+-])(\d{2}):?(\d{2})", zone.strip())

@@ -21,7 +21,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import small_side
 
 #: Feature columns of service traces used for family models.
 FAMILY_FEATURES = ("avg_time_between_two_flows", "avg_duration", "avg_uploaded_bytes",
@@ -82,12 +81,11 @@ def _model_bins(model: DataFrame, growth: float) -> DataFrame:
 
 def detect_families(candidates: DataFrame, model: DataFrame, ids: Sequence[str],
                     min_features: int = 3, features: Sequence[str] = FAMILY_FEATURES,
-                    growth: float = BIN_GROWTH, max_model_rows: int = 1_000_000) -> DataFrame:
+                    growth: float = BIN_GROWTH) -> DataFrame:
     """The best-matching family of each candidate with at least
     ``min_features`` matching features (most matches, ties by name)."""
     vals = feature_values(candidates, ids, features).withColumn("bin", value_bin(F.col("v"), growth))
-    mb = small_side(_model_bins(model, growth).select("family", "feature", "bin", "low", "high"),
-                    max_model_rows)
+    mb = _model_bins(model, growth).select("family", "feature", "bin", "low", "high")
     hits = (vals.join(mb, ["feature", "bin"], "inner")
             .where((F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high")))
             .select(*ids, "family", "feature").distinct())

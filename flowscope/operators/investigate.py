@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.hashing import md5_bucket, sample_threshold
-from flowscope.functions.joins import small_side
 from flowscope.functions.ranking import top_k_per_group
 from flowscope.sources.topics import utc_millis
 
@@ -165,7 +164,7 @@ def infected_hosts(hosts: DataFrame) -> DataFrame:
 
 def tag_known_hosts(flows: DataFrame, hosts: DataFrame) -> DataFrame:
     """Mark flows whose source is a listed host of the flow's own capture."""
-    roles = small_side(known_host_roles(hosts)).select(
+    roles = known_host_roles(hosts).select(
         F.col("host_ip").alias("src_ip"), F.col("capture_id"), F.col("role"))
     return (flows.join(roles, ["src_ip", "capture_id"], "left")
             .withColumn("is_known", F.col("role").isNotNull()))
@@ -173,7 +172,7 @@ def tag_known_hosts(flows: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def with_suspect_flag(traces: DataFrame, hosts: DataFrame) -> DataFrame:
     """Add ``is_suspect``: the source is listed as infected in any capture."""
-    bad = small_side(infected_hosts(hosts)).select(
+    bad = infected_hosts(hosts).select(
         F.col("host_ip").alias("src_ip"), F.lit(True).alias("_bad"))
     return (traces.join(bad, "src_ip", "left")
             .withColumn("is_suspect", F.coalesce(F.col("_bad"), F.lit(False))).drop("_bad"))
@@ -189,7 +188,7 @@ def cluster_distribution(assigned: DataFrame, hosts: DataFrame) -> DataFrame:
 def suspect_host_traces(traces: DataFrame, hosts: DataFrame) -> DataFrame:
     """Traces sent by hosts listed as infected, with the number of captures
     listing each host."""
-    bad = small_side(infected_hosts(hosts)).select(
+    bad = infected_hosts(hosts).select(
         F.col("host_ip").alias("src_ip"), "n_captures")
     return traces.join(bad, "src_ip", "inner")
 

@@ -9,7 +9,7 @@ from flowscope.functions.flowline import strip_padding
 
 #: Field names of a page-view line.
 PAGEVIEW_FIELDS = ("stamp", "project", "title", "requests", "bytes")
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def _fields(lines: DataFrame, value_col: str) -> DataFrame:

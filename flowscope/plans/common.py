@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope import tables
-from flowscope.functions.joins import small_side
 from flowscope.operators.flows import clean_flows, first_arrivals, parse_flows
 from flowscope.operators.traces import pair_flows
 
@@ -34,9 +33,9 @@ def trace_input(spark: SparkSession, folder: str) -> DataFrame:
 def with_capture(flows: DataFrame, captures: DataFrame) -> DataFrame:
     """Attach ``capture_id`` and ``malware_family`` through the source file.
 
-    The capture list holds one row per capture file; it is broadcast once
-    its size has been checked.
+    The capture list holds one row per capture file.  Flows of files that it
+    lacks stay, with nulls.
     """
     cap = captures.select(F.col("file_name").alias("source_file"), "capture_id",
                           "malware_family")
-    return flows.join(small_side(cap, max_rows=100_000), "source_file", "inner")
+    return flows.join(cap, "source_file", "left")

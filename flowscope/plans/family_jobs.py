@@ -35,7 +35,8 @@ def _group_facts(flows: DataFrame) -> DataFrame:
     keys = list(SERVICE_KEYS)
     return flows.groupBy(*keys).agg(
         F.bool_and(F.col("label").startswith("From-Botnet")).alias("all_botnet"),
-        F.bool_and(F.col("capture_id").isin(list(TRAIN_CAPTURES))).alias("all_train"),
+        F.bool_and(F.coalesce(F.col("capture_id").isin(list(TRAIN_CAPTURES))
+                              & F.col("malware_family").isNotNull(), F.lit(False))).alias("all_train"),
         F.count_distinct("malware_family").alias("n_families"),
         F.max("malware_family").alias("family"),
         F.min_by("capture_id", F.struct("record_time", "msg_offset")).alias("first_capture"))

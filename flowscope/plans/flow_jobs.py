@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowscope.functions.flowline import utc_date
 from flowscope.operators.flows import (
     FLOW_RECORD_COLUMNS, apply_steps, clean_flows, convert_types, dead_letter_counts,
     dead_letters, extract_fields, parse_flows, with_record_time,
@@ -247,8 +248,7 @@ def raw_flow_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date",
-                         F.to_date(F.timestamp_millis("record_time")))
+    return df.withColumn("event_date", utc_date(F.col("record_time")))
 
 
 def flow_steps():

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowscope.functions.flowline import utc_date
+
 
 #: Writer tasks (and files) per event date; spreads a busy day over several tasks.
 FILES_PER_DATE = 16
@@ -18,7 +20,7 @@ def archive_flows(flows: DataFrame, path: str, time_col: str = "record_time",
     Partitions present in the input are overwritten, not appended to, so a
     rerun over the same input leaves the same archive; other dates stay.
     """
-    dated = flows.withColumn("event_date", F.to_date(F.timestamp_millis(F.col(time_col))))
+    dated = flows.withColumn("event_date", utc_date(F.col(time_col)))
     spread = F.pmod(F.xxhash64(F.col(time_col)), F.lit(files_per_date))
     (dated.repartition(F.col("event_date"), spread)
      .write.mode("overwrite")

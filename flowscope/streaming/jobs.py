@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowscope.functions.joins import small_side
 from flowscope.operators.clustering import ClusterModel
 from flowscope.operators.flows import clean_flows, dead_letters, parse_flows
 from flowscope.operators.investigate import infected_hosts
@@ -81,14 +80,14 @@ def index_stream(documents: DataFrame, index_root: str, checkpoint: str,
 def read_index(spark, index_root: str) -> DataFrame:
     """The stored index: one document per (index, type, id), newest wins."""
     stored = spark.read.parquet(index_root)
-    return D.upsert_records(None, stored.drop("batch_id"))
+    return D.upsert_records(None, stored).drop("batch_id")
 
 
 def score_stream(traces: DataFrame, model: ClusterModel, hosts: DataFrame, out_root: str,
                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Assign arriving trace records to the model's nearest centre and flag
     active traces from listed infected hosts as alerts."""
-    bad = small_side(infected_hosts(hosts)).select(
+    bad = infected_hosts(hosts).select(
         F.col("host_ip").alias("src_ip"), F.lit(True).alias("_bad"))
     scored = (model.assign(traces).join(bad, "src_ip", "left")
               .withColumn("is_alert", (F.col("flows_count") > 0)
