@@ -10,7 +10,6 @@ from flowscope.session import materialize
 
 def _nearest(pairs: DataFrame) -> DataFrame:
     """``a``, its neighbour ``b`` and ``low``, the smallest of a and its neighbours."""
-    pairs = materialize(pairs.distinct(), "group-links")
     low = materialize(pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low")),
                       "group-lows")
     return pairs.join(low, "a")
@@ -34,7 +33,8 @@ def connected(links: DataFrame) -> DataFrame:
     while (now := _print(links)) != seen:
         seen = now
         both = links.union(links.select("b", "a"))
-        large = _nearest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = materialize(_nearest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")),
+                            "group-links")
         small = _nearest(large)
         links = materialize(
             small.select(F.col("b").alias("a"), F.col("low").alias("b"))
