@@ -5,8 +5,11 @@ Every shingle is a Poisson process whose rate is its weight; arrivals fall on
 random slots of the signature, each slot keeps its earliest shingle, and a
 process ends once it is later than every slot.  Two documents agree on a slot
 with the probability Jaccard similarity of their weighted shingles.  Slots are
-banded, members of a band bucket are compared with one of them, and pairs
-count only after their full shingle sets were compared.
+banded, members of a band bucket are compared with a few of them, its hubs,
+and pairs count only after their full shingle sets were compared.
+
+A text that is like some members of a group but like none of the hubs in any of
+its buckets stays outside the group.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope import tables
@@ -31,8 +34,8 @@ SIMILARITY = 0.8
 #: Signature slots: BANDS x ROWS.  A pair at similarity 0.8 shares a band with
 #: probability 1 - (1 - 0.8^5)^20 = 0.9996.
 BANDS, ROWS = 20, 5
-#: Members of a bucket that are compared with each other.
-FEW = 8
+#: Members of a bucket that all others are compared with.
+HUBS = 4
 
 _U = np.uint64
 
@@ -115,56 +118,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .select("a", "b"))
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float, few: int) -> DataFrame:
-    """Similar pairs (a, b) among ``members`` (node, n, bands).
+def _hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's member and one of its hubs, from ``members``
+    (node, n, weight, bands).
 
-    All members of a bucket are compared with one of them, its hub, which links
-    a group of near-copies however large it is.  Of those unlike the hub, up to
-    ``few`` are compared with each other; more are dealt to narrower buckets,
-    which share one band more, and the same begins anew.
+    The first hub is the member with the most company in all its buckets: the
+    text that the others were most likely made from.  It is mostly the same
+    one in all buckets of a group, so pairs grow with the members, not with
+    their square.  Further hubs, the first in orders that all buckets share,
+    reach members that are only like some of the others.
     """
-    def close(n: str, m: str) -> Column:
-        return F.least(n, m) >= similarity * F.greatest(n, m)
-
-    rest = materialize(members.select("node", "n", F.explode("bands").alias("band"))
-                       .withColumn("last", F.col("band")), "near-members")
-    spark, found = members.sparkSession, []
-    while not rest.isEmpty():
-        # Four orders of preference, so that not all buckets of a group have one hub.
-        order = F.xxhash64("node", F.pmod("band", F.lit(4)))
-        hubs = materialize(rest.groupBy("band")
-                           .agg(F.min(F.struct(order.alias("o"), "node", "n")).alias("hub"),
-                                F.count(F.lit(1)).alias("members"))
-                           .where("members > 1").select("band", F.col("hub.node").alias("hub"),
-                                                        F.col("hub.n").alias("hub_n")), "near-hubs")
-        tried = rest.join(hubs, "band").where("node <> hub")
-        pairs = tried.where(close("n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        found.append(materialize(_verified(pairs.distinct(), sets, similarity), "near-links"))
-        unlike = materialize(tried.join(found[-1].toDF("node", "hub"), ["node", "hub"], "left_anti")
-                             .select("node", "n", "band", "last"), "near-unlike")
-        if unlike.isEmpty():
-            break
-        sizes = materialize(unlike.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
-                            .where("members > 1"), "near-sizes")
-        sets = materialize(sets.join(unlike.join(sizes, "band").select("node").distinct(), "node"), "shingle-sets")
-        small = unlike.join(sizes.where(F.col("members") <= few), "band")
-        other = small.select("band", F.col("node").alias("b"), F.col("n").alias("m"))
-        pairs = (small.withColumnRenamed("node", "a").join(other, "band").where(F.col("a") < F.col("b"))
-                 .where(close("n", "m")).select("a", "b"))
-        found.append(materialize(_verified(pairs.distinct(), sets, similarity), "near-links"))
-        # Each set of shared bands makes one narrower bucket: bands join in rising order.
-        crowded = unlike.join(sizes.where(F.col("members") > few), "band").join(
-            members.select("node", F.explode("bands").alias("more")), "node")
-        rest = materialize(crowded.where("more > last").select(
-            "node", "n", F.xxhash64("band", "more").alias("band"), F.col("more").alias("last")), "near-members")
-    out = spark.createDataFrame([], "a bigint, b bigint")
-    for links in found:
-        out = out.union(links)
-    return out
+    member = members.select("node", "n", "weight", F.explode("bands").alias("band"))
+    firsts = [F.max(F.struct("weight", "node", "n"))] + [
+        F.min(F.struct(F.xxhash64("node", F.lit(i)), "node", "n")) for i in range(1, hubs)]
+    hub = (member.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.array(
+        *(F.struct(f["node"].alias("hub"), f["n"].alias("hub_n")) for f in firsts)).alias("hubs"))
+        .where("members > 1").select("band", F.array_distinct("hubs").alias("hubs")))
+    return (member.join(hub, "band").select("node", "n", F.inline("hubs")).where("node <> hub")
+            .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"),
+                    F.least("n", "hub_n").alias("small"), F.greatest("n", "hub_n").alias("large")).distinct())
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE,
-                bands: int = BANDS, band_rows: int = ROWS, few: int = FEW) -> DataFrame:
+                bands: int = BANDS, band_rows: int = ROWS, hubs: int = HUBS) -> DataFrame:
     """``doc, body`` (see ``keys.keyed``) of each row and ``first``, the same
     pair of the group's first document."""
     text = keyed(docs)
@@ -176,18 +152,19 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHI
         F.min(F.struct("doc", "body")).alias("first"), F.any_value("n").alias("n"),
         F.any_value("bands").alias("bands")), "distinct-texts")
     busy = (nodes.select(F.explode("bands").alias("band")).groupBy("band")
-            .agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band"))
+            .agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
     members = materialize(
         nodes.select("node", F.explode("bands").alias("band")).join(busy, "band")
-        .select("node").distinct().join(nodes, "node"), "near-candidates")
+        .groupBy("node").agg(F.sum("members").alias("weight")).join(nodes, "node"), "near-candidates")
     sets = materialize(
         text.join(members.select("node", "first.doc", "first.body"), ["doc", "body"])
         .select("node", "text").mapInArrow(_sets(size), "node bigint, items array<int>")
         .groupBy("node").agg(F.any_value("items").alias("items")), "shingle-sets")
-    group = materialize(connected(_links(members, sets, similarity, few)), "near-groups")
+    pairs = _hub_pairs(members, hubs).where(F.col("small") >= similarity * F.col("large")).select("a", "b")
+    group = connected(_verified(pairs, sets, similarity))
     rooted = materialize(nodes.join(group, "node", "left")
                          .select("node", "first", F.coalesce("root", "node").alias("root")), "rooted")
-    firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     of_node = rooted.select("node", "root").join(firsts, "root").select("node", "first")
     return (signed.join(of_node, "node", "left")
             .select("doc", "body", F.coalesce("first", F.struct("doc", "body")).alias("first"))

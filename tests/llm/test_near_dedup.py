@@ -40,8 +40,8 @@ def brute(rows):
     return sorted((doc, first[find(i)]) for i, (doc, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("few", [2, 32])
-def test_odd_rows(spark, few):
+@pytest.mark.parametrize("hubs", [1, 4])
+def test_odd_rows(spark, hubs):
     base = [f"w{i}" for i in range(200)]
     near = [" ".join(base[:i * 9] + ["x"] + base[i * 9 + 1:]) for i in range(1, 20)]
     rows = [(i + 10, t) for i, t in enumerate(near)] + [
@@ -50,7 +50,7 @@ def test_odd_rows(spark, few):
         (41, " ".join(base[:100]))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumns(
         {"node": F.lit(1), "class_id": F.lit("x"), "bands": F.lit(2)})
-    got = with_near_group(docs, few=few)
+    got = with_near_group(docs, hubs=hubs)
     assert sorted(map(tuple, got.select("doc_id", "class_id").collect())) == brute(rows)
     assert {r.doc_id for r in got.where("is_first").collect()} == {1, 2, 3, 4, 7, 8, 9, 41}
     assert with_near_group(docs.limit(0)).collect() == []
