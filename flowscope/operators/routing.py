@@ -1,65 +1,48 @@
 """Routing messages to topic partitions by a key prefix.
 
-A layout pins some prefixes (e.g. countries) to fixed partitions; any other
-prefix is hashed over the partitions that are left, so equal prefixes
-always share a partition.  The layout is configuration - a handful of rows
-per topic - and is turned into literal lookup expressions, so routing is a
-projection over the messages with no join.
+A table of pins sends some prefixes (e.g. countries) to fixed partitions of a
+topic; any other prefix is hashed over the partitions that are left, so equal
+prefixes always share a partition.  Messages are joined with the pins on topic
+and prefix, so there may be any number of pins; only the unpinned partitions of
+each topic, never more than the topic has, are read while planning.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.hashing import md5_int
 
-#: Largest number of pins a layout may hold.
-MAX_PINS = 100_000
-
-
-@dataclass(frozen=True)
-class TopicLayout:
-    topic: str
-    n_partitions: int
-    pins: tuple[tuple[str, int], ...]
-
-    @property
-    def free(self) -> list[int]:
-        pinned = {p for _, p in self.pins}
-        return [p for p in range(self.n_partitions) if p not in pinned]
 
-    def check(self) -> None:
-        if not self.free:
-            raise ValueError(f"topic {self.topic!r}: every partition is pinned, "
+def free_partitions(pins: DataFrame) -> dict[str, list[int]]:
+    """The unpinned partitions of each topic of a pin table (topic,
+    n_partitions, prefix, partition_id); repeated rows count once.
+
+    Raises ``ValueError`` for a topic that is pinned completely or has two
+    partition counts, and for a prefix pinned twice or out of range.
+    """
+    topics = (pins.groupBy("topic", "prefix")
+              .agg(F.min("n_partitions").alias("n"), F.max("n_partitions").alias("n_max"),
+                   F.min("partition_id").alias("p"), F.max("partition_id").alias("p_max"))
+              .groupBy("topic")
+              .agg(F.min("n").alias("n"), F.max("n_max").alias("n_max"),
+                   F.min("p").alias("lowest"), F.max("p_max").alias("highest"),
+                   F.max(F.when(F.col("p") != F.col("p_max"), F.col("prefix"))).alias("twice"),
+                   F.collect_set("p").alias("pinned")))
+    free = {}
+    for t in topics.collect():
+        if t.n != t.n_max:
+            raise ValueError(f"topic {t.topic!r} has two partition counts")
+        if t.twice is not None:
+            raise ValueError(f"topic {t.topic!r} pins {t.twice!r} twice")
+        if t.lowest is not None and not 0 <= t.lowest <= t.highest < t.n:
+            raise ValueError(f"topic {t.topic!r} has pins out of range")
+        free[t.topic] = sorted(set(range(t.n)) - set(t.pinned))
+        if not free[t.topic]:
+            raise ValueError(f"topic {t.topic!r}: every partition is pinned, "
                              "none is left for other prefixes")
-        for prefix, p in self.pins:
-            if not 0 <= p < self.n_partitions:
-                raise ValueError(f"topic {self.topic!r}: pin {prefix!r} -> {p} is out of range")
-
-
-def layouts_from(pins: DataFrame) -> list[TopicLayout]:
-    """Topic layouts from a pin table (topic, n_partitions, prefix,
-    partition_id); repeated rows count once."""
-    rows = pins.select("topic", "n_partitions", "prefix", "partition_id").distinct() \
-        .limit(MAX_PINS + 1).collect()
-    if len(rows) > MAX_PINS:
-        raise ValueError(f"more than {MAX_PINS} partition pins")
-    by_topic: dict[str, dict] = {}
-    for r in rows:
-        t = by_topic.setdefault(r.topic, {"n": r.n_partitions, "pins": {}})
-        if t["n"] != r.n_partitions:
-            raise ValueError(f"topic {r.topic!r} has two partition counts")
-        if t["pins"].get(r.prefix, r.partition_id) != r.partition_id:
-            raise ValueError(f"topic {r.topic!r} pins {r.prefix!r} twice")
-        t["pins"][r.prefix] = r.partition_id
-    layouts = [TopicLayout(name, t["n"], tuple(sorted(t["pins"].items())))
-               for name, t in sorted(by_topic.items())]
-    for layout in layouts:
-        layout.check()
-    return layouts
+    return free
 
 
 def message_prefix(value: Column, sep: str = ":") -> Column:
@@ -67,24 +50,21 @@ def message_prefix(value: Column, sep: str = ":") -> Column:
     return F.substring_index(value, sep, 1)
 
 
-def partition_for(prefix: Column, layout: TopicLayout) -> Column:
-    """The partition of a prefix under a layout: its pin, else one of the
-    free partitions chosen by an MD5 bucket of the prefix text."""
-    layout.check()
-    free = F.array(*[F.lit(p) for p in layout.free])
-    bucket = md5_int(prefix)
-    hashed = F.element_at(free, (F.pmod(bucket, F.lit(len(layout.free))) + 1).cast("int"))
-    if not layout.pins:
-        return hashed.cast("int")
-    pinned = F.create_map(*[x for prefix_, p in layout.pins for x in (F.lit(prefix_), F.lit(p))])
-    return F.coalesce(F.try_element_at(pinned, prefix), hashed).cast("int")
-
-
-def route_by_prefix(messages: DataFrame, layouts: list[TopicLayout], value_col: str = "value",
+def route_by_prefix(messages: DataFrame, pins: DataFrame, value_col: str = "value",
                     sep: str = ":") -> DataFrame:
-    """One row per message and topic with ``prefix`` and ``partition``."""
-    with_prefix = messages.withColumn("prefix", message_prefix(F.col(value_col), sep))
-    per_topic = F.array(*[F.struct(F.lit(l.topic).alias("topic"),
-                                   partition_for(F.col("prefix"), l).alias("partition"))
-                          for l in layouts])
-    return with_prefix.withColumn("_t", F.explode(per_topic)).select("*", "_t.*").drop("_t")
+    """One row per message and topic of ``pins`` with ``prefix``, ``topic`` and
+    ``partition``: the prefix's pin, else one of the topic's unpinned
+    partitions chosen by an MD5 bucket of the prefix."""
+    free = free_partitions(pins)
+    if not free:
+        raise ValueError("the pin table names no topic")
+    topics = F.array(*[F.struct(F.lit(topic).alias("topic"), F.array(*map(F.lit, left)).alias("_free"))
+                       for topic, left in sorted(free.items())])
+    pinned = pins.select(F.col("topic").alias("_topic"), F.col("prefix").alias("_prefix"),
+                         F.col("partition_id").alias("_pin")).distinct()
+    hashed = F.element_at("_free", (F.pmod(md5_int(F.col("prefix")), F.size("_free")) + 1).cast("int"))
+    return (messages.withColumn("prefix", message_prefix(F.col(value_col), sep))
+            .select("*", F.inline(topics))
+            .join(pinned, (F.col("topic") == F.col("_topic")) & (F.col("prefix") == F.col("_prefix")), "left")
+            .withColumn("partition", F.coalesce("_pin", hashed).cast("int"))
+            .drop("_free", "_topic", "_prefix", "_pin"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope import tables
-from flowscope.operators.routing import layouts_from, route_by_prefix
+from flowscope.operators.routing import route_by_prefix
 from flowscope.session import work_path
 from flowscope.sources.topics import as_binary_messages, publish, read_topic
 
@@ -40,14 +40,10 @@ SELECT msg_id, prefix, partition FROM ({ROUTE_BY_PREFIX_SQL}) WHERE topic = 'ord
 """
 
 
-def _layouts(spark: SparkSession, folder: str):
-    return layouts_from(tables.load(spark, folder, tables.PARTITION_PINS))
-
-
 def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's partition on every configured topic."""
     msgs = tables.load(spark, folder, tables.COUNTRY_MESSAGES)
-    return route_by_prefix(msgs, _layouts(spark, folder)).select(
+    return route_by_prefix(msgs, tables.load(spark, folder, tables.PARTITION_PINS)).select(
         "msg_id", "topic", "prefix", "partition")
 
 
@@ -55,11 +51,9 @@ def published_messages(spark: SparkSession, folder: str, topic: str = "orders",
                        root: str | None = None) -> DataFrame:
     """Messages published with their optional keys to their routed partition
     of one topic, read back from the topic."""
-    layouts = [l for l in _layouts(spark, folder) if l.topic == topic]
-    if not layouts:
-        raise ValueError(f"no layout for topic {topic!r}")
+    pins = tables.load(spark, folder, tables.PARTITION_PINS).where(F.col("topic") == topic)
     msgs = tables.load(spark, folder, tables.COUNTRY_MESSAGES)
-    routed = route_by_prefix(msgs, layouts).select(
+    routed = route_by_prefix(msgs, pins).select(
         "msg_id", F.col("msg_key").alias("key"), "value", "partition")
     root = root or work_path(spark, "topics")
     publish(as_binary_messages(routed), topic, root, extra=["msg_id"])

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowscope import tables
 from flowscope.operators.flows import FLOW_RECORD_COLUMNS
-from flowscope.operators.routing import layouts_from
 from flowscope.plans.cluster_jobs import EXAMPLE_RUN_TIME, fixed_center_model
 from flowscope.plans.record_jobs import CLEAN_FLOW_RECORDS_SQL, clean_flow_records, merged_records
 from flowscope.operators import clustering as C
@@ -75,9 +74,8 @@ def streamed_routes(spark: SparkSession, folder: str, topic: str = "orders_wide"
                     root: str | None = None) -> DataFrame:
     """Messages routed by a stream to their partition of one topic."""
     root = root or work_path(spark, "route-stream")
-    layout = [l for l in layouts_from(tables.load(spark, folder, tables.PARTITION_PINS))
-              if l.topic == topic][0]
-    q = S.route_stream(_stream_table(spark, folder, tables.COUNTRY_MESSAGES), layout,
+    q = S.route_stream(_stream_table(spark, folder, tables.COUNTRY_MESSAGES),
+                       tables.load(spark, folder, tables.PARTITION_PINS), topic,
                        f"{root}/topics", f"{root}/checkpoint", RUN_TO_END)
     q.awaitTermination()
     return read_topic(spark, topic, f"{root}/topics").select("msg_id", "prefix", "partition")

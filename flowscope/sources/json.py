@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: A type that follows a field's name or opens an array, or a quoted name.
+_TYPE = re.compile(r"`(?:[^`]|``)*`|(?<=: )[A-Z]+(?:\(\d+,\s*\d+\))?|(?<=ARRAY<)[A-Z]+(?:\(\d+,\s*\d+\))?|^OBJECT")
+_READER_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "FLOAT": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING",
+                 "INT": "BIGINT", "SMALLINT": "BIGINT", "TINYINT": "BIGINT"}
+
+
 def _to_reader_types(variant_schema: str) -> str:
-    ddl = variant_schema
-    ddl = re.sub(r"\bOBJECT<", "STRUCT<", ddl)
-    ddl = re.sub(r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
-    ddl = re.sub(r"\b(VARIANT|VOID)\b", "STRING", ddl)
-    ddl = re.sub(r"\bFLOAT\b", "DOUBLE", ddl)
-    ddl = re.sub(r"\b(INT|SMALLINT|TINYINT)\b", "BIGINT", ddl)
-    return ddl
+    def mapped(found: re.Match) -> str:
+        return _READER_TYPES.get(found[0].split("(")[0], found[0])
+    return _TYPE.sub(mapped, variant_schema)
 
 
 def is_json_object(value) -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowscope.operators.clustering import ClusterModel
 from flowscope.operators.flows import clean_flows, dead_letters, parse_flows
 from flowscope.operators.investigate import infected_hosts
-from flowscope.operators.routing import TopicLayout, route_by_prefix
+from flowscope.operators.routing import route_by_prefix
 from flowscope.sources import index as D
 from flowscope.sources.topics import as_binary_messages, publish, record_messages
 
@@ -100,16 +100,16 @@ def score_stream(traces: DataFrame, model: ClusterModel, hosts: DataFrame, out_r
     return _start(scored, handle, checkpoint, trigger, "score_traces")
 
 
-def route_stream(messages: DataFrame, layout: TopicLayout, topics_root: str, checkpoint: str,
+def route_stream(messages: DataFrame, pins: DataFrame, topic: str, topics_root: str, checkpoint: str,
                  trigger: dict | None = None, extra: Sequence[str] = ("msg_id", "prefix")
                  ) -> StreamingQuery:
     """Continuously route messages by prefix and publish each to its
-    partition of the layout's topic."""
-    routed = route_by_prefix(messages, [layout])
+    partition of ``topic``, as its rows of ``pins`` say."""
+    routed = route_by_prefix(messages, pins.where(F.col("topic") == topic))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         msgs = batch.select(*extra, F.col("msg_key").alias("key"), "value", "partition")
-        publish(as_binary_messages(msgs), layout.topic, topics_root, extra=list(extra),
+        publish(as_binary_messages(msgs), topic, topics_root, extra=list(extra),
                 batch_id=batch_id)
 
     return _start(routed, handle, checkpoint, trigger, "route_messages")

@@ -10,6 +10,7 @@ from flowscope.plans import family_jobs as FJ
 from flowscope.plans import investigate_jobs as I
 from flowscope.plans import record_jobs as R
 from flowscope.sources.index import bulk_actions, conform_documents, upsert_records
+from flowscope.sources.json import infer_json_schema
 from tests.support import data_dir
 
 
@@ -90,3 +91,11 @@ def test_detected_families_have_enough_matches(spark):
     assert all(r.matches >= 3 for r in det)
     keys = [(r.src_ip, r.dest_ip, r.dest_port) for r in det]
     assert len(keys) == len(set(keys))
+
+
+def test_json_fields_may_be_named_like_types(spark):
+    docs = spark.createDataFrame([('{"INT": 1, "a": {"FLOAT": "x", "b": [1, 2], "c": [{"VOID": 1.5}]}, "x: INT": null}',)],
+                                 "value STRING")
+    schema = infer_json_schema(docs)
+    assert schema.simpleString() == ("struct<INT:bigint,a:struct<FLOAT:string,b:array<bigint>,"
+                                     "c:array<struct<VOID:double>>>,x: INT:string>")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowscope.operators.routing import TopicLayout, layouts_from, route_by_prefix
+from flowscope.operators.routing import free_partitions, route_by_prefix
 from flowscope.plans import record_jobs as R
 from flowscope.plans import routing_jobs as RT
 from flowscope.plans.record_jobs import clean_flow_records
@@ -11,30 +11,48 @@ from flowscope.sources.topics import decode_records, record_messages
 from tests.support import data_dir, normalized
 
 
+PINS = "topic STRING, n_partitions INT, prefix STRING, partition_id INT"
+
+
 def test_tutorial_messages_route_as_documented(spark):
-    layout = TopicLayout("orders", 3, (("India", 1), ("USA", 0)))
+    pins = spark.createDataFrame([("orders", 3, "India", 1), ("orders", 3, "USA", 0), ("orders", 3, "USA", 0)], PINS)
     msgs = spark.createDataFrame([(1, "USA: a"), (2, "India: b"), (3, "USA: c"),
                                   (4, "France: d"), (5, "no colon"), (6, " USA: e")],
                                  "msg_id BIGINT, value STRING")
-    got = {r.msg_id: (r.prefix, r.partition) for r in route_by_prefix(msgs, [layout]).collect()}
+    got = {r.msg_id: (r.prefix, r.partition) for r in route_by_prefix(msgs, pins).collect()}
     assert got[1] == ("USA", 0) and got[2] == ("India", 1) and got[3] == ("USA", 0)
     assert got[4] == ("France", 2) and got[5] == ("no colon", 2) and got[6] == (" USA", 2)
 
 
 def test_unpinned_prefixes_stay_on_one_free_partition(spark):
-    layout = TopicLayout("orders_wide", 8, (("India", 1), ("USA", 0)))
+    pins = spark.createDataFrame([("orders_wide", 8, "India", 1), ("orders_wide", 8, "USA", 0)], PINS)
     msgs = spark.createDataFrame([(i, f"C{i % 13}: x") for i in range(200)], "msg_id BIGINT, value STRING")
     seen = {}
-    for r in route_by_prefix(msgs, [layout]).collect():
+    for r in route_by_prefix(msgs, pins).collect():
         assert 2 <= r.partition <= 7
         assert seen.setdefault(r.prefix, r.partition) == r.partition
 
 
 def test_layout_without_free_partition_is_rejected(spark):
-    pins = spark.createDataFrame([("t", 2, "A", 0), ("t", 2, "B", 1)],
-                                 "topic STRING, n_partitions INT, prefix STRING, partition_id INT")
+    pins = spark.createDataFrame([("t", 2, "A", 0), ("t", 2, "B", 1)], PINS)
     with pytest.raises(ValueError):
-        layouts_from(pins)
+        free_partitions(pins)
+
+
+@pytest.mark.parametrize("rows", [
+    [("t", 3, "A", 0), ("t", 3, "A", 1)], [("t", 3, "A", 0), ("t", 4, "B", 1)], [("t", 3, "A", 3)]])
+def test_contradictory_pins_are_rejected(spark, rows):
+    with pytest.raises(ValueError):
+        free_partitions(spark.createDataFrame(rows, PINS))
+
+
+def test_many_pins(spark):
+    pins = spark.range(150_000).selectExpr("'t' AS topic", "9 AS n_partitions", "concat('P', id) AS prefix",
+                                           "int(id % 8) AS partition_id")
+    msgs = spark.range(0, 160_000, 7).selectExpr("id AS msg_id", "concat('P', id, ':x') AS value")
+    routed = route_by_prefix(msgs, pins)
+    assert routed.count() == msgs.count()
+    assert routed.where("partition <> if(msg_id < 150000, msg_id % 8, 8)").count() == 0
 
 
 def test_routed_messages_cover_each_topic(spark):
