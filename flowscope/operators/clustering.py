@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -198,6 +199,18 @@ def clustering_cost(assigned: DataFrame) -> DataFrame:
                         F.count(F.lit(1)).alias("n_traces"))
 
 
+def clustering_fit(assigned: DataFrame, names: Sequence[str] = SCALED_NAMES) -> tuple[float, float | None]:
+    """Cost and mean silhouette (squared Euclidean) of assigned traces; the
+    silhouette is None if all traces are in one cluster."""
+    row = assigned.agg(F.sum("distance").alias("cost"), F.count_distinct("centroid_id").alias("used")).first()
+    if row.used < 2:
+        return row.cost, None
+    vec = VectorAssembler(inputCols=list(names), outputCol="_vec").transform(assigned)
+    measure = ClusteringEvaluator(featuresCol="_vec", predictionCol="centroid_id", metricName="silhouette",
+                                  distanceMeasure="squaredEuclidean")
+    return row.cost, measure.evaluate(vec)
+
+
 def attach_clusters(traces: DataFrame, assignments: DataFrame, key: str = "trace_id") -> DataFrame:
     """One-to-one inner join of cluster numbers onto traces."""
     return traces.join(assignments.select(key, "centroid_id"), key, "inner")

@@ -156,6 +156,14 @@ def known_host_roles(hosts: DataFrame) -> DataFrame:
         .otherwise(F.max("role")).alias("role"))
 
 
+def host_roles(hosts: DataFrame) -> DataFrame:
+    """``listed_role`` of each listed address over all captures: infected if
+    any capture says so, else normal.  Spaces around addresses are ignored."""
+    return hosts.groupBy(F.trim("host_ip").alias("src_ip")).agg(
+        F.when(F.bool_or(F.col("role") == INFECTED), INFECTED)
+        .when(F.bool_or(F.col("role") == "normal"), "normal").alias("listed_role")).where("src_ip is not null")
+
+
 def infected_hosts(hosts: DataFrame) -> DataFrame:
     """Hosts listed as infected in any capture, with how many captures."""
     return (known_host_roles(hosts).where(F.col("role") == INFECTED)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,27 @@ def trained_centers(spark: SparkSession, folder: str, k: int = 8, max_iter: int
     return C.center_table(C.centers_frame(spark, centers), scaler)
 
 
+def compared_cluster_counts(spark: SparkSession, folder: str, counts: Sequence[int] = range(2, 13),
+                            max_iter: int = 20, seed: int | None = 1, path: str | None = None) -> DataFrame:
+    """Clusterings of all traces for a range of cluster counts, with how well
+    each fits.  The one with the greatest silhouette (ties to fewer clusters)
+    is marked, and its centres are saved together with the scaler."""
+    feats = feature_table(spark, folder)
+    scaler = C.fit_scaler(feats)
+    scaled = C.standardize(feats, scaler).select(*C.SCALED_NAMES).persist()
+    fits = []
+    for k in counts:
+        centers, _ = C.train_kmeans(scaled, k, max_iter, seed)
+        model = C.ClusterModel(scaler, centers)
+        fits.append((k, *C.clustering_fit(model.assign(scaled, scaled=True)), model))
+    scaled.unpersist()
+    best = max(fits, key=lambda fit: (float("-inf") if fit[2] is None else fit[2], -fit[0]))
+    log.info("best model, with %s clusters, saved at %s", best[0],
+             best[3].save(spark, path or work_path(spark, "best-trace-model")))
+    return spark.createDataFrame([(k, cost, fit, k == best[0]) for k, cost, fit, _ in fits],
+                                 "k INT, cost DOUBLE, silhouette DOUBLE, is_best BOOLEAN")
+
+
 def fixed_center_table(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed centres by feature name, in scaled and original units."""
     feats = feature_table(spark, folder)

@@ -8,13 +8,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowscope import tables
 from flowscope.operators import episodes as E
 from flowscope.operators import pageviews as P
 from flowscope.operators import words as W
 from flowscope.session import work_path
-from flowscope.sources.json import infer_json_schema, invalid_json_lines, parse_json_column
+from flowscope.sources.json import infer_json_schema, invalid_json_lines, json_file_lines, parse_json_column
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +151,11 @@ GROUP BY season
 """
 
 
+#: Columns read from episode files, whatever types a small input suggests.
+EPISODE_FILE_SCHEMA = ("airdate STRING, airstamp STRING, airtime STRING, id BIGINT, name STRING, number BIGINT, "
+                       "rating STRUCT<average: DOUBLE>, runtime STRING, season BIGINT, summary STRING, url STRING")
+
+
 def _pageviews(spark: SparkSession, folder: str) -> DataFrame:
     return P.parse_pageviews(tables.load(spark, folder, tables.PAGEVIEW_LINES))
 
@@ -198,6 +204,19 @@ def episode_documents(spark: SparkSession, folder: str, bad_path: str | None = N
     return docs
 
 
+def episode_file_documents(spark: SparkSession, path: str, bad_path: str | None = None) -> DataFrame:
+    """Episodes from a folder of JSON files, as ``EPISODE_FILE_SCHEMA``.
+
+    The schema inferred from all files is reported, so that new keys are
+    noticed; invalid lines are written aside with their file name.
+    """
+    lines = json_file_lines(spark, path)
+    log.info("schema of the files in %s: %s", path, infer_json_schema(lines).simpleString())
+    invalid_json_lines(lines, keep=["file_name"]).write.mode("errorifexists").json(
+        bad_path or work_path(spark, "json-bad-lines"))
+    return parse_json_column(lines, StructType.fromDDL(EPISODE_FILE_SCHEMA), keep=["file_name"])
+
+
 def episode_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of episode documents."""
     return E.count_rows(episode_documents(spark, folder))

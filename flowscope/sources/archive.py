@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from flowscope.functions.flowline import utc_date
 
 
-#: Writer tasks (and files) per event date; spreads a busy day over several tasks.
-FILES_PER_DATE = 16
-
-
-def archive_flows(flows: DataFrame, path: str, time_col: str = "record_time",
-                  files_per_date: int = FILES_PER_DATE) -> None:
+def archive_flows(flows: DataFrame, path: str, time_col: str = "record_time") -> None:
     """Write flows as Parquet partitioned by ``event_date`` (UTC date of the
     event time).
 
     Partitions present in the input are overwritten, not appended to, so a
-    rerun over the same input leaves the same archive; other dates stay.
+    rerun over the same input leaves the same archive; other dates stay.  Rows
+    are gathered by date, and adaptive execution splits a busy date into as
+    many tasks as its size asks for.
     """
     dated = flows.withColumn("event_date", utc_date(F.col(time_col)))
-    spread = F.pmod(F.xxhash64(F.col(time_col)), F.lit(files_per_date))
-    (dated.repartition(F.col("event_date"), spread)
+    (dated.hint("rebalance", "event_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date")

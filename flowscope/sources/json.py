@@ -29,16 +29,27 @@ def _to_reader_types(variant_schema: str) -> str:
     return _TYPE.sub(mapped, variant_schema)
 
 
-def is_json_object(value) -> F.Column:
-    """True when text parses as a JSON object."""
-    return F.coalesce(F.startswith(F.schema_of_variant(F.try_parse_json(value)),
-                                   F.lit("OBJECT<")), F.lit(False))
+#: Options that make Spark's JSON functions keep to the JSON standard.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(value: F.Column) -> F.Column:
+    """True when the whole text is one JSON object; keys may repeat.
+
+    Spark's JSON functions stop after the first value and ignore what follows.
+    So the text is read as the first item of an array that ends with the
+    text's own hash: both items are found only if the text is one whole value.
+    """
+    mark = F.md5(value)
+    items = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    whole = value.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 2) & (items[1] == mark)
+    return F.coalesce(whole, F.lit(False))
 
 
 def infer_json_schema(docs: DataFrame, value_col: str = "value") -> StructType:
     """The merged schema of the JSON objects in a text column."""
-    objs = docs.where(is_json_object(F.col(value_col)))
-    merged = objs.agg(F.schema_of_variant_agg(F.try_parse_json(F.col(value_col)))).first()[0]
+    parsed = docs.where(is_json_object(F.col(value_col))).select(F.try_parse_json(F.col(value_col)).alias("v"))
+    merged = parsed.where("v is not null").agg(F.schema_of_variant_agg("v")).first()[0]
     if merged is None or not merged.startswith("OBJECT<"):
         return StructType([])
     return StructType.fromDDL(_to_reader_types(merged)[len("STRUCT<"):-1])
@@ -50,7 +61,7 @@ def parse_json_column(docs: DataFrame, schema: StructType, value_col: str = "val
     dropped (see ``invalid_json_lines``)."""
     keep = [c for c in keep if c in docs.columns]
     return (docs.where(is_json_object(F.col(value_col)))
-            .select(*keep, F.from_json(F.col(value_col), schema).alias("_d"))
+            .select(*keep, F.from_json(F.col(value_col), schema, STRICT).alias("_d"))
             .select(*keep, "_d.*"))
 
 
@@ -60,10 +71,8 @@ def invalid_json_lines(docs: DataFrame, value_col: str = "value", keep=("line_no
     return docs.where(~is_json_object(F.col(value_col))).select(*keep, value_col)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
-              **options) -> DataFrame:
-    """Read JSON files; without a schema Spark infers (and reports) one."""
-    reader = spark.read.options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+def json_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of JSON files with the ``file_name`` they are
+    stored under, as ``<path>/file_name=<name>/``.  A line ends at LF, CR or
+    CR LF."""
+    return spark.read.schema("value STRING, file_name STRING").text(path)

@@ -15,7 +15,9 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+
+from flowscope.sources.json import STRICT, is_json_object
 
 #: Columns of a topic message.
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition")
@@ -128,16 +130,36 @@ def as_binary_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"key": _utf8(F.col("key")), "value": _utf8(F.col("value"))})
 
 
-def decode_records(messages: DataFrame, record_type: str, schema: StructType,
-                   value_col: str = "value") -> DataFrame:
+def _field_value(field: StructField, value_col: str) -> Column:
+    """A field of the text record ``_r`` as its type; null where it does not fit."""
+    text = F.col("_r")[field.name]
+    if isinstance(field.dataType, IntegralType):
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(field.dataType))
+    if isinstance(field.dataType, DoubleType):
+        plain = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+        # Other notations, such as 1e3, count as numbers only where JSON has them unquoted.
+        number = F.from_json(value_col, StructType([field]), STRICT)[field.name]
+        return F.coalesce(plain, F.when(F.abs(number) < float("inf"), number))
+    return text
+
+
+def decode_records(messages: DataFrame, record_type: str, schema: StructType | str,
+                   value_col: str = "value", keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
     """Typed rows of one record type from a topic that mixes several.
 
     Messages whose value is not a JSON object of that ``record_type`` are
-    dropped.
+    dropped.  The ``keep`` columns are the message's own; the rest of
+    ``schema`` (text, whole numbers and doubles) is read from the object.
+    Numbers may be quoted; one that does not fit its column gives null.
     """
-    text = F.col(value_col).cast("string")
-    typed = messages.where(F.get_json_object(text, "$.record_type") == F.lit(record_type))
-    return typed.select(F.from_json(text, schema).alias("_r")).select("_r.*")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = [f for f in schema.fields if f.name not in keep]
+    texts = StructType([StructField(f.name, StringType()) for f in fields])
+    objects = (messages.withColumn(value_col, F.col(value_col).cast("string"))
+               .where(is_json_object(F.col(value_col)))
+               .select(*keep, value_col, F.from_json(value_col, texts, STRICT).alias("_r")))
+    return (objects.where(F.col("_r.record_type") == record_type)
+            .select(*keep, *[_field_value(f, value_col).alias(f.name) for f in fields]))
 
 
 def consume_partitions(messages: DataFrame, partitions: Iterable[int], since: str,

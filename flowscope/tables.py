@@ -12,6 +12,7 @@ COUNTRY_MESSAGES = "country_messages"
 KNOWN_HOSTS = "known_hosts"
 CAPTURES = "captures"
 PARTITION_PINS = "partition_pins"
+RECORD_MESSAGES = "record_messages"
 
 
 def table_path(folder: str, name: str) -> str:

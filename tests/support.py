@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("flow_lines", "pageview_lines", "episode_json", "country_messages", "known_hosts",
-          "captures", "partition_pins")
+          "captures", "partition_pins", "record_messages")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

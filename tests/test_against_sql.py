@@ -47,6 +47,8 @@ CASES = [
     (S.streamed_routes, RT.ROUTE_MESSAGE_STREAM_SQL),
     (S.streamed_flow_events, S.PARSE_FLOW_STREAM_SQL),
     (R.clean_flow_records, R.CLEAN_FLOW_RECORDS_SQL),
+    (R.decoded_flow_records, R.DECODE_RECORDS_SQL),
+    (R.upserted_documents, R.UPSERT_RECORDS_SQL),
     (X.parsed_pageviews, X.PARSE_PAGEVIEWS_SQL),
     (X.project_line_count, X.COUNT_PROJECT_VIEWS_SQL),
     (X.project_pageviews, X.FILTER_PROJECT_SQL),

@@ -1,5 +1,6 @@
 """Documents, upserts, bulk batches, samples, ranking and families."""
 
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from flowscope.operators.families import train_family_models
 from flowscope.plans import family_jobs as FJ
 from flowscope.plans import investigate_jobs as I
 from flowscope.plans import record_jobs as R
-from flowscope.sources.index import bulk_actions, conform_documents, upsert_records
+from flowscope.sources.index import bulk_actions, conform_documents, upsert_records, write_bulk_files
 from flowscope.sources.json import infer_json_schema
 from tests.support import data_dir
 
@@ -42,10 +43,26 @@ def test_bulk_export_writes_one_file_per_batch(spark, tmp_path):
     out = tmp_path / "bulk"
     actions = R.bulk_export(spark, data_dir("sf0.001"), str(out))
     batches = {r.batch_no for r in actions.select("batch_no").distinct().collect()}
-    dirs = [p for p in out.iterdir() if p.name.startswith("batch_no=")]
-    assert len(dirs) == len(batches)
-    for d in dirs:
-        assert len([f for f in d.iterdir() if f.name.startswith("part-")]) == 1
+    files = [p for p in out.iterdir() if p.name.startswith("part-")]
+    assert len(files) == len(batches)
+
+
+def test_bulk_files_hold_one_whole_batch_each(spark, tmp_path):
+    docs = spark.range(23).select(F.lit('i"1').alias("index_name"), F.lit("t").alias("type_name"),
+                                  F.concat(F.lit("r"), F.col("id").cast("string")).alias("record_id"), "id")
+    actions = bulk_actions(docs, batch_size=5)
+    write_bulk_files(actions, str(tmp_path / "out"), batch_size=5)
+    batch = {r.action: r.batch_no for r in actions.collect()}
+    sizes = []
+    for file in (tmp_path / "out").glob("part-*"):
+        lines = file.read_text().splitlines()
+        assert len({batch[a] for a in lines[::2]}) == 1
+        for action, source in zip(lines[::2], lines[1::2]):
+            doc = json.loads(source)
+            assert action == '{"index":{"_index":"i\\"1","_type":"t","_id":"r%d"}}' % doc["id"]
+            assert doc["record_id"] == f"r{doc['id']}"
+        sizes.append(len(lines) // 2)
+    assert sorted(sizes) == [3, 5, 5, 5, 5]
 
 
 def test_sample_is_repeatable_and_near_one_percent(spark):
