@@ -5,11 +5,12 @@ Every shingle is a Poisson process whose rate is its weight; arrivals fall on
 random slots of the signature, each slot keeps its earliest shingle, and a
 process ends once it is later than every slot.  Two documents agree on a slot
 with the probability Jaccard similarity of their weighted shingles.  Slots are
-banded, members of a band bucket are compared with a few of them, its hubs,
-and pairs count only after their full shingle sets were compared.
+banded, and texts that share a band bucket with another are candidates.
 
-A text that is like some members of a group but like none of the hubs in any of
-its buckets stays outside the group.
+Members of a bucket are first compared with a few of them, its hubs, which links
+most of each group.  Candidates still in different groups are then compared if
+they share one of their rarest shingles: similar sets always do.  Pairs count
+only after their full shingle sets were compared.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ SIMILARITY = 0.8
 #: Signature slots: BANDS x ROWS.  A pair at similarity 0.8 shares a band with
 #: probability 1 - (1 - 0.8^5)^20 = 0.9996.
 BANDS, ROWS = 20, 5
-#: Members of a bucket that all others are compared with.
+#: Members of a bucket that all others are compared with first.
 HUBS = 4
+#: Counters of how often shingles occur; shingles that share one look more frequent.
+COUNTERS = 1 << 20
+#: 64-bit words of a set's parity bits.
+PARITY = 4
 
 _U = np.uint64
 
@@ -115,7 +120,67 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     both = F.size(F.array_intersect("items_a", "items_b"))
     return (pairs.join(one, "a").join(two, "b")
             .where(both >= similarity * (F.size("items_a") + F.size("items_b") - both))
-            .select("a", "b"))
+            .select(*pairs.columns))
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur in ``sets``."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for b in batches:
+            total += np.bincount(b.column("items").flatten().to_numpy() % COUNTERS, minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield texts.batch(["counter", "n"], at, total[at])
+
+    found = (sets.select("items").mapInArrow(scan, "counter bigint, n bigint")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _rarest(similarity: float, often: np.ndarray) -> Callable:
+    """Each set's rarest shingles, so many that two similar sets share one."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            items = b.column("items").flatten().to_numpy()
+            n = b.column("items").value_lengths().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(n)), n)
+            odd = np.bincount(row * (64 * PARITY) + items % (64 * PARITY), minlength=len(n) * 64 * PARITY) & 1
+            parity = np.packbits(odd.astype(bool)).view(np.int64).reshape(len(n), PARITY)
+            order = np.lexsort((items, often[items % COUNTERS], row))
+            place = np.arange(len(items)) - np.repeat(np.cumsum(n) - n, n)
+            kept = place <= (n - np.ceil(similarity * n - 1e-6))[row]
+            of = row[kept]
+            yield texts.batch(
+                ["item", "node", "root", "n", "rest", *(f"p{i}" for i in range(PARITY))],
+                items[order][kept], b.column("node").to_numpy()[of], b.column("root").to_numpy()[of],
+                n[of], n[of] - place[kept], *(parity[of, i] for i in range(PARITY)))
+    return scan
+
+
+def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts with different ``root`` that may be similar, with
+    their roots, from ``sets`` (node, root, items).
+
+    Two similar sets share at least one of their rarest shingles.  At the first
+    one they share, enough must be left of both, and their parity bits differ in
+    no more places than the sets may; pairs that fail are not similar.
+    """
+    rare = materialize(sets.mapInArrow(
+        _rarest(similarity, _frequencies(sets)), "item int, node bigint, root bigint, n bigint, rest bigint, "
+        + ", ".join(f"p{i} bigint" for i in range(PARITY))), "rare-shingles")
+    mixed = materialize(rare.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                        .where("low < high").select("item"), "mixed-shingles")
+    rare = materialize(rare.join(mixed, "item"), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    differ = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITY)), F.lit(0))
+    return (a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.root") < F.col("b.root"))
+                   & (F.least("a.rest", "b.rest") >= both * (similarity / (1 + similarity)) - 1e-6)
+                   & (differ <= both * ((1 - similarity) / (1 + similarity)) + 1e-6))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                    F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")).distinct())
 
 
 def _hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
@@ -162,6 +227,12 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHI
         .groupBy("node").agg(F.any_value("items").alias("items")), "shingle-sets")
     pairs = _hub_pairs(members, hubs).where(F.col("small") >= similarity * F.col("large")).select("a", "b")
     group = connected(_verified(pairs, sets, similarity))
+    grouped = materialize(sets.join(group, "node", "left")
+                          .select("node", "items", F.coalesce("root", "node").alias("root")), "grouped-sets")
+    links = _verified(_rare_pairs(grouped, similarity), sets, similarity)
+    merged = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    group = (grouped.select("node", "root").join(merged.toDF("root", "top"), "root", "left")
+             .select("node", F.coalesce("top", "root").alias("root")))
     rooted = materialize(nodes.join(group, "node", "left")
                          .select("node", "first", F.coalesce("root", "node").alias("root")), "rooted")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))

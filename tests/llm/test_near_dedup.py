@@ -56,6 +56,26 @@ def test_odd_rows(spark, hubs):
     assert with_near_group(docs.limit(0)).collect() == []
 
 
+def test_pairs_among_loosely_alike_texts(spark):
+    # Made-up texts of one template; every second one has a near-copy.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(400):
+        text = [f"w{k}" for k in range(200)]
+        places = rng.permutation(40) * 5
+        for k in places[:4]:
+            text[k] = f"own{i}-{k}"
+        rows.append((2 * i, " ".join(text)))
+        if i % 2:
+            for k in places[4:8]:
+                text[k] = "changed"
+            rows.append((2 * i + 1, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    want = brute(rows)
+    assert len({c for _, c in want}) > 100
+    assert sorted(map(tuple, with_near_group(docs).select("doc_id", "class_id").collect())) == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_whole_table(spark, scale):
     rows = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("doc_id", "text").collect()
