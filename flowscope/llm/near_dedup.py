@@ -1,6 +1,7 @@
 """Groups of near-copies by ProbMinHash signatures.
 
-A document is its set of word shingles, each weighted by how often it occurs.
+A document is its set of word shingles, all of the same weight however often
+they occur, so that signatures estimate the similarity that pairs are held to.
 Every shingle is a Poisson process whose rate is its weight; arrivals fall on
 random slots of the signature, each slot keeps its earliest shingle, and a
 process ends once it is later than every slot.  Two documents agree on a slot
@@ -83,9 +84,9 @@ def _sign(size: int, bands: int, band_rows: int) -> Callable:
         for b in batches:
             doc, body = (b.column(i).to_numpy() for i in (0, 1))
             for run in texts.runs(b.column(2)):
-                row, h, weight = shingles(run, size)
+                row, h, _ = shingles(run, size)
                 rows = len(run.bounds) - 1
-                sign = signatures(row, h, weight, rows, bands * band_rows).reshape(-1)
+                sign = signatures(row, h, np.ones(len(h)), rows, bands * band_rows).reshape(-1)
                 cut = np.arange(rows * bands) * band_rows
                 keys = texts.mix(texts.range_hashes(sign, cut, cut + band_rows)
                                  + np.tile(np.arange(bands, dtype=_U), rows))

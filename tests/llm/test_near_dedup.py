@@ -1,6 +1,7 @@
 """Near-copy groups against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,18 @@ def test_signature_estimates_weighted_similarity():
     assert abs((sign[0] == sign[1]).mean() - want) < 0.02
 
 
+def test_repeated_words_keep_bands_in_common():
+    # Made-up texts, each with a copy that repeats one word 900 times more.
+    rows = []
+    for i in range(20):
+        text = " ".join(f"t{i}-{k}" for k in range(304))
+        rows += [text, text + " again" * 900]
+    batch = pa.RecordBatch.from_pydict({"doc": range(40), "body": range(40), "text": rows})
+    scan = near_dedup._sign(near_dedup.SHINGLE, near_dedup.BANDS, near_dedup.ROWS)
+    bands = [set(x) for b in scan(iter([batch])) for x in b.column("bands").to_pylist()]
+    assert all(bands[i] & bands[i + 1] for i in range(0, 40, 2))
+
+
 def test_connected_chain(spark):
     rng = np.random.default_rng(1)
     names = [int(x) for x in rng.permutation(300)]
