@@ -2,8 +2,9 @@
 
 Simple patterns find what is written like a secret.  Long base64 and hex
 stretches are decoded besides, and reported only if the bytes parse as a key:
-nested lengths of a DER key that fill the value exactly, length-prefixed
-fields of an SSH key, or a signed token whose header names its algorithm.
+nested lengths of a DER key that fill it exactly, length-prefixed fields of an
+SSH key, or a signed token whose header names its algorithm.  A key ends where
+its own lengths say, so lines after it do not matter.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import binascii
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+(?![A-Za-z0-9_-])")
 # Base64 may be wrapped over lines; hex may be in upper case.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}(?![A-Za-z0-9+/_=-])")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}(?![A-Za-z0-9+/_=-])")
 _HEX_WORD = re.compile(r"(?:[0-9a-fA-F]{2})+")
 _SSH = b"openssh-key-v1\0"
+#: How encoded keys begin: DER sequences, SSH public keys and private ones.
+_BEGINS = re.compile(r"M|30|AAAA|000000|b3Blbn|6[fF]70")
+#: Fields of the SSH public keys that are not certificates.
+_FIELDS = {b"ssh-ed25519": 2, b"ssh-rsa": 3, b"ssh-dss": 5, b"ecdsa-sha2-nistp256": 3, b"ecdsa-sha2-nistp384": 3,
+           b"ecdsa-sha2-nistp521": 3, b"sk-ssh-ed25519@openssh.com": 3, b"sk-ecdsa-sha2-nistp256@openssh.com": 4}
 
 
 def _length(data: bytes, at: int) -> tuple[int, int]:
@@ -69,20 +76,34 @@ def is_der_key(data: bytes) -> bool:
     return members >= 2
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """An SSH key: length-prefixed fields after the private key's sign, or a
-    public key whose first field names its kind."""
-    private = data.startswith(_SSH)
-    at, fields = (len(_SSH) if private else 0), []
-    while at + 4 <= len(data) and len(fields) < 3:
-        size = int.from_bytes(data[at:at + 4])
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    if private:
-        return len(fields) == 3
-    return len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-sha2-", b"sk-ssh-"))
+def _after_fields(data: bytes, at: int, count: int) -> int:
+    """Where ``count`` length-prefixed fields from ``at`` on end; -1 if they do not fit."""
+    for _ in range(count):
+        if at < 0 or at + 4 > len(data):
+            return -1
+        at += 4 + int.from_bytes(data[at:at + 4])
+        if at > len(data):
+            return -1
+    return at
+
+
+def ssh_key_size(data: bytes) -> int:
+    """Bytes of the SSH key that ``data`` begins with, 0 if there is none: a
+    private key's sign and its fields, or a public key whose first field names
+    its kind.  A key whose end is not known takes all of ``data``."""
+    if data.startswith(_SSH):
+        at = _after_fields(data, len(_SSH), 3)
+        if at < 0:
+            return 0
+        keys = int.from_bytes(data[at:at + 4])
+        end = _after_fields(data, at + 4, keys + 1) if keys < 100 else -1
+        return end if end > 0 else len(data)
+    name = data[4:max(_after_fields(data, 0, 1), 4)]
+    if not name.startswith((b"ssh-", b"ecdsa-sha2-", b"sk-ssh-", b"sk-ecdsa-")):
+        return 0
+    if name in _FIELDS:
+        return max(_after_fields(data, 0, _FIELDS[name]), 0)
+    return len(data) if _after_fields(data, 0, 2) > 0 else 0
 
 
 def _base64(value: str) -> bytes:
@@ -93,6 +114,47 @@ def _base64(value: str) -> bytes:
         return b""
 
 
+def _hex(value: str) -> bytes:
+    found = _HEX_WORD.match(value)
+    return bytes.fromhex(found[0]) if found else b""
+
+
+def _key_at(value: str, at: int) -> tuple[int, int]:
+    """Characters and kind of the key that begins at ``at``; 0 characters if none does."""
+    if not _BEGINS.match(value, at):
+        return 0, 0
+    size = len(value) - at
+    for decode, bits in ((_hex, 4), (_base64, 6)):
+        head = decode(value[at:at + 24])
+        if head[:1] == b"0":
+            length, begin = _length(head, 1)
+            chars = -(-(begin + length) * 8 // bits)
+            if 0 < length and chars <= size and is_der_key(decode(value[at:at + chars])[:begin + length]):
+                return chars, 3
+        elif head.startswith(_SSH[:8]) or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+            # A single character left over at the end encodes nothing.
+            data = decode(value[at:len(value) - (bits == 6 and size % 4 == 1)])
+            if length := ssh_key_size(data):
+                return size if length == len(data) else -(-length * 8 // bits), 4
+    return 0, 0
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and kind of the keys in base64 or hex.  They begin and end with a line."""
+    for m in _ENCODED.finditer(text):
+        lines = [(x.start() + m.start(), x.end() + m.start()) for x in re.finditer(r"[^\r\n=]+", m[0])]
+        value = "".join(text[a:b] for a, b in lines)
+        begins = list(accumulate((b - a for a, b in lines), initial=0))
+        ends = dict(zip(begins[1:], (b for _, b in lines[:-1]))) | {len(value): m.end()}
+        done = 0
+        for (start, _), at in zip(lines, begins):
+            if at >= done:
+                size, kind = _key_at(value, at)
+                if size and at + size in ends:
+                    done = at + size
+                    yield start, ends[done], kind
+
+
 def _is_token(value: str) -> bool:
     try:
         header = json.loads(_base64(value.split(".", 1)[0]))
@@ -111,12 +173,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         found += [(*m.span(), 5) for m in _TOKEN.finditer(text) if _is_token(m[0])]
-    for m in _ENCODED.finditer(text):
-        value = re.sub(r"\s", "", m[0])
-        for data in ([bytes.fromhex(value)] if _HEX_WORD.fullmatch(value) else []) + [_base64(value)]:
-            if kind := 3 if is_der_key(data) else 4 if is_ssh_key(data) else 0:
-                found.append((*m.span(), kind))
-                break
+    found += _encoded_keys(text)
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 

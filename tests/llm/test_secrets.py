@@ -36,6 +36,21 @@ def test_kinds(text, kinds):
     assert [k for _, _, k in find_secrets(text)] == kinds
 
 
+ED25519 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"+ep")), der(4, der(4, hashlib.shake_128(b"made up").digest(32))))
+P256 = b"0\x81\x87" + b"".join((der(2, b"\0"), der(0x30, der(6, bytes(7)), der(6, bytes(8))), der(4, hashlib.shake_128(b"made up").digest(109))))
+
+
+@pytest.mark.parametrize("key, kind", [(ED25519, "der"), (P256, "der"), (KEY, "der"), (SSH, "ssh")])
+@pytest.mark.parametrize("before, after", [
+    ("PRIVATE_KEY=", ""), ("-----BEGIN PRIVATE KEY-----\n", "\n-----END PRIVATE KEY-----\n"),
+    ("", "\nordinary text"), ("", "\r\nword\r\n"), ("k" * 43 + "\n", "\nword")])
+def test_keys_among_other_text(key, kind, before, after):
+    value = base64.b64encode(key).decode()
+    wrapped = "\n".join(value[i:i + 64] for i in range(0, len(value), 64))
+    for body in (value, wrapped):
+        assert find_secrets(before + body + after) == [(len(before), len(before + body), kind)]
+
+
 def test_columns_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "ü token=abcdefg " + "z" * 1_000_000, "x")],
                                  "doc_id bigint, text string, secrets string")
