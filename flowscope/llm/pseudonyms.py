@@ -26,6 +26,10 @@ DATE = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w|-\d)"
 ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
 
+#: Usual groupings of a card number; other numbers may stand right before or after it.
+GROUPINGS = (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")
+_BEFORE, _AFTER = r"(?<!\w)(?<!(?:^|\D)-)", r"(?!\w|-\d+[A-Za-z_])"
+
 #: Days from 1900-01-01 to 2099-12-31: 17 x 4297, so a date is a pair of numbers.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 
@@ -83,6 +87,19 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_luhn(F.regexp_replace(value, "[ -]", "")) % 10 == 0, F.concat(new, check.cast("string")))
 
 
+def _pattern(text: Column) -> Column:
+    """``ANY``, or with card numbers of a usual grouping in ``text``, a pattern
+    that takes each of them apart from the numbers beside it."""
+    written = F.concat(*(F.regexp_extract_all(text, F.lit(f"{_BEFORE}(?=({g}){_AFTER})"), F.lit(1)) for g in GROUPINGS))
+    # A one-element array names the cards, so that they are found once.
+    cards = F.array(F.array_join(F.array_distinct(F.filter(
+        written, lambda v: _luhn(F.regexp_replace(v, "[ -]", "")) % 10 == 0)), "|"))
+    start, end = CARD.split("(?:", 1)
+    return F.transform(cards, lambda c: F.when(c == "", F.lit(ANY)).otherwise(F.concat(
+        F.lit("|".join((EMAIL, PHONE, ADDRESS, DATE)) + f"|{_BEFORE}(?:"), c, F.lit(f"){_AFTER}|{start}(?:(?![ -](?:"), c,
+        F.lit(f"){_AFTER}){end}"))))[0]
+
+
 def _date(value: Column, key: str) -> Column:
     day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     left, right = permute_pair(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, "date")
@@ -123,16 +140,17 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     Adds ``n_replaced``; an input column of that name is replaced.  A null text
     stays null with 0.
     """
-    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    out = docs.drop("n_replaced").withColumn("__found", found)
+    pattern = F.when(F.col("text").rlike(r"\d{4}[ -]?\d{4}"), _pattern(F.col("text"))).otherwise(F.lit(ANY))
+    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.col("__any"), F.lit(0)))
+    out = docs.drop("n_replaced").withColumn("__any", pattern).withColumn("__found", found)
     out = out.withColumn("__new", F.when(F.size("__found") > 0, F.transform("__found", lambda v: pseudonym(v, key))))
-    pieces = F.split("text", ANY, -1)
+    pieces = F.split("text", F.col("__any"), -1)
     joined = F.array_join(F.transform(pieces, lambda p, i: F.concat(
         p, F.coalesce(F.get("__new", i), F.get("__found", i), F.lit("")))), "")
     return out.withColumns({
         "text": F.when(F.col("__new").isNotNull(), joined).otherwise(F.col("text")),
         "n_replaced": F.coalesce(F.size(F.filter("__new", lambda v: v.isNotNull())), F.lit(0)).cast("bigint"),
-    }).drop("__found", "__new").withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
+    }).drop("__any", "__found", "__new").withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "change-this-key") -> DataFrame:

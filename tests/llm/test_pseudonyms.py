@@ -42,6 +42,15 @@ def test_invalid_and_odd(spark):
     assert pseudonymize(docs.limit(0), "k").collect() == []
 
 
+def test_cards_beside_other_numbers(spark):
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    around = ["{} 123", "{} 12/27", "2 {}", "1227 {} 123", "{}-123", "{} 2024x"]
+    new = {c: rewrite(spark, [c])[0][0] for c in (card, spaced)}
+    assert card != new[card] and spaced != new[spaced]
+    want = [(a.format(new[c]), 1) for c in new for a in around] + [(f"{new[card]} {new[spaced]}", 2)]
+    assert rewrite(spark, [a.format(c) for c in new for a in around] + [f"{card} {spaced}"]) == want
+
+
 def test_permutations(spark):
     days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     new = pseudonymize(days, "k")
