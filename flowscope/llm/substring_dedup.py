@@ -1,7 +1,7 @@
 """Removing long passages that an earlier document already has.
 
-Windows of words are compared level by level, each level twice as long as the
-one before.  At half the final length, windows are not taken everywhere but at
+Windows of words are compared in two steps, at half the final length and at the
+final length.  At half the length, windows are not taken everywhere but at
 anchors that the text itself chooses: every window of the final length holds
 the same anchor wherever it occurs.  Only anchors found in several documents
 are extended to the final length.  Neighbouring windows with one anchor form a
