@@ -40,7 +40,7 @@ class Limits(NamedTuple):
     of_chunk: int = 64
     of_shard: int = 1024
     #: Windows that are hashed at once.
-    part: int = 1 << 17
+    part: int = 1 << 16
 
 
 # What a shard says about a stretch.
@@ -141,8 +141,14 @@ def _text(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return data, np.append(0, np.cumsum(sizes))
 
 
+def _in_order(docs: pa.Table) -> pa.Table:
+    """The same rows always come in the same order, however they were shuffled."""
+    return docs.sort_by([("doc", "ascending"), ("body", "ascending")])
+
+
 def _offer(window: int, n_shards: int, limits: Limits) -> Callable:
     def offer(docs: pa.Table) -> pa.Table:
+        docs = _in_order(docs)
         o = _offers(stretches(*_text(docs), window, limits.part), n_shards, limits)
         heads = np.flatnonzero(np.diff(o.shard, prepend=-1))
         ends = np.append(heads[1:], len(o.shard))
@@ -210,6 +216,7 @@ def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
 def _send(window: int, n_shards: int, limits: Limits) -> Callable:
     """Settle what one chunk can with the shards' answers; send the rest."""
     def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _in_order(docs)
         data, bounds = _text(docs)
         doc, body = (docs.column(c).to_numpy() for c in ("doc", "body"))
         s = stretches(data, bounds, window, limits.part)
