@@ -18,14 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowscope import tables
 from flowscope.llm import bwt, texts
-from flowscope.llm.keys import attach, keyed
-from flowscope.session import materialize
+from flowscope.llm.keys import row_key
 
 #: Length of a repeated string that is removed, in bytes.
 WINDOW = 50
@@ -48,9 +48,11 @@ ALONE, KNOWN, SHARED, CROWDED = range(4)
 
 _OFFERS = "chunk int, shard int, anchors binary, contents binary"
 _ANSWERS = "chunk int, shard int, answers binary"
-_SPANS = "doc bigint, body bigint, starts array<int>, counts array<int>"
-_FOUND = (_SPANS + ", shard int, before binary, heads binary, docs binary, "
-          "place_string binary, place_body binary, place_start binary")
+#: Windows to remove: row of the chunk, first byte and number of windows.
+_SPANS = "chunk int, row binary, start binary, n binary"
+#: The same, or a transform with the places of its strings.
+_SENT = _SPANS + ", shard int, before binary, heads binary, docs binary, string binary"
+_ADDED = ("kept", "n_bytes", "n_removed", "n_spans")
 _U = np.uint64
 _VALUES = texts.byte_values(np.arange(256))
 _OTHER_VALUES = texts.second_hash(_VALUES)
@@ -143,7 +145,7 @@ def _text(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_order(docs: pa.Table) -> pa.Table:
     """The same rows always come in the same order, however they were shuffled."""
-    return docs.sort_by([("doc", "ascending"), ("body", "ascending")])
+    return docs.sort_by([("__doc", "ascending"), ("__body", "ascending")])
 
 
 def _offer(window: int, n_shards: int, limits: Limits) -> Callable:
@@ -153,7 +155,7 @@ def _offer(window: int, n_shards: int, limits: Limits) -> Callable:
         heads = np.flatnonzero(np.diff(o.shard, prepend=-1))
         ends = np.append(heads[1:], len(o.shard))
         return pa.table({
-            "chunk": pa.array([docs.column("chunk")[0].as_py()] * len(heads), pa.int32()),
+            "chunk": pa.array([docs.column("__chunk")[0].as_py()] * len(heads), pa.int32()),
             "shard": pa.array(o.shard[heads].astype(np.int32)),
             "anchors": pa.array([o.anchor[a:b].tobytes() for a, b in zip(heads, ends)], pa.binary()),
             "contents": pa.array([o.content[a:b].tobytes() for a, b in zip(heads, ends)], pa.binary())})
@@ -191,21 +193,18 @@ def _answer(limits: Limits) -> Callable:
     return answer
 
 
-def _spans(doc: np.ndarray, body: np.ndarray, text: np.ndarray, start: np.ndarray, n: np.ndarray) -> dict:
-    """Windows to remove, listed by text, neighbours joined.  ``start`` counts from
-    the text's own beginning."""
-    order = np.lexsort((start, text))
-    text, start, n = text[order], start[order], n[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + n[:-1])
-    heads = np.flatnonzero(new)
-    count = np.add.reduceat(n, heads) if len(heads) else n
-    rows = np.flatnonzero(np.diff(text[heads], prepend=-1))
-    offsets = pa.array(np.append(rows, len(heads)), pa.int32())
-    where = text[heads][rows]
-    return {"doc": pa.array(doc[where]), "body": pa.array(body[where]),
-            "starts": pa.ListArray.from_arrays(offsets, pa.array(start[heads].astype(np.int32))),
-            "counts": pa.ListArray.from_arrays(offsets, pa.array(count.astype(np.int32)))}
+def _joint(row: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of windows with neighbours joined."""
+    order = np.lexsort((start, row))
+    row, start, n = row[order], start[order], n[order]
+    heads = np.ones(len(row), bool)
+    heads[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    heads = np.flatnonzero(heads)
+    return row[heads], start[heads], np.add.reduceat(n, heads) if len(heads) else n
+
+
+def _packed(*arrays: np.ndarray) -> list[bytes]:
+    return [a.astype(np.int32).tobytes() for a in arrays]
 
 
 def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -215,10 +214,14 @@ def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
 
 def _send(window: int, n_shards: int, limits: Limits) -> Callable:
     """Settle what one chunk can with the shards' answers; send the rest."""
+    schema = pa.schema([("chunk", pa.int32()), *((c, pa.binary()) for c in ("row", "start", "n")), ("shard", pa.int32()),
+                        *((c, pa.binary()) for c in ("before", "heads", "docs", "string"))])
+
     def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
         docs = _in_order(docs)
+        chunk = docs.column("__chunk")[0].as_py()
         data, bounds = _text(docs)
-        doc, body = (docs.column(c).to_numpy() for c in ("doc", "body"))
+        doc = docs.column("__doc").to_numpy()
         s = stretches(data, bounds, window, limits.part)
         told, _ = _joined(answers.sort_by("shard").column("answers"), np.uint8)
         told = told[_offers(s, n_shards, limits).place]
@@ -233,40 +236,30 @@ def _send(window: int, n_shards: int, limits: Limits) -> Callable:
             anchor[single] = texts.second_hash(content[single])
         n, told = np.where(single, 1, np.repeat(s.n, n)), np.repeat(told, n)
 
-        text = np.searchsorted(bounds, start, "right") - 1
-        _, one, same = np.unique(content, return_index=True, return_inverse=True)
-        first = np.full(len(one), np.iinfo(np.int64).max)
-        np.minimum.at(first, same, doc[text])
-        gone = (told == KNOWN) | (doc[text] > first[same])
-        spans = _spans(doc, body, text[gone], start[gone] - bounds[text[gone]], n[gone])
+        row = np.searchsorted(bounds, start, "right") - 1
+        place = start - bounds[row]
+        _, same = np.unique(content, return_inverse=True)
+        first = np.full(len(content), np.iinfo(np.int64).max)
+        np.minimum.at(first, same, doc[row])
+        gone = (told == KNOWN) | (doc[row] > first[same])
+        sent = [(chunk, *_packed(*_joint(row[gone], place[gone], n[gone])), chunk % n_shards, *[None] * 4)]
 
         # Of each string that others may share, one copy and all its places in the first document.
-        open_ = np.flatnonzero(~gone & (told >= SHARED))
-        string, one, number = np.unique(same[open_], return_index=True, return_inverse=True)
-        one = open_[one]
-        shard = _shards(anchor[one], n_shards)
-        order = np.argsort(shard, kind="stable")
-        rows = {c: [] for c in ("shard", "before", "heads", "docs", "place_string", "place_body", "place_start")}
+        left = np.flatnonzero(~gone & (told >= SHARED))
+        string, one, number = np.unique(same[left], return_index=True, return_inverse=True)
+        one = left[one]
         by_string = np.argsort(number, kind="stable")
         places = np.searchsorted(number[by_string], np.arange(len(string) + 1))
+        shard = _shards(anchor[one], n_shards)
+        order = np.argsort(shard, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
             size = n[one[part]] + window - 1
             t = bwt.transform(_gather(data, start[one[part]], size), size)
             count = np.diff(places)[part]
-            at = open_[by_string[_gather(np.arange(len(number)), places[part], count)]]
-            rows["shard"].append(int(shard[part[0]]))
-            for name, value in (("before", t.before), ("heads", t.heads.astype(np.int32)), ("docs", first[string[part]]),
-                                ("place_string", np.repeat(np.arange(len(part), dtype=np.int32), count)),
-                                ("place_body", body[text[at]]),
-                                ("place_start", (start[at] - bounds[text[at]]).astype(np.int32))):
-                rows[name].append(value.tobytes())
-        schema = pa.schema([("doc", pa.int64()), ("body", pa.int64()), ("starts", pa.list_(pa.int32())),
-                            ("counts", pa.list_(pa.int32())), ("shard", pa.int32()),
-                            *((c, pa.binary()) for c in list(rows)[1:])])
-        parts = [pa.table({f.name: p.get(f.name, pa.nulls(size, f.type)) for f in schema}, schema=schema)
-                 for p, size in ((spans, len(spans["doc"])),
-                                 ({c: pa.array(v, schema.field(c).type) for c, v in rows.items()}, len(rows["shard"])))]
-        return pa.concat_tables(parts)
+            at = left[by_string[_gather(np.arange(len(number)), places[part], count)]]
+            sent.append((chunk, *_packed(row[at], place[at]), None, int(shard[part[0]]), t.before.tobytes(),
+                         *_packed(t.heads), first[string[part]].tobytes(), *_packed(np.repeat(np.arange(len(part)), count))))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*sent), schema)], schema=schema)
     return send
 
 
@@ -274,78 +267,65 @@ def _merge(window: int) -> Callable:
     """Merge the transforms of one shard; windows whose interval holds a smaller
     document are to be removed at all places of their string."""
     def merge(sent: pa.Table) -> pa.Table:
-        column = {c: _joined(sent.column(c), kind) for c, kind in (
-            ("before", np.uint16), ("heads", np.int32), ("docs", np.int64), ("place_string", np.int32),
-            ("place_body", np.int64), ("place_start", np.int32))}
-        before, heads = (np.split(v, np.cumsum(n)[:-1]) for v, n in (column["before"], column["heads"]))
+        is_settled = pc.is_null(sent.column("before"))
+        settled = sent.filter(is_settled).select(["chunk", "row", "start", "n"])
+        sent = sent.filter(pc.invert(is_settled))
+        if not len(sent):
+            return settled
+        before, heads = (np.split(v, np.cumsum(n)[:-1]) for v, n in (
+            _joined(sent.column("before"), np.uint16), _joined(sent.column("heads"), np.int32)))
         found = bwt.repeated([bwt.Transform(b, h) for b, h in zip(before, heads)], window)
-        doc, strings = column["docs"]
+        doc, strings = _joined(sent.column("docs"), np.int64)
         first = np.full(found.interval.max(initial=-1) + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, found.interval, doc[found.string])
         gone = doc[found.string] > first[found.interval]
         string, offset = found.string[gone].astype(np.int64), found.offset[gone]
 
-        # All places of each string: texts are numbered by document and body.
-        of, sizes = column["place_string"]
-        of = of + np.repeat(np.cumsum(strings) - strings, sizes)
-        places = np.searchsorted(of, np.arange(len(doc) + 1))
+        of, sizes = _joined(sent.column("string"), np.int32)
+        places = np.searchsorted(of + np.repeat(np.cumsum(strings) - strings, sizes), np.arange(len(doc) + 1))
         count = np.diff(places)[string]
         at = _gather(np.arange(len(of)), places[string], count)
-        key = np.stack([doc[of[at]], column["place_body"][0][at]], 1)
-        rows, text = np.unique(key, axis=0, return_inverse=True)
-        start = column["place_start"][0][at] + np.repeat(offset, count)
-        return pa.table(_spans(rows[:, 0], rows[:, 1], text.reshape(-1), start, np.ones(len(at), np.int64)))
+        source = np.repeat(np.arange(len(sent)), sizes)[at]
+        row = _joined(sent.column("row"), np.int32)[0][at]
+        start = _joined(sent.column("start"), np.int32)[0][at] + np.repeat(offset, count)
+        chunks = sent.column("chunk").to_pylist()
+        order = np.argsort(source, kind="stable")
+        spans = [(chunks[source[part[0]]], *_packed(*_joint(row[part], start[part], np.ones(len(part), np.int64))))
+                 for part in (np.split(order, np.flatnonzero(np.diff(source[order])) + 1) if len(order) else ())]
+        merged = [pa.array(c, f.type) for c, f in zip(zip(*spans), settled.schema)]
+        return pa.concat_tables([settled, pa.table(merged, schema=settled.schema)]) if spans else settled
     return merge
 
 
-def _place(bounds: np.ndarray) -> Callable:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            chunk = np.searchsorted(bounds, b.column("doc").to_numpy().astype(float), "right").astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(chunk), *b.columns], names=["chunk", *b.schema.names])
-    return place
-
-
-def repeated_windows(docs: DataFrame, window: int = WINDOW, limits: Limits = Limits()) -> DataFrame:
-    """Windows that also start in an earlier document: for each text (``doc`` and
-    ``body``, see ``keys.keyed``) lists of ``starts`` and ``counts`` of windows."""
-    text = keyed(docs)
-    size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = size // limits.chunk_bytes + 1
-    bounds = np.unique(text.approxQuantile("doc", [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
-    dealt = text.mapInArrow(_place(bounds), "chunk int, doc bigint, body bigint, text string")
-    offers = dealt.groupBy("chunk").applyInArrow(_offer(window, n, limits), _OFFERS)
-    answers = offers.groupBy("shard").applyInArrow(_answer(limits), _ANSWERS)
-    found = materialize(dealt.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-                        .applyInArrow(_send(window, n, limits), _FOUND), "shard-transforms")
-    merged = found.where("shard is not null").groupBy("shard").applyInArrow(_merge(window), _SPANS)
-    return found.where("shard is null").select("doc", "body", "starts", "counts").union(merged)
-
-
-def _cut(window: int) -> Callable:
-    def kept(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, int]:
-        if not spans:
-            return text, len(text), 0, 0
-        edge = np.zeros(len(text) + 1, np.int32)
-        for s in spans:
-            start = np.array(s["starts"], np.int64)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, start + np.array(s["counts"]) - 1 + window, -1)
+def _cut(window: int, names: list[str]) -> Callable:
+    """Remove the bytes that the windows cover from the texts of one chunk."""
+    def cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
+        docs = _in_order(docs)
+        data, bounds = _text(docs)
+        row, start, n = (_joined(spans.column(c), np.int32)[0] for c in ("row", "start", "n"))
+        start = bounds[row] + start
+        edge = np.zeros(len(data) + 1, np.int32)
+        np.add.at(edge, start, 1)
+        np.add.at(edge, start + n - 1 + window, -1)
         gone = np.cumsum(edge[:-1]) > 0
-        left = np.frombuffer(text, np.uint8)[~gone].tobytes()
-        return left, len(text), len(text) - len(left), int(np.count_nonzero(gone & ~np.append(False, gone[:-1])))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begins = gone.copy()
+        begins[1:] &= ~gone[:-1]
+        heads = bounds[:-1][np.diff(bounds) > 0]
+        begins[heads] = gone[heads]
+        removed, begun = (np.append(0, np.cumsum(x))[bounds] for x in (gone, begins))
+        kept = pa.Array.from_buffers(pa.large_binary(), len(docs), [
+            None, pa.py_buffer((bounds - removed).astype(np.int64)), pa.py_buffer(data[~gone])])
+        return pa.table([*(docs.column(c) for c in names), kept.cast(pa.binary()),
+                         *(pa.array(np.diff(x)) for x in (bounds, removed, begun))], names=[*names, *_ADDED])
+    return cut
+
+
+def _deal(bounds: np.ndarray) -> Callable:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            cut = b.column("__cut")
-            rows = [kept(t.as_buffer().to_pybytes() if t.is_valid else b"", c.as_py())
-                    for t, c in zip(b.column("text").cast(pa.binary()), cut)]
-            names = [n for n in b.schema.names if n != "__cut"]
-            added = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [*(b.column(n) for n in names), pa.array(added[0], pa.binary()), *(pa.array(a, pa.int64()) for a in added[1:])],
-                names=[*names, "kept", "n_bytes", "n_removed", "n_spans"])
-    return scan
+            chunk = np.searchsorted(bounds, b.column("__doc").to_numpy().astype(float), "right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(chunk)], names=[*b.schema.names, "__chunk"])
+    return deal
 
 
 def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, limits: Limits = Limits()) -> DataFrame:
@@ -360,12 +340,21 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, limits: Limits =
     stretches), which replace columns of these names.  A null text is empty.  Rows
     without an id count as the last document; repeated rows are treated alike.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    found = (repeated_windows(docs, window, limits).groupBy("doc", "body")
-             .agg(F.collect_list(F.struct("starts", "counts")).alias("cut")))
+    docs = docs.drop(*_ADDED)
+    doc, body = row_key(docs)
+    keyed = docs.withColumns({"__doc": doc, "__body": body})
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = size // limits.chunk_bytes + 1
+    bounds = np.unique(keyed.approxQuantile("__doc", [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
+    # One shuffle of the texts serves all three steps that read them.
+    chunks = keyed.mapInArrow(_deal(bounds), T.StructType([*keyed.schema.fields, T.StructField("__chunk", T.IntegerType())])
+                              ).groupBy("__chunk")
+    answers = chunks.applyInArrow(_offer(window, n, limits), _OFFERS).groupBy("shard").applyInArrow(_answer(limits), _ANSWERS)
+    sent = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(_send(window, n, limits), _SENT)
+    spans = sent.groupBy("shard").applyInArrow(_merge(window), _SPANS)
     schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType()),
-                           *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
-    return attach(docs, found, "cut", "__cut").mapInArrow(_cut(window), schema)
+                           *(T.StructField(c, T.LongType()) for c in _ADDED[1:])])
+    return chunks.cogroup(spans.groupBy("chunk")).applyInArrow(_cut(window, docs.columns), schema)
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
