@@ -140,6 +140,15 @@ class ClusterModel:
                         [r["std"] for r in sc])
         return ClusterModel(scaler, [list(r["values"]) for r in ce])
 
+    @staticmethod
+    def newest(spark: SparkSession, path: str) -> "ClusterModel":
+        """Load the model last saved under ``path``."""
+        stamp = F.regexp_extract("_metadata.file_path", r"_([0-9]+)/[^/]*$", 1).try_cast("bigint")
+        newest = spark.read.text(f"{path}_*").agg(F.max(stamp)).first()[0]
+        if newest is None:
+            raise IOError(f"no model saved under {path}")
+        return ClusterModel.load(spark, f"{path}_{newest}")
+
 
 def smallest_id_centers(scaled: DataFrame, k: int = 8, id_col: str = "trace_id",
                         names: Sequence[str] = SCALED_NAMES) -> DataFrame:

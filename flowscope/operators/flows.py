@@ -229,8 +229,11 @@ def first_arrivals(lines: DataFrame, value_col: str = "value",
     Replayed lines carry the same text under a new offset.  The group key is
     the text itself, so nothing is lost to hash collisions, and the
     aggregation is partial: replays are dropped map-side before the shuffle.
+    Without further columns it needs no sort.
     """
     others = [c for c in lines.columns if c not in (value_col, order_col)]
+    if not others:
+        return lines.groupBy(value_col).agg(F.min(order_col).alias(order_col)).select(order_col, value_col)
     first = F.min(F.struct(order_col, *others)).alias("_first")
     return lines.groupBy(value_col).agg(first).select("_first.*", value_col)
 

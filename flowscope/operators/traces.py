@@ -6,14 +6,13 @@ traces, where a null key value forms a group of its own.
 
 Scale design.  A single pair can hold a large share of all flows, and Spark
 neither splits a window partition nor an aggregation group.  So ordered work
-(gaps between consecutive flows, sequence numbers) runs in two levels: a
-window within ``(key, time bucket)`` - a hot pair is spread over many
-buckets - and a second, small window over the per-bucket summaries of each
-key, which stitches the buckets together.  All per-trace statistics come
-out of that one shuffle of the flows.  Periodicity then joins the small
-per-bucket parameters back onto the already co-partitioned flow rows, and
-collects at most ``max_points`` distinct signal positions per trace, so no
-group array grows with the data.
+(gaps between consecutive flows, sequence numbers) runs in two levels: within
+``(key, minute)`` - a hot pair is spread over many minutes - and over the
+summaries of each key's minutes, which stitches them together.  For features,
+one aggregation turns the flows into a row per trace and minute, with sums and
+the distinct start times (a minute has 60,000 at most).  Everything else,
+periodicity included, is computed from these rows; the flows are shuffled once.
+A signal has at most ``max_points`` positions, so no array grows with the data.
 """
 
 from __future__ import annotations
@@ -106,6 +105,16 @@ def _key_window(keys: Sequence[str]):
     return Window.partitionBy(*_internal(keys)).orderBy("_bucket")
 
 
+def trace_minutes(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """One row per trace and time bucket: number of flows, sums and counts of
+    their sizes and durations, and the distinct start ``times`` in order."""
+    sums = {"in": "bytes_in", "out": "bytes_out", "dur": "duration"}
+    present = {k: c for k, c in sums.items() if c in flows.columns}
+    return (_bucketed(flows, keys, bucket_ms, list(present.values())).groupBy(*_internal(keys), "_bucket")
+            .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("record_time")).alias("times"),
+                 *[f(c).alias(f"{name}_{k}") for k, c in present.items() for f, name in ((F.sum, "sum"), (F.count, "cnt"))]))
+
+
 def trace_stats(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
                 bucket_ms: int = BUCKET_MS, with_duration: bool = False) -> DataFrame:
     """Per-trace statistics from one shuffle of the flows.
@@ -116,71 +125,25 @@ def trace_stats(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     ``bytes_in`` (uploaded) and ``bytes_out`` (downloaded) over non-null
     values and, with ``with_duration``, the mean duration.
     """
-    rows = _windowed(flows, keys, bucket_ms, with_duration)
-    return _stats_from_rows(rows, keys, with_duration)
-
-
-def _stats_from_rows(rows: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
-    return _stats_from_buckets(_bucket_summaries(rows, keys, with_duration), keys, with_duration)
-
-
-def prepared_rows(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
-                  bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """The windowed flow rows, written once as Parquet in the shared folder.
-
-    Statistics and signal positions are both derived from these rows.  The
-    written table cuts the lineage back to the raw lines, so the flows are
-    parsed and shuffled once however many results use them, and each
-    consumer reads only the columns it needs.
-    """
-    return materialize(_windowed(flows, keys, bucket_ms), "trace-rows")
-
-
-def _windowed(flows: DataFrame, keys: Sequence[str], bucket_ms: int,
-              with_duration: bool = False) -> DataFrame:
-    """Flow rows with the gap to the previous flow of their (key, bucket)
-    and, on the first row of each bucket only, the bucket's aggregates.
-
-    Everything comes out of one shuffle and one sort by (key, bucket, time);
-    the bucket summaries are then a filter on ``_rn = 1``, not another
-    grouping of the flows.
-    """
-    # The same columns are carried whatever is computed afterwards, so every
-    # consumer of these rows shares one shuffle of the flows.
-    extra = [c for c in ("bytes_in", "bytes_out", "duration") if c in flows.columns]
-    rows = _bucketed(flows, keys, bucket_ms, extra)
-    ordered = _bucket_window(keys, "record_time")
-    rows = rows.withColumns({
-        "_gap": F.col("record_time") - F.lag("record_time").over(ordered),
-        "_rn": F.row_number().over(ordered)})
-    whole = Window.partitionBy(*_internal(keys), "_bucket")
-    aggs = {"n": F.count(F.lit(1)), "lo": F.min("record_time"), "hi": F.max("record_time"),
-            "gmin": F.min("_gap"), "gmax": F.max("_gap"),
-            "gpos": F.min(F.when(F.col("_gap") > 0, F.col("_gap"))),
-            "sum_in": F.sum("bytes_in"), "cnt_in": F.count("bytes_in"),
-            "sum_out": F.sum("bytes_out"), "cnt_out": F.count("bytes_out")}
-    if "duration" in flows.columns:
-        aggs.update({"sum_dur": F.sum("duration"), "cnt_dur": F.count("duration")})
-    first = F.col("_rn") == 1
-    return rows.withColumns({f"_b_{k}": F.when(first, v.over(whole)) for k, v in aggs.items()})
-
-
-def _bucket_summaries(rows: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
-    names = ["n", "lo", "hi", "gmin", "gmax", "gpos", "sum_in", "cnt_in", "sum_out", "cnt_out"]
-    if with_duration:
-        names += ["sum_dur", "cnt_dur"]
-    return (rows.where(F.col("_rn") == 1)
-            .select(*_internal(keys), "_bucket", *[F.col(f"_b_{n}").alias(n) for n in names]))
-
-
-def _stats_from_buckets(buckets: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
-    cross = F.col("lo") - F.lag("hi").over(_key_window(keys))
-    b = buckets.withColumn("_cross", cross)
+    return _stats(trace_minutes(flows, keys, bucket_ms), keys, with_duration)
+
+
+def _stats(minutes: DataFrame, keys: Sequence[str], with_duration: bool) -> DataFrame:
+    # A list's last element has no successor; its null gap does not count.
+    gaps = F.expr("zip_with(times, slice(times, 2, size(times)), (a, b) -> b - a)")
+    repeated = F.col("n") > F.size("times")
+    sums = [c for c in minutes.columns if c[:4] in ("sum_", "cnt_")]
+    b = minutes.select(*_internal(keys), "_bucket", "n", *sums, F.col("times")[0].alias("lo"),
+                       F.element_at("times", -1).alias("hi"), gaps.alias("_gaps"), repeated.alias("_repeated"))
+    b = b.select(*_internal(keys), "_bucket", "n", *sums, "lo", "hi", "_repeated", F.array_min("_gaps").alias("_step"),
+                 F.array_max("_gaps").alias("_most"))
+    b = b.withColumn("_cross", F.col("lo") - F.lag("hi").over(_key_window(keys)))
+    zero = F.when(F.col("_repeated"), F.lit(0))
     aggs = [F.sum("n").alias("n"),
             F.min("lo").alias("first_time"), F.max("hi").alias("last_time"),
-            F.least(F.min("gmin"), F.min("_cross")).alias("min_gap"),
-            F.greatest(F.max("gmax"), F.max("_cross")).alias("max_gap"),
-            F.least(F.min("gpos"), F.min("_cross")).alias("min_step"),
+            F.min(F.least(zero, "_step", "_cross")).alias("min_gap"),
+            F.max(F.greatest(zero, "_most", "_cross")).alias("max_gap"),
+            F.min(F.least("_step", "_cross")).alias("min_step"),
             F.try_divide(F.sum("sum_in"), F.sum("cnt_in")).alias("avg_uploaded_bytes"),
             F.try_divide(F.sum("sum_out"), F.sum("cnt_out")).alias("avg_downloaded_bytes")]
     if with_duration:
@@ -294,8 +257,7 @@ def _position(max_points: int) -> Column:
 
 def trace_signals(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
                   min_flows: int = MIN_FLOWS, max_points: int = MAX_POINTS,
-                  bucket_ms: int = BUCKET_MS, stats: DataFrame | None = None,
-                  rows: DataFrame | None = None) -> DataFrame:
+                  bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Each eligible trace's connection starts as a sparse 0/1 signal.
 
     Times are offsets ``u`` from the first; with ``span`` the last offset and
@@ -304,47 +266,42 @@ def trace_signals(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     ``span/(M-1)`` and position ``u (M-1) div span``.  ``positions`` lists
     the distinct occupied positions; ``n_points`` is the last one plus 1.
     """
-    if rows is None:
-        rows = prepared_rows(flows, keys, bucket_ms)
-    if stats is None:
-        stats = _stats_from_rows(rows, keys, False)
+    minutes = materialize(trace_minutes(flows, keys, bucket_ms), "trace-minutes")
+    return _signals(minutes, _stats(minutes, keys, False), keys, min_flows, max_points)
+
+
+def _signals(minutes: DataFrame, stats: DataFrame, keys: Sequence[str], min_flows: int, max_points: int) -> DataFrame:
     params = _signal_params(stats, keys, min_flows, max_points)
-    # Attach the per-trace parameters to each (trace, bucket) first: this
-    # table is small, and joining it on (keys, bucket) keeps the flow rows
-    # where the bucketed shuffle put them.
-    occupied = rows.where(F.col("_rn") == 1).select(*_internal(keys), "_bucket")
-    per_bucket = occupied.join(params, _internal(keys), "inner")
-    points = rows.join(per_bucket, [*_internal(keys), "_bucket"], "inner")
-    positions = (points.select(*_internal(keys), _position(max_points).cast("int").alias("pos"))
-                 .distinct()
-                 .groupBy(*_internal(keys))
-                 .agg(F.sort_array(F.collect_list("pos")).alias("positions"),
-                      (F.max("pos") + 1).cast("int").alias("n_points")))
-    return (positions.join(params.select(*_internal(keys), "step_ms"), _internal(keys))
-            .select(*_restore(keys), *_internal(keys), "step_ms", "n_points", "positions"))
+    starts = (minutes.select(*_internal(keys), "times").join(params, _internal(keys))
+              .withColumn("record_time", F.explode("times")))
+    # A set per trace, built up before and after the shuffle, of at most max_points positions.
+    return (starts.groupBy(*_internal(keys), "step_ms")
+            .agg(F.sort_array(F.collect_set(_position(max_points).cast("int"))).alias("positions"))
+            .select(*_restore(keys), *_internal(keys), "step_ms",
+                    (F.element_at("positions", -1) + 1).cast("int").alias("n_points"), "positions"))
+
+
+def _with_frequency(flows: DataFrame, keys: Sequence[str], min_flows: int, max_points: int, bucket_ms: int,
+                    with_duration: bool) -> DataFrame:
+    """``trace_stats`` with ``most_significant_frequency``, 0 for traces without a signal."""
+    minutes = materialize(trace_minutes(flows, keys, bucket_ms), "trace-minutes")
+    stats = _stats(minutes, keys, with_duration)
+    freq = _signals(minutes, stats, keys, min_flows, max_points).select(
+        *_internal(keys), strongest_frequency("positions", "n_points", "step_ms").alias("_freq"))
+    return (stats.join(freq, _internal(keys), "left")
+            .withColumn("most_significant_frequency", F.coalesce(F.col("_freq"), F.lit(0.0))).drop("_freq"))
 
 
 def trace_periodicity(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
                       min_flows: int = MIN_FLOWS, max_points: int = MAX_POINTS,
-                      bucket_ms: int = BUCKET_MS, stats: DataFrame | None = None,
-                      rows: DataFrame | None = None) -> DataFrame:
+                      bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Strongest frequency (Hz) of each eligible trace's start signal.
 
     Traces with at least ``min_flows`` flows get a row; a trace whose flows
     all start at one instant gets 0.
     """
-    if rows is None:
-        rows = prepared_rows(flows, keys, bucket_ms)
-    if stats is None:
-        stats = _stats_from_rows(rows, keys, False)
-    signals = trace_signals(flows, keys, min_flows, max_points, bucket_ms, stats, rows)
-    freq = signals.select(*_internal(keys),
-                          strongest_frequency("positions", "n_points", "step_ms")
-                          .alias("_freq"))
-    eligible = stats.where(F.col("n") >= min_flows).select(*keys, *_internal(keys))
-    return (eligible.join(freq, _internal(keys), "left")
-            .select(*keys, *_internal(keys),
-                    F.coalesce(F.col("_freq"), F.lit(0.0)).alias("most_significant_frequency")))
+    return (_with_frequency(flows, keys, min_flows, max_points, bucket_ms, False)
+            .where(F.col("n") >= min_flows).select(*keys, "most_significant_frequency"))
 
 
 def trace_features(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
@@ -358,11 +315,7 @@ def trace_features(flows: DataFrame, keys: Sequence[str] = PAIR_KEYS,
     ``with_duration`` also the mean duration.  Shorter traces stay, with a
     count of 0 and every feature 0.
     """
-    rows = prepared_rows(flows, keys, bucket_ms)
-    stats = _stats_from_rows(rows, keys, with_duration)
-    freq = trace_periodicity(flows, keys, min_flows, max_points, bucket_ms, stats, rows)
-    joined = stats.join(freq.select(*_internal(keys), "most_significant_frequency"),
-                        _internal(keys), "left")
+    joined = _with_frequency(flows, keys, min_flows, max_points, bucket_ms, with_duration)
     ok = F.col("n") >= min_flows
     gap = (F.col("last_time") - F.col("first_time")) / (F.col("n") - 1)
     feats = {

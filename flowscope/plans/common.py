@@ -19,15 +19,15 @@ def parsed_flows(spark: SparkSession, folder: str) -> DataFrame:
     return parse_flows(flow_lines(spark, folder))
 
 
-def unique_clean_flows(spark: SparkSession, folder: str) -> DataFrame:
+def unique_clean_flows(spark: SparkSession, folder: str, with_source: bool = True) -> DataFrame:
     """Clean flows, a replayed line counting once (its first arrival)."""
-    lines = flow_lines(spark, folder).select("msg_offset", "source_file", "value")
+    lines = flow_lines(spark, folder).select("msg_offset", "value", *(["source_file"] if with_source else []))
     return clean_flows(parse_flows(first_arrivals(lines)))
 
 
-def trace_input(spark: SparkSession, folder: str) -> DataFrame:
+def trace_input(spark: SparkSession, folder: str, with_source: bool = False) -> DataFrame:
     """Unique clean flows that belong to a directed pair."""
-    return pair_flows(unique_clean_flows(spark, folder))
+    return pair_flows(unique_clean_flows(spark, folder, with_source))
 
 
 def with_capture(flows: DataFrame, captures: DataFrame) -> DataFrame:

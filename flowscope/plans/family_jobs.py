@@ -23,7 +23,7 @@ TEST_CAPTURES = (5, 6, 7, 8)
 
 
 def _service_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return with_capture(trace_input(spark, folder), tables.load(spark, folder, tables.CAPTURES))
+    return with_capture(trace_input(spark, folder, with_source=True), tables.load(spark, folder, tables.CAPTURES))
 
 
 def _service_traces(flows: DataFrame) -> DataFrame:

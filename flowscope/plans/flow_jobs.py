@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowscope import tables
 from flowscope.functions.flowline import utc_date
+from flowscope.operators.line_formats import FLOW_FORMAT, PAGEVIEW_FORMAT, parse_lines
 from flowscope.operators.flows import (
     FLOW_RECORD_COLUMNS, apply_steps, clean_flows, convert_types, dead_letter_counts,
     dead_letters, extract_fields, parse_flows, with_record_time,
@@ -18,7 +20,7 @@ from flowscope.operators.investigate import classify_labels
 from flowscope.plans.common import flow_lines, parsed_flows
 from flowscope.session import work_path
 from flowscope.sources.archive import archive_flows, read_archive
-from flowscope.sources.text import line_lengths
+from flowscope.sources.text import line_lengths, read_lines, split_arrival
 from flowscope.sources.topics import consume_partitions
 
 PARSED_COLUMNS = ["msg_offset", *FLOW_RECORD_COLUMNS]
@@ -103,6 +105,33 @@ SELECT msg_offset, matched, timestamp, duration_t AS duration, protocol, src_ip,
 FROM f
 """
 
+#: Flow and page-view lines by the format they match.
+MIXED_LINES_SQL = r"""
+WITH l AS (
+  SELECT 'flow_lines' AS source, msg_offset AS line_id, trim(value, ' ' || chr(9) || chr(13)) AS line FROM flow_lines
+  UNION ALL SELECT 'pageview_lines', line_no, trim(value, ' ' || chr(9) || chr(13)) FROM pageview_lines
+), k AS (
+  SELECT source, line_id, line, CASE
+    WHEN regexp_full_match(line, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{0,6}(,[^,]*){13},flow=[^,]+')
+      THEN 'bi_netflow'
+    WHEN regexp_full_match(line, '[0-9]{8}-[0-9]{6} [^ ]+ [^ ]+ [0-9]+ [0-9]+') THEN 'page_view' END AS record_type
+  FROM l
+), p AS (
+  SELECT source, line_id, record_type,
+    CASE record_type WHEN 'bi_netflow' THEN string_split(replace(line, ',flow=', ','), ',')
+                     WHEN 'page_view' THEN string_split(line, ' ') ELSE []::VARCHAR[] END AS parts,
+    CASE record_type WHEN 'bi_netflow' THEN ['timestamp', 'duration', 'protocol', 'src_ip', 'src_port', 'direction', 'dest_ip',
+        'dest_port', 'state', 'src_tos', 'dest_tos', 'packets_out', 'bytes_out', 'bytes_in', 'label']
+      ELSE ['stamp', 'project', 'title', 'requests', 'bytes'] END AS names
+  FROM k
+)
+SELECT source, line_id, record_type,
+  CASE record_type WHEN 'bi_netflow' THEN parts[1] || '-' || nullif(parts[4], '') || '-' || nullif(parts[7], '')
+                   WHEN 'page_view' THEN parts[1] || '-' || parts[2] || '-' || parts[3] END AS record_id,
+  [{'name': names[i], 'value': nullif(parts[i], '')} for i in range(1, len(parts) + 1)] AS fields
+FROM p
+"""
+
 #: Numbers of matched lines, with the bad-number flag.
 CONVERT_FLOW_TYPES_SQL = FLOW_TYPED_CTE + r"""
 SELECT msg_offset, duration, src_tos, dest_tos, packets_out, bytes_out, bytes_in, bad_number
@@ -241,12 +270,25 @@ def rejected_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dead_letter_counts(dead_letters(parsed_flows(spark, folder)))
 
 
-def raw_flow_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines as delivered, with their length in characters."""
-    return line_lengths(flow_lines(spark, folder)).select(
+def collected_flow_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines from a collector's text files under ``path`` (in folders by
+    ``source_file`` and ``topic_partition``), with their length in characters."""
+    return line_lengths(split_arrival(read_lines(spark, path))).select(
         "msg_offset", "topic_partition", "source_file", "ingest_ts", "value", "line_chars")
 
 
+def mixed_line_records(spark: SparkSession, folder: str, formats=(FLOW_FORMAT, PAGEVIEW_FORMAT),
+                       bad_path: str | None = None) -> DataFrame:
+    """Flow and page-view lines parsed in one job by configured formats; lines of
+    no format are written aside and stay in the result without fields."""
+    lines = (flow_lines(spark, folder).select(F.lit("flow_lines").alias("source"), F.col("msg_offset").alias("line_id"), "value")
+             .union(tables.load(spark, folder, tables.PAGEVIEW_LINES).select(F.lit("pageview_lines"), "line_no", "value")))
+    records = parse_lines(lines, formats)
+    (records.where("record_type is null").select("source", "line_id", "value")
+     .write.mode("overwrite").json(bad_path or work_path(spark, "lines-without-format")))
+    return records.select("source", "line_id", "record_type", "record_id", "fields")
+
+
 def _event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", utc_date(F.col("record_time")))
 

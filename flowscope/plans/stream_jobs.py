@@ -9,14 +9,17 @@ Kafka or file source that keeps growing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowscope import tables
 from flowscope.operators.flows import FLOW_RECORD_COLUMNS
 from flowscope.plans.cluster_jobs import EXAMPLE_RUN_TIME, fixed_center_model
-from flowscope.plans.record_jobs import CLEAN_FLOW_RECORDS_SQL, clean_flow_records, merged_records
+from flowscope.plans.record_jobs import (
+    CLEAN_FLOW_RECORDS_SQL, EVENTS_TOPIC, FLOW_MESSAGE_SCHEMA, MESSAGE_SCHEMAS, RAW_TOPIC,
+)
 from flowscope.operators import clustering as C
 from flowscope.session import work_path
-from flowscope.sources.topics import decode_records, read_topic
+from flowscope.sources.topics import decode_records, publish, raw_line_messages, read_topic
 from flowscope.streaming import jobs as S
 
 FLOW_COLUMNS = ["msg_offset", *[c for c in FLOW_RECORD_COLUMNS if c != "record_errors"]]
@@ -35,23 +38,27 @@ def _stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def streamed_flow_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Flow lines parsed by the streaming job; the events topic decoded."""
+    """Flow lines loaded into the raw topic and parsed from there by the streaming
+    job, at most 3,000 a second and partition; the events topic decoded."""
     root = root or work_path(spark, "parse-stream")
-    q = S.parse_stream(_stream_table(spark, folder, tables.FLOW_LINES), f"{root}/topics",
+    lines = tables.load(spark, folder, tables.FLOW_LINES)
+    raw = raw_line_messages(lines.withColumnRenamed("topic_partition", "partition"))
+    publish(raw.repartition("partition").sortWithinPartitions("partition", "msg_offset"), RAW_TOPIC, f"{root}/topics",
+            extra=["msg_offset"], maxRecordsPerFile=S.rows_per_batch())
+    schema = "msg_offset BIGINT, key BINARY, value BINARY, topic STRING, partition INT"
+    messages = S.capped_topic(spark, RAW_TOPIC, f"{root}/topics", schema=schema)
+    q = S.parse_stream(messages.select("msg_offset", F.col("value").cast("string").alias("value")), f"{root}/topics",
                        f"{root}/topics", f"{root}/checkpoint", RUN_TO_END)
     q.awaitTermination()
-    schema = clean_flow_records(spark, folder).schema
-    events = read_topic(spark, "binetflow_events", f"{root}/topics")
-    return decode_records(events, "bi_netflow", schema).select(*FLOW_COLUMNS)
+    events = read_topic(spark, EVENTS_TOPIC, f"{root}/topics")
+    return decode_records(events, "bi_netflow", FLOW_MESSAGE_SCHEMA).select(*FLOW_COLUMNS)
 
 
 def streamed_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Events and trace records indexed by the streaming index job."""
+    """Flow and trace records of the events topic, indexed by the streaming job."""
     root = root or work_path(spark, "index-stream")
-    merged = merged_records(spark, folder)
-    merged.write.parquet(f"{root}/records")
-    source = spark.readStream.schema(merged.schema).parquet(f"{root}/records")
-    q = S.index_stream(source, f"{root}/index", f"{root}/checkpoint", RUN_TO_END)
+    q = S.index_stream(_stream_table(spark, folder, tables.RECORD_MESSAGES), MESSAGE_SCHEMAS, f"{root}/index",
+                       f"{root}/topics", f"{root}/checkpoint", RUN_TO_END)
     q.awaitTermination()
     return S.read_index(spark, f"{root}/index")
 
@@ -60,11 +67,12 @@ def scored_trace_stream(spark: SparkSession, folder: str, root: str | None = Non
     """Trace records scored as a stream against the fixed-centre model."""
     root = root or work_path(spark, "score-stream")
     feats, scaled, model = fixed_center_model(spark, folder)
+    model.save(spark, f"{root}/model")
     records = C.trace_records(C.attach_clusters(feats, model.assign(scaled, scaled=True)),
                               C.TRACE_INDEX, EXAMPLE_RUN_TIME).drop("centroid_id")
     records.write.json(f"{root}/traces")
     source = spark.readStream.schema(records.schema).json(f"{root}/traces")
-    q = S.score_stream(source, model, tables.load(spark, folder, tables.KNOWN_HOSTS),
+    q = S.score_stream(source, f"{root}/model", tables.load(spark, folder, tables.KNOWN_HOSTS),
                        f"{root}/scores", f"{root}/checkpoint", RUN_TO_END)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/scores").select("record_id", "centroid_id", "is_alert")

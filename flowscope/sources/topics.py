@@ -143,14 +143,30 @@ def _field_value(field: StructField, value_col: str) -> Column:
     return text
 
 
+def with_message_type(messages: DataFrame, known: Iterable[str], default_type: str,
+                      value_col: str = "value") -> DataFrame:
+    """Add ``message_type``, the record's own type or else ``default_type``, and
+    ``message_error``: ``not_a_record`` (not a JSON object), ``no_id`` (without a
+    ``record_id``), ``unknown_type`` (not among ``known``) or null."""
+    text = F.col(value_col).cast("string")
+    record = F.from_json(text, "record_type STRING, record_id STRING", STRICT)
+    kind = F.when(is_json_object(text), F.coalesce(record["record_type"], F.lit(default_type)))
+    return (messages.withColumns({"message_type": kind, "_id": record["record_id"]})
+            .withColumn("message_error", F.when(F.col("message_type").isNull(), "not_a_record")
+                        .when(F.col("_id").isNull(), "no_id")
+                        .when(~F.col("message_type").isin(list(known)), "unknown_type")).drop("_id"))
+
+
 def decode_records(messages: DataFrame, record_type: str, schema: StructType | str,
-                   value_col: str = "value", keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
+                   value_col: str = "value", keep: Sequence[str] = ("msg_offset",),
+                   default_type: str | None = None) -> DataFrame:
     """Typed rows of one record type from a topic that mixes several.
 
     Messages whose value is not a JSON object of that ``record_type`` are
     dropped.  The ``keep`` columns are the message's own; the rest of
     ``schema`` (text, whole numbers and doubles) is read from the object.
     Numbers may be quoted; one that does not fit its column gives null.
+    Records without a type count as ``default_type``.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = [f for f in schema.fields if f.name not in keep]
@@ -158,7 +174,7 @@ def decode_records(messages: DataFrame, record_type: str, schema: StructType | s
     objects = (messages.withColumn(value_col, F.col(value_col).cast("string"))
                .where(is_json_object(F.col(value_col)))
                .select(*keep, value_col, F.from_json(value_col, texts, STRICT).alias("_r")))
-    return (objects.where(F.col("_r.record_type") == record_type)
+    return (objects.where(F.coalesce(F.col("_r.record_type"), F.lit(default_type)) == record_type)
             .select(*keep, *[_field_value(f, value_col).alias(f.name) for f in fields]))
 
 
