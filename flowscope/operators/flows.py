@@ -15,7 +15,6 @@ from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowscope.functions.flowline import (
     FIELD_COUNT, FLOW_FIELDS, FLOW_RECORD_TYPE, FLOW_TYPES, LABEL_PREFIX, TIMESTAMP_PATTERN,
@@ -242,17 +241,3 @@ def apply_steps(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> Data
     """Run record transforms in order.  Steps are functions from DataFrame to
     DataFrame, so the same list serves batch and streaming inputs."""
     return reduce(lambda acc, step: acc.transform(step), steps, df)
-
-
-def pandas_step(fn: Callable, schema: StructType | str) -> Callable[[DataFrame], DataFrame]:
-    """Wrap a pandas ``DataFrame -> DataFrame`` function as a step.
-
-    It runs per Arrow batch with ``mapInPandas``; use it only for logic that
-    built-in expressions cannot state.
-    """
-    def step(df: DataFrame) -> DataFrame:
-        def run(batches):
-            for batch in batches:
-                yield fn(batch)
-        return df.mapInPandas(run, schema)
-    return step

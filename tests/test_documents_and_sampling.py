@@ -25,10 +25,10 @@ def test_upserting_twice_equals_once(spark):
 
 
 def test_timestamp_of_documents(spark):
-    df = spark.createDataFrame([(1312984447366, "1.2.3.4", "00:1b:21:aa:bb:cc")],
+    df = spark.createDataFrame([(1614957611482, "1.2.3.4", "00:1b:21:aa:bb:cc")],
                                "record_time BIGINT, src_ip STRING, dest_ip STRING")
     r = conform_documents(df).first()
-    assert r["@timestamp"] == "2011-08-10T13:54:07Z"
+    assert r["@timestamp"] == "2021-03-05T15:20:11Z"
     assert r.src_ip_valid and not r.dest_ip_valid
 
 
@@ -83,8 +83,6 @@ def test_global_rank_numbers_every_row(spark):
 
 def test_top_k_per_group_matches_full_sort(spark):
     df = spark.range(5000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 31) % 997).alias("v"))
-    got = {(r.g, r.rank): r.v for r in top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 4, salts=8)
-           .select("g", "rank", "v").collect()} if False else None
     df = df.withColumn("id", F.monotonically_increasing_id())
     got = {(r.g, r.rank): (r.v, r.id) for r in top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 4, salts=8).collect()}
     rows = df.collect()

@@ -8,8 +8,9 @@ from flowscope.operators.flows import (
 from flowscope.plans import flow_jobs as FL
 from tests.support import data_dir
 
-GOLDEN = ("2011/08/10 15:54:07.366830,0.002618,udp,93.79.39.15,10520,  <->,147.32.84.229,"
-          "13363,CON,0,0,2,520,460,flow=Background-UDP-Established")
+# A made-up flow of a host that syncs with a web service.
+GOLDEN = ("2021/03/05 17:20:11.482913,12.75,tcp,10.9.8.7,40112,   ->,172.30.1.2,"
+          "8443,FSPA_FSPA,0,8,31,20480,3072,flow=From-Normal-V9-Web-Sync")
 
 
 def _parse(spark, values):
@@ -19,26 +20,26 @@ def _parse(spark, values):
 
 def test_golden_flow(spark):
     r = _parse(spark, [GOLDEN])[0]
-    assert r.timestamp == "2011/08/10 15:54:07.366830"
-    assert r.duration == 0.002618 and r.protocol == "udp"
-    assert (r.src_ip, r.src_port, r.direction) == ("93.79.39.15", "10520", "  <->")
-    assert (r.dest_ip, r.dest_port, r.state) == ("147.32.84.229", "13363", "CON")
-    assert (r.src_tos, r.dest_tos, r.packets_out, r.bytes_out, r.bytes_in) == (0, 0, 2, 520, 460)
-    assert r.label == "Background-UDP-Established" and r.record_type == "bi_netflow"
-    assert r.record_time == 1312984447366
-    assert r.record_id == "1312984447366-93.79.39.15-147.32.84.229"
+    assert r.timestamp == "2021/03/05 17:20:11.482913"
+    assert r.duration == 12.75 and r.protocol == "tcp"
+    assert (r.src_ip, r.src_port, r.direction) == ("10.9.8.7", "40112", "   ->")
+    assert (r.dest_ip, r.dest_port, r.state) == ("172.30.1.2", "8443", "FSPA_FSPA")
+    assert (r.src_tos, r.dest_tos, r.packets_out, r.bytes_out, r.bytes_in) == (0, 8, 31, 20480, 3072)
+    assert r.label == "From-Normal-V9-Web-Sync" and r.record_type == "bi_netflow"
+    assert r.record_time == 1614957611482
+    assert r.record_id == "1614957611482-10.9.8.7-172.30.1.2"
     assert r.record_raw_value == GOLDEN and r.record_errors == []
 
 
 def test_record_time_cases(spark):
     base = GOLDEN.split(",", 1)[1]
     times = {
-        "2011/08/10 12:04:02.770809": 1312970642770,
-        "2011/01/10 12:04:02.770809": 1294653842770,
-        "2011/08/10 9:4:2.000999": 1312959842000,
-        "2011/08/10 12:04:02.7708": 1312970642770,
-        "2011/08/10 12:04:02.": None,
-        "2011/13/10 12:04:02.770809": None,
+        "2022/07/19 06:31:45.120934": 1658205105120,
+        "2022/12/19 06:31:45.120934": 1671424305120,
+        "2022/07/19 6:3:5.000999": 1658203385000,
+        "2022/07/19 06:31:45.12": 1658205105120,
+        "2022/07/19 06:31:45.": None,
+        "2022/13/19 06:31:45.120934": None,
         "2024/02/30 01:00:00.5": None,
         "2024/02/29 23:59:59.999999": 1709243999999,
     }
@@ -53,7 +54,7 @@ def test_record_time_cases(spark):
 def test_time_conversion_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert _parse(spark, [GOLDEN])[0].record_time == 1312984447366
+        assert _parse(spark, [GOLDEN])[0].record_time == 1614957611482
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -79,7 +80,7 @@ def test_awkward_lines(spark):
     assert r[7].src_port == "0x0008" and r[7].record_errors == []
     for i in (8, 9, 10, 15):
         assert r[i].record_errors == ["bad_number"]
-    assert r[8].bytes_in is None and r[8].bytes_out == 520
+    assert r[8].bytes_in is None and r[8].bytes_out == 20480
     assert r[11].record_errors == [] and r[11].src_ip == "00:1b:21:aa:bb:cc"
     assert r[12].record_errors == [] and r[12].record_id.endswith("-2001:db8::1-147.32.84.229")
     assert r[13].record_errors == [] and r[13].record_raw_value == "  " + GOLDEN + " \r"
