@@ -82,7 +82,7 @@ def test_awkward_lines(spark):
         assert r[i].record_errors == ["bad_number"]
     assert r[8].bytes_in is None and r[8].bytes_out == 20480
     assert r[11].record_errors == [] and r[11].src_ip == "00:1b:21:aa:bb:cc"
-    assert r[12].record_errors == [] and r[12].record_id.endswith("-2001:db8::1-147.32.84.229")
+    assert r[12].record_errors == [] and r[12].record_id.endswith("-2001:db8::1-172.30.1.2")
     assert r[13].record_errors == [] and r[13].record_raw_value == "  " + GOLDEN + " \r"
     assert r[14].record_errors == ["no_match"]
     assert r[16].bytes_in == 7
