@@ -10,6 +10,7 @@ a batch share one lattice, and all words advance together in NumPy.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -24,8 +25,11 @@ from pyspark.sql import types as T
 from flowscope import tables
 from flowscope.llm import texts
 
-#: Longest stretch of bytes in one lattice; a longer word gets several.
-LATTICE_BYTES = 192
+#: Beyond this many bytes of one word, positions are taken one by one: the few words
+#: that reach so far would leave arrays almost empty.
+FAR = 192
+#: Words left that are drawn one by one.
+FEW = 4
 #: Bytes of text handled at once.
 PIECE_RUN = 1 << 21
 
@@ -37,8 +41,8 @@ class Vocabulary(NamedTuple):
     """Pieces as a tree of bytes.  A blank is the byte 0x20, so that the model's
     own sign for it is an ordinary character in a text."""
 
-    edges: np.ndarray  # sorted: node * 256 + byte
-    child: np.ndarray  # node that the edge leads to
+    edges: np.ndarray  # node * 256 + byte
+    child: np.ndarray  # node that the edge leads to, or -1 if nothing follows
     piece: np.ndarray  # piece that ends after the edge, or -1
     weight: np.ndarray  # log weight of each piece
     byte_piece: np.ndarray  # piece of each single byte
@@ -76,14 +80,23 @@ def load_vocabulary(model_file: str, sharpness: float = 1.0) -> Vocabulary:
         spelled.append(value)
     if (byte_piece < 0).any():
         raise ValueError(f"{model_file} has no pieces for single bytes")
-    edges = np.array(sorted(tree), np.int64)
-    child = np.array([tree[e] for e in edges.tolist()], np.int64)
-    piece = np.array([ends.get(e, -1) for e in edges.tolist()], np.int64)
+    # Only nodes that something follows need a number.
+    number = {node: i for i, node in enumerate(sorted({e >> 8 for e in tree} | {0}))}
+    edges = np.array([number[e >> 8] * 256 + (e & 255) for e in tree], np.int64)
+    child = np.array([number.get(node, -1) for node in tree.values()], np.int64)
+    piece = np.array([ends.get(e, -1) for e in tree], np.int64)
     return Vocabulary(edges, child, piece, weight, byte_piece,
                       np.frombuffer(b"".join(spelled), np.uint8),
                       np.concatenate([[0], np.cumsum([len(s) for s in spelled])]))
 
 
+def _edge_table(voc: Vocabulary) -> np.ndarray:
+    """The edge for each node and byte, or -1."""
+    table = np.full((int(voc.edges.max(initial=0)) >> 8) * 256 + 256, -1, np.int32)
+    table[voc.edges] = np.arange(len(voc.edges))
+    return table
+
+
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of the given sizes: each member's group and place in it."""
     group = np.repeat(np.arange(len(counts)), counts)
@@ -97,21 +110,13 @@ def _gather(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndar
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where lattices begin: at each text, at blanks after other characters,
-    around newlines, and within very long words."""
+    """Where lattices begin: at each text, at blanks after other characters and
+    around newlines."""
     blank, newline = data == 32, data == 10
     cut = np.zeros(len(data), bool)
     cut[1:] = (blank[1:] & ~blank[:-1]) | newline[1:] | newline[:-1]
     cut[bounds[:-1]] = True
-    starts = np.flatnonzero(cut)
-    long = np.diff(np.append(starts, len(data))) > LATTICE_BYTES
-    if long.any():
-        chars = np.flatnonzero((data & 0xC0) != 0x80)
-        head = starts[np.searchsorted(starts, chars, "right") - 1]
-        part = (chars - head) // LATTICE_BYTES
-        cut[chars[1:][np.diff(part) != 0]] = True
-        starts = np.flatnonzero(cut)
-    return starts
+    return np.flatnonzero(cut)
 
 
 class Lattice(NamedTuple):
@@ -124,7 +129,23 @@ class Lattice(NamedTuple):
     share: np.ndarray
 
 
-def _lattice(voc: Vocabulary, data: np.ndarray, heads: np.ndarray) -> Lattice:
+def _far_chances(start: np.ndarray, end: np.ndarray, weight: np.ndarray, reached: np.ndarray) -> list[float]:
+    """The chance of each way into the ends of very long words."""
+    known, chances = reached.tolist(), []
+    ways, stop = list(zip(start.tolist(), weight.tolist())), np.flatnonzero(np.diff(end, append=-1)) + 1
+    a = 0
+    for b, place in zip(stop.tolist(), end[stop - 1].tolist()):
+        way = [known[s] + w for s, w in ways[a:b]]
+        top = max(way)
+        part = [math.exp(w - top) for w in way]
+        whole = sum(part)
+        known[place] = top + math.log(whole)
+        chances += [p / whole for p in part]
+        a = b
+    return chances
+
+
+def _lattice(voc: Vocabulary, table: np.ndarray, data: np.ndarray, heads: np.ndarray) -> Lattice:
     """The lattices of all stretches of ``data`` that begin at ``heads``."""
     size = len(data)
     lead = np.flatnonzero((data & 0xC0) != 0x80)
@@ -133,18 +154,17 @@ def _lattice(voc: Vocabulary, data: np.ndarray, heads: np.ndarray) -> Lattice:
     begin, at, node, known = lead, lead, np.zeros(len(lead), np.int64), np.zeros(size + 1, bool)
     starts, ends, pieces = [], [], []
     while len(begin):
-        key = node * 256 + data[at]
-        edge = np.minimum(np.searchsorted(voc.edges, key), len(voc.edges) - 1)
-        on = voc.edges[edge] == key
+        edge = table[node * 256 + data[at]]
+        on = np.flatnonzero(edge >= 0)
         begin, at, stop, char_end, edge = begin[on], at[on] + 1, stop[on], char_end[on], edge[on]
         done = voc.piece[edge] >= 0
         starts.append(begin[done])
         ends.append(at[done])
         pieces.append(voc.piece[edge[done]])
         known[begin[done & (at == char_end)]] = True
-        more = at < stop
-        begin, at, stop, char_end, node = (begin[more], at[more], stop[more], char_end[more],
-                                           voc.child[edge[more]])
+        node = voc.child[edge]
+        more = np.flatnonzero((at < stop) & (node >= 0))
+        begin, at, stop, char_end, node = begin[more], at[more], stop[more], char_end[more], node[more]
     # A character that is no piece itself is written as its bytes.
     spelled = np.flatnonzero(~known[lead][np.searchsorted(lead, np.arange(size), "right") - 1])
     start = np.concatenate([*starts, spelled])
@@ -152,12 +172,15 @@ def _lattice(voc: Vocabulary, data: np.ndarray, heads: np.ndarray) -> Lattice:
     piece = np.concatenate([*pieces, voc.byte_piece[data[spelled]]])
 
     head = heads[np.searchsorted(heads, start, "right") - 1]
-    order = np.lexsort((piece, end, end - head))
+    # By distance from the head, then end, then piece; two keys that fit into 64 bits each.
+    order = np.argsort(end << 32 | piece)
+    order = order[np.argsort((end - head)[order] << 32 | np.arange(len(order)))]
     start, end, piece, depth = start[order], end[order], piece[order], (end - head)[order]
     reached = np.full(size + 1, -np.inf)  # log weight of all ways to here from the head
     chance = np.zeros(len(start))
-    levels = np.flatnonzero(np.diff(depth, prepend=0))
-    for a, b in zip(levels, np.append(levels[1:], len(depth))):
+    near = int(np.searchsorted(depth, max(FAR, int(np.diff(voc.bounds).max())), "right"))
+    levels = np.flatnonzero(np.diff(depth[:near], prepend=0))
+    for a, b in zip(levels, np.append(levels[1:], near)):
         inner = start[a:b] != end[a:b] - depth[a:b]
         way = np.where(inner, reached[start[a:b]], 0.0) + voc.weight[piece[a:b]]
         new = np.flatnonzero(np.diff(end[a:b], prepend=-1))
@@ -167,6 +190,8 @@ def _lattice(voc: Vocabulary, data: np.ndarray, heads: np.ndarray) -> Lattice:
         whole = np.add.reduceat(part, new)
         reached[end[a:b][new]] = top + np.log(whole)
         chance[a:b] = part / np.repeat(whole, count)
+    if near < len(depth):
+        chance[near:] = _far_chances(start[near:], end[near:], voc.weight[piece[near:]], reached)
     by_end = np.argsort(end, kind="stable")
     # Whole numbers add up the same in any batch.
     share = np.concatenate([[0], np.cumsum((chance[by_end] * 2.0 ** 31).astype(np.int64) + 1)])
@@ -174,7 +199,22 @@ def _lattice(voc: Vocabulary, data: np.ndarray, heads: np.ndarray) -> Lattice:
                    piece[by_end], share)
 
 
-def sample(voc: Vocabulary, data: np.ndarray, bounds: np.ndarray, keys: np.ndarray,
+def _draw_rest(ways: Lattice, at: int, floor: int, draw: int) -> list[int]:
+    """The pieces from ``at`` back to ``floor``, drawn as ``sample`` draws them."""
+    found = []
+    while at > floor:
+        draw = texts.mix_one(draw + 1)
+        way = int(ways.first[at])
+        low = int(ways.share[way])
+        aim = low + ((draw >> 32) * (int(ways.share[ways.first[at + 1]]) - low) >> 32)
+        while ways.share[way + 1] <= aim:
+            way += 1
+        found.append(int(ways.piece[way]))
+        at = int(ways.start[way])
+    return found
+
+
+def sample(voc: Vocabulary, table: np.ndarray, data: np.ndarray, bounds: np.ndarray, keys: np.ndarray,
            seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts one after another, and how many each text has.
 
@@ -187,28 +227,36 @@ def sample(voc: Vocabulary, data: np.ndarray, bounds: np.ndarray, keys: np.ndarr
     _, one, same = np.unique(values, return_index=True, return_inverse=True)
     length = tails[one] - heads[one]
     base = np.cumsum(length) - length
-    ways = _lattice(voc, _gather(data, heads[one], length), base)
+    ways = _lattice(voc, table, _gather(data, heads[one], length), base)
 
     text = np.searchsorted(bounds, heads, "right") - 1
     place = np.arange(len(heads)) - np.searchsorted(text, np.arange(len(bounds)))[text]
     draw = texts.mix(texts.mix(keys.astype(_U) ^ _U(seed))[text] + place.astype(_U))
     word, at, floor = np.arange(len(heads)), (base + length)[same], base[same]
     words, found = [], []
-    while len(word):
+    while len(word) > FEW:
         draw = texts.mix(draw + _U(1))
         low, high = ways.share[ways.first[at]], ways.share[ways.first[at + 1]]
         aim = low + ((draw >> _U(32)) * (high - low).astype(_U) >> _U(32)).astype(np.int64)
-        way = np.searchsorted(ways.share, aim, "right") - 1
+        # The last way whose share begins at or before the aim; there are few into one place.
+        way, open_ = ways.first[at], np.arange(len(at))
+        while len(open_):
+            open_ = open_[ways.share[way[open_] + 1] <= aim[open_]]
+            way[open_] += 1
         words.append(word)
         found.append(ways.piece[way])
         at = ways.start[way]
         left = at > floor
         word, at, floor, draw = word[left], at[left], floor[left], draw[left]
-    count = np.bincount(np.concatenate(words), minlength=len(heads)) if words else np.zeros(0, int)
+    rest = [_draw_rest(ways, *(int(v) for v in w)) for w in zip(at, floor, draw)]
+    count = np.bincount(np.concatenate(words), minlength=len(heads)) if words else np.zeros(len(heads), int)
+    count[word] += np.array([len(r) for r in rest], np.int64)
     ends = np.cumsum(count)
     out = np.empty(int(ends[-1]) if len(ends) else 0, np.int32)
     for step, (w, piece) in enumerate(zip(words, found)):
         out[ends[w] - 1 - step] = piece
+    for w, r in zip(word, rest):
+        out[ends[w] - count[w]:ends[w] - count[w] + len(r)] = r[::-1]
     return out, np.bincount(text, weights=count, minlength=len(bounds) - 1).astype(np.int64)
 
 
@@ -229,12 +277,13 @@ def _with_blank(run: texts.Run) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(voc: Vocabulary, seed: int, output: str) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _edge_table(voc)
         for b in batches:
             names = [n for n in b.schema.names if n != "__key"]
             keys = b.column("__key").to_numpy().view(np.uint64)
             for run in texts.runs(b.column("text"), PIECE_RUN):
                 data, bounds = _with_blank(run)
-                pieces, counts = sample(voc, data, bounds, keys[run.rows], seed)
+                pieces, counts = sample(voc, table, data, bounds, keys[run.rows], seed)
                 part = b.slice(run.first, len(counts))
                 yield texts.batch([*names, output], *(part.column(n) for n in names),
                                   pa.ListArray.from_arrays(

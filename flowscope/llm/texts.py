@@ -37,6 +37,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def mix_one(x: int) -> int:
+    """``mix`` for a single number."""
+    x &= 0xFFFFFFFFFFFFFFFF
+    x ^= x >> 32
+    x = x * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
+    x ^= x >> 32
+    x = x * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
+    return x ^ x >> 32
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
 
 

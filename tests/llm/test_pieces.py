@@ -43,7 +43,7 @@ def test_odds_follow_the_weights():
                 ways[ids] = math.exp(voc.weight[list(ids)].sum())
     n = 60_000
     data = np.frombuffer(word * n, np.uint8)
-    ids, counts = pieces.sample(voc, data, np.arange(n + 1) * len(word), np.arange(n), 1)
+    ids, counts = pieces.sample(voc, pieces._edge_table(voc), data, np.arange(n + 1) * len(word), np.arange(n), 1)
     seen = Counter(tuple(x.tolist()) for x in np.split(ids, np.cumsum(counts)[:-1]))
     whole = sum(ways.values())
     assert set(seen) <= set(ways) and len(seen) > 5
@@ -52,13 +52,31 @@ def test_odds_follow_the_weights():
         assert abs(seen[ids] / n - p) < 5 * math.sqrt(p / n) + 1e-4
 
 
+def test_a_long_word_is_one_lattice(monkeypatch):
+    voc = pieces.load_vocabulary(default_model())
+    table = pieces._edge_table(voc)
+    words = [("there" * n).encode() for n in (90, 41, 200, 3, 60, 77, 90)]
+    bounds, keys = np.concatenate([[0], np.cumsum([len(w) for w in words])]), np.arange(len(words))
+    data = np.frombuffer(b"".join(words), np.uint8)
+    assert len(pieces._stretches(data, bounds)) == len(words)
+    ids, counts = pieces.sample(voc, table, data, bounds, keys, 1)
+    # Alone or together, and whichever steps are taken one by one, a word gets the same pieces.
+    for i, part in enumerate(np.split(ids, np.cumsum(counts)[:-1])):
+        alone, _ = pieces.sample(voc, table, np.frombuffer(words[i], np.uint8), np.array([0, len(words[i])]), keys[i:i + 1], 1)
+        assert alone.tolist() == part.tolist()
+    for far, few in ((10_000, 0), (0, 100)):
+        monkeypatch.setattr(pieces, "FAR", far)
+        monkeypatch.setattr(pieces, "FEW", few)
+        assert pieces.sample(voc, table, data, bounds, keys, 1)[0].tolist() == ids.tolist()
+
+
 def test_random_texts():
     voc = pieces.load_vocabulary(default_model())
     rng = random.Random(2)
     made = ["".join(rng.choice("ab \n▁é日😀th") for _ in range(rng.randrange(400))) for _ in range(300)]
     data = [(" " + t).encode() for t in made]
     bounds = np.concatenate([[0], np.cumsum([len(d) for d in data])])
-    ids, counts = pieces.sample(voc, np.frombuffer(b"".join(data), np.uint8), bounds, np.arange(300), 3)
+    ids, counts = pieces.sample(voc, pieces._edge_table(voc), np.frombuffer(b"".join(data), np.uint8), bounds, np.arange(300), 3)
     out, size = pieces.decode(voc, ids, counts)
     assert out.tobytes() == b"".join(data) and size.tolist() == [len(d) for d in data]
 
