@@ -225,6 +225,30 @@ def attach_clusters(traces: DataFrame, assignments: DataFrame, key: str = "trace
     return traces.join(assignments.select(key, "centroid_id"), key, "inner")
 
 
+def compare_runs(assignments: DataFrame) -> DataFrame:
+    """How traces move between clusters from each run to the next.
+
+    ``assignments`` has one row per ``run_time`` and ``record_id`` with its
+    ``centroid_id``.  Per run but the first, the traces are counted by the cluster
+    they were in before and the one they are in now, null where they are missing.
+    ``share`` is relative to all that were in the same cluster before.
+    """
+    # One row per run; there are few.
+    times = assignments.select("run_time").distinct()
+    runs = times.withColumn("next_run", F.lead("run_time").over(Window.orderBy("run_time")))
+    first = times.agg(F.min("run_time").alias("first_run"))
+    none = F.lit(None).cast("int")
+    now = assignments.select("run_time", "record_id", none.alias("from_centroid"), F.col("centroid_id").alias("to_centroid"))
+    later = (assignments.join(runs, "run_time").where("next_run is not null")
+             .select("next_run", "record_id", "centroid_id", none))
+    moves = (now.join(F.broadcast(first), F.col("run_time") > F.col("first_run")).drop("first_run").union(later)
+             .groupBy("run_time", "record_id").agg(F.max("from_centroid").alias("from_centroid"),
+                                                   F.max("to_centroid").alias("to_centroid"))
+             .groupBy("run_time", "from_centroid", "to_centroid").agg(F.count(F.lit(1)).alias("n")))
+    side = Window.partitionBy("run_time", "from_centroid")
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(side))
+
+
 def trace_records(clustered: DataFrame, index: str = TRACE_INDEX,
                   run_time: int | None = None) -> DataFrame:
     """Shape clustered traces as trace records for publishing and indexing."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.flowline import strip_padding
+from flowscope.functions.ranking import top_k_per_group
 
 #: Field names of a page-view line.
 PAGEVIEW_FIELDS = ("stamp", "project", "title", "requests", "bytes")
@@ -65,3 +66,25 @@ def popular_pages(views: DataFrame, threshold: int = 50_000) -> DataFrame:
     """Titles whose total requests are strictly above ``threshold``."""
     return (views.groupBy("title").agg(F.sum("requests").cast("bigint").alias("total_requests"))
             .where(F.col("total_requests") > threshold))
+
+
+def trending_pages(views: DataFrame, k: int = 20) -> DataFrame:
+    """For each day the ``k`` pages whose requests grew most since the day before.
+
+    A page is a project and a title.  Days count by the stamp; only days whose
+    calendar day before has any line are reported, and only growing pages.  Each
+    total is added to its own day and, as ``previous``, to the next one, so two days
+    are compared without a join.
+    """
+    date = F.when(F.col("stamp").rlike("^[0-9]{8}"), F.try_to_timestamp(F.substring("stamp", 1, 8), F.lit("yyyyMMdd")))
+    page = ["day", "project", "title"]
+    totals = (views.withColumn("day", date.cast("date")).where("day is not null")
+              .groupBy(*page).agg(F.sum("requests").alias("requests")))
+    none = F.lit(0).cast("bigint")
+    both = (totals.select(*page, "requests", none.alias("previous"))
+            .union(totals.select(F.date_add("day", 1), "project", "title", none, "requests"))
+            .groupBy(*page).agg(F.sum("requests").alias("requests"), F.sum("previous").alias("previous"))
+            .withColumn("growth", F.col("requests") - F.col("previous")).where("growth > 0"))
+    comparable = totals.select(F.date_add("day", 1).alias("day")).distinct()
+    return top_k_per_group(both.join(comparable, "day"), ["day"], [F.desc("growth"), F.asc("project"), F.asc("title")], k
+                           ).select("day", "rank", "project", "title", "requests", "previous", "growth")

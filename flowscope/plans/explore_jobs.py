@@ -58,6 +58,22 @@ SELECT title, CAST(sum(requests) AS BIGINT) AS total_requests
 FROM ({FILTER_PROJECT_SQL}) GROUP BY title HAVING sum(requests) > 50000
 """
 
+#: Per day the twenty pages whose requests grew most since the day before.
+TRENDING_PAGES_SQL = f"""
+WITH t AS (
+  SELECT CAST(try_strptime(substr(stamp, 1, 8), '%Y%m%d') AS DATE) AS day, project, title, sum(requests) AS requests
+  FROM ({PARSE_PAGEVIEWS_SQL}) WHERE regexp_matches(stamp, '^[0-9]{{8}}') GROUP BY ALL
+), g AS (
+  SELECT t.day, t.project, t.title, t.requests, coalesce(p.requests, 0) AS previous,
+         t.requests - coalesce(p.requests, 0) AS growth
+  FROM t LEFT JOIN t p ON p.day = t.day - 1 AND p.project = t.project AND p.title = t.title
+  WHERE t.day - 1 IN (SELECT day FROM t WHERE day IS NOT NULL)
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY growth DESC, project, title) AS INTEGER) AS rank,
+  project, title, CAST(requests AS BIGINT) AS requests, CAST(previous AS BIGINT) AS previous, CAST(growth AS BIGINT) AS growth
+FROM g WHERE growth > 0 QUALIFY rank <= 20
+"""
+
 #: Episode documents that are valid JSON objects.
 EPISODE_ROWS_SQL = """
 SELECT line_no, CAST(value AS JSON) AS j FROM episode_json
@@ -266,3 +282,8 @@ def top_summary_tokens(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 def top_clean_summary_tokens(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The most frequent summary tokens after cleaning."""
     return W.top_words(W.word_counts(summary_clean_tokens(spark, folder)), k)
+
+
+def daily_trending_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day the twenty pages whose requests grew most since the day before."""
+    return P.trending_pages(P.valid_pageviews(_pageviews(spark, folder)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowscope import tables
 from flowscope.operators.investigate import host_roles, MALICIOUS_PREFIX
+from flowscope.operators.botnets import botnets
 from flowscope.operators.families import detect_families, train_family_models
 from flowscope.operators.traces import SERVICE_KEYS, trace_features
 from flowscope.plans.common import trace_input, with_capture
@@ -93,6 +94,11 @@ def infected_host_report(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_hosts(flagged, tables.load(spark, folder, tables.KNOWN_HOSTS))
 
 
+def flagged_botnets(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts of flagged traces grouped into whole botnets, to be blocked at once."""
+    return botnets(materialize(family_detections(spark, folder), "flagged-traces"))
+
+
 def summarize_hosts(flagged: DataFrame, known_hosts: DataFrame) -> DataFrame:
     """One row per source of flagged traces: the family of most of them (ties
     by name), their number, destinations and time span, and the role that the

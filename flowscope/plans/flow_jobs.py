@@ -174,13 +174,6 @@ FLOW_RECORD_ID_SQL = f"""
 SELECT msg_offset, record_id FROM ({PARSED_FLOWS_SQL}) WHERE record_time IS NOT NULL
 """
 
-#: Raw lines with their length in characters.
-READ_FLOW_LINES_SQL = """
-SELECT msg_offset, topic_partition, source_file, ingest_ts, value,
-       CAST(length(value) AS INTEGER) AS line_chars
-FROM flow_lines
-"""
-
 #: Clean flows with their UTC event date, as stored in the archive.
 ARCHIVE_FLOWS_SQL = f"""
 SELECT msg_offset, timestamp, duration, protocol, src_ip, src_port, direction, dest_ip, dest_port,

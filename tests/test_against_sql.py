@@ -24,7 +24,7 @@ CASES = [
     (FL.flow_ids, FL.FLOW_RECORD_ID_SQL),
     (FL.rejected_flow_lines, FL.FLOW_DEAD_LETTERS_SQL),
     (FL.rejected_line_counts, FL.DEAD_LETTER_COUNTS_SQL),
-    (FL.raw_flow_lines, FL.READ_FLOW_LINES_SQL),
+    (FL.mixed_line_records, FL.MIXED_LINES_SQL),
     (FL.topic_partition_slice, FL.CONSUME_TOPIC_PARTITIONS_SQL),
     (T.keyed_flows, T.KEY_FLOWS_SQL),
     (T.assembled_traces, T.ASSEMBLE_TRACES_SQL),
@@ -49,11 +49,13 @@ CASES = [
     (R.clean_flow_records, R.CLEAN_FLOW_RECORDS_SQL),
     (R.decoded_flow_records, R.DECODE_RECORDS_SQL),
     (R.upserted_documents, R.UPSERT_RECORDS_SQL),
+    (R.cluster_run_moves, R.COMPARE_RUNS_SQL),
     (X.parsed_pageviews, X.PARSE_PAGEVIEWS_SQL),
     (X.project_line_count, X.COUNT_PROJECT_VIEWS_SQL),
     (X.project_pageviews, X.FILTER_PROJECT_SQL),
     (X.project_hourly_views, X.HOURLY_VIEWS_SQL),
     (X.project_popular_pages, X.POPULAR_PAGES_SQL),
+    (X.daily_trending_pages, X.TRENDING_PAGES_SQL),
     (X.episode_documents, X.READ_EPISODE_JSON_SQL),
     (X.episode_count, X.COUNT_EPISODES_SQL),
     (X.episode_report, X.EPISODE_REPORT_SQL),
