@@ -52,19 +52,25 @@ def find_items(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MASKS
     Returns ``doc, body`` (see ``keys.keyed``), ``item_id``, ``start`` (word
     number in the document) and ``overlap``, one row for each place where at
     least that share of the item's words stand at their places.  Items without
-    words are never found.
+    words are never found; one shorter than a mask is only sure to be found where
+    all its words stand.
     """
     text = keyed(docs)
     items = materialize(items.select("item_id", word_hashes(F.col("text")).alias("words"))
                         .where(F.size("words") > 0).distinct(), "benchmark-words")
+    # Items shorter than a mask are found by all their words.  There are as many masks
+    # for them as there are such lengths, so usually none.
+    short = items.where(F.size("words") < max(map(len, masks))).select(F.size("words")).distinct().collect()
+    whole = tuple("1" * r[0] for r in short)
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = total // part_words + 1
     found = []
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == part)
-        wanted = _seeds(some, ["item_id"], masks).withColumnRenamed("at", "item_at")
+        wanted = reduce(DataFrame.union, [_seeds(some.where(F.size("words") == len(m)), ["item_id"], (m,)).where("at = 0")
+                                          for m in whole], _seeds(some, ["item_id"], masks)).withColumnRenamed("at", "item_at")
         seeds = _seeds(text.select("doc", "body", word_hashes(F.col("text")).alias("words")),
-                       ["doc", "body"], masks)
+                       ["doc", "body"], masks + whole)
         found.append(seeds.join(F.broadcast(wanted), "seed")
                      .select("doc", "body", "item_id", (F.col("at") - F.col("item_at")).alias("start")))
     places = materialize(reduce(DataFrame.union, found).distinct(), "benchmark-hits")

@@ -215,6 +215,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
-    return found.select("doc_id", *map(count, KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
-                        joined(F.col("secrets")).alias("spans"))
+    basic = ("assign", "access", "hex")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*basic))
+    return found.select("doc_id", *map(count, basic), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"), *[count(k) for k in KINDS if k not in basic])

@@ -9,6 +9,8 @@ and everything in canonical JSON (sorted names, no spaces).
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,8 +23,13 @@ from flowscope.session import materialize
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
+def _escaped(text: str) -> str:
+    """Half a surrogate pair, which no text can hold, as JSON writes it."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def _is(value: object, kind: str) -> bool:
@@ -53,9 +60,16 @@ def schema_errors(value: object, schema: dict, at: str = "arguments") -> list[st
     return out
 
 
+def _finite(text: str) -> float:
+    """Numbers too large to hold and names such as NaN are not read as JSON."""
+    if not math.isfinite(value := float(text)):
+        raise ValueError(text)
+    return value
+
+
 def _parsed(text: str | None) -> object:
     try:
-        return json.loads(text) if text is not None else None
+        return json.loads(text, parse_float=_finite, parse_constant=_finite) if text is not None else None
     except (ValueError, RecursionError):
         return text
 
@@ -93,7 +107,7 @@ def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield texts.batch(["conv_id", "at", "depth", "turn", "copies", "call_id", "json", "errors"],
                           *(b.column(n) for n in ("conv_id", "at", "depth", "turn", "copies", "id")),
                           pa.array([m[0] for m in made], pa.string()),
-                          pa.array([m[1] for m in made], pa.list_(pa.string())))
+                          pa.array([[_escaped(e) for e in m[1]] for m in made], pa.list_(pa.string())))
 
 
 def _depths(calls: DataFrame) -> DataFrame:

@@ -49,3 +49,17 @@ def test_chains_circles_and_repeats(spark):
     assert all("builds on itself" in r.errors for r in got if r.conv_id == 2)
     assert {(r.conv_id, r.copies) for r in got if r.conv_id in (None, 3)} == {(3, 5), (3, 1), (None, 1)}
     assert link(spark, []) == []
+
+
+def test_output_is_json_whatever_the_input(spark):
+    # Made-up arguments that JSON readers let through but no text or number can hold.
+    odd = ['{"id":"a","name":"add","arguments":{"n":1,"\\ud800":"x\\udfff"}}', '{"id":"b","name":"add","arguments":{"n":1e999}}',
+           '{"id":"c","name":"add","arguments":{"n":NaN}}', '{"id":"d","name":"add","arguments":{"n":-Infinity}}']
+    got = link(spark, [(1, i, "tool_call", t) for i, t in enumerate(odd)])
+
+    def refuse(name):
+        raise AssertionError(name)
+
+    made = [json.loads(r.json, parse_constant=refuse) for r in got]
+    assert len(made) == 4 and made[0]["call"]["arguments"] == {"n": 1, "\ud800": "x\udfff"}
+    assert "arguments.\\ud800: unknown" in got[0].errors
