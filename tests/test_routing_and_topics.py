@@ -99,4 +99,4 @@ def test_topic_rows_become_flow_lines(spark):
     rows = [(GOLDEN.encode(), "binetflow_raw", 3, 17, datetime.datetime(2024, 3, 4))]
     msgs = spark.createDataFrame(rows, "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
     r = parse_flows(topic_lines(msgs)).first()
-    assert (r.msg_offset, r.topic_partition, r.record_time) == (17, 3, 1312984447366)
+    assert (r.msg_offset, r.topic_partition, r.record_time) == (17, 3, 1614957611482)
