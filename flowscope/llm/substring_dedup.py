@@ -1,12 +1,14 @@
 """Removing long passages that an earlier document already has.
 
-Windows of words are compared in two steps, at half the final length and at the
-final length.  At half the length, windows are not taken everywhere but at
-anchors that the text itself chooses: every window of the final length holds
-the same anchor wherever it occurs.  Only anchors found in several documents
-are extended to the final length.  Neighbouring windows with one anchor form a
-stretch; where whole stretches are equal they are settled together, and single
-windows are compared only where stretches of one anchor differ.
+Windows of words are compared level by level.  The first level takes short
+stretches of words; what several documents share is extended to twice the length
+and compared again, until no candidate is left or the final length is reached.
+
+Below the final length, stretches are not taken everywhere but at anchors that
+the text itself chooses: every window of the final length holds the same anchor
+wherever it occurs.  Neighbouring windows with one anchor form a stretch; where
+whole stretches are equal they are settled together, and single windows are
+compared only where stretches of one anchor differ.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from flowscope.session import materialize
 
 #: Words of a passage that counts as repeated.
 WINDOW = 50
+#: The first level compares this part of the final length.
+FIRST_PART = 4
 
 _STRETCH = "doc bigint, body bigint, start int, n int, anchor bigint, content bigint"
 _WINDOWS = "doc bigint, body bigint, start int, hash1 bigint, hash2 bigint"
@@ -41,9 +45,19 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def _stretches(window: int) -> Callable:
-    half = (window + 1) // 2
+def _alive(ranges: pa.RecordBatch, rows: slice, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Which windows of a run are listed in the columns ``starts`` and ``counts``."""
+    starts, counts = (ranges.column(c).slice(rows.start, rows.stop - rows.start) for c in ("starts", "counts"))
+    first = starts.flatten().to_numpy() + np.repeat(bounds[:-1], starts.value_lengths().to_numpy())
+    edge = np.zeros(size + 1, np.int64)
+    np.add.at(edge, first, 1)
+    np.add.at(edge, first + counts.flatten().to_numpy(), -1)
+    return np.cumsum(edge[:-1]) > 0
 
+
+def _stretches(window: int, length: int) -> Callable:
+    """Stretches of windows around anchors of ``length`` words.  With columns
+    ``starts`` and ``counts``, only windows listed there."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             doc, body = (b.column(i).to_numpy() for i in (0, 1))
@@ -52,16 +66,19 @@ def _stretches(window: int) -> Callable:
                 n = len(w.starts) - window + 1
                 if n <= 0:
                     continue
-                halves = texts.window_hashes(w.hashes, half)
-                # High bits order the halves, low bits say where they start.
-                ranked = (halves & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(halves), dtype=np.uint64)
-                at = (_sliding_min(ranked, window - half + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                parts = texts.window_hashes(w.hashes, length)
+                # High bits order the parts, low bits say where they start.
+                ranked = (parts & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(parts), dtype=np.uint64)
+                at = (_sliding_min(ranked, window - length + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 row = np.searchsorted(w.bounds, np.arange(n), "right") - 1
-                valid = np.flatnonzero(np.arange(n) + window <= w.bounds[row + 1])
+                inside = np.arange(n) + window <= w.bounds[row + 1]
+                if "starts" in b.schema.names:
+                    inside &= _alive(b, run.rows, w.bounds, len(w.starts))[:n]
+                valid = np.flatnonzero(inside)
                 if not len(valid):
                     continue
                 new = np.ones(len(valid), bool)
-                new[1:] = (np.diff(at[valid]) != 0) | (np.diff(row[valid]) != 0)
+                new[1:] = (np.diff(at[valid]) != 0) | (np.diff(row[valid]) != 0) | (np.diff(valid) != 1)
                 heads = np.flatnonzero(new)
                 count = np.diff(np.append(heads, len(valid)))
                 start = valid[heads]
@@ -71,7 +88,7 @@ def _stretches(window: int) -> Callable:
                 yield texts.batch(["doc", "body", "start", "n", "anchor", "content"],
                                   doc[run.rows][r], body[run.rows][r],
                                   (start - w.bounds[r]).astype(np.int32), count.astype(np.int32),
-                                  texts.as_long(halves[at[start]]), texts.as_long(content))
+                                  texts.as_long(parts[at[start]]), texts.as_long(content))
     return scan
 
 
@@ -99,15 +116,32 @@ def _windows(window: int) -> Callable:
     return scan
 
 
+def _with_ranges(text: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The texts that have ``stretches``, with their ``starts`` and ``counts``."""
+    ranges = stretches.groupBy("doc", "body").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    return text.join(ranges.select("doc", "body", F.col("ranges.start").alias("starts"),
+                                   F.col("ranges.n").alias("counts")), ["doc", "body"])
+
+
+def _candidates(text: DataFrame, window: int) -> DataFrame:
+    """Stretches whose anchors several documents share at every level."""
+    length, shared = -(-window // FIRST_PART), None
+    while shared is None or length < window and not shared.isEmpty():
+        source = text if shared is None else _with_ranges(text, shared)
+        level = materialize(source.mapInArrow(_stretches(window, length), _STRETCH), "window-level")
+        # Written tables on both sides let Spark split the join at frequent anchors.
+        repeated = materialize(level.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
+                               .where("lo < hi").select("anchor"), "repeated-anchors")
+        shared = materialize(level.join(repeated, "anchor"), "repeated-level")
+        length *= 2
+    return shared
+
+
 def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Windows that start in an earlier document too: ``doc, body`` (see
     ``keys.keyed``), ``start`` (word number of the first) and ``n`` windows."""
     text = keyed(docs)
-    level = materialize(text.mapInArrow(_stretches(window), _STRETCH), "half-windows")
-    # Written tables on both sides let Spark split the join at frequent anchors.
-    repeated = materialize(level.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
-                           .where("lo < hi").select("anchor"), "repeated-anchors")
-    shared = materialize(level.join(repeated, "anchor"), "repeated-halves")
+    shared = _candidates(text, window)
     contents = materialize(shared.groupBy("anchor", "content").agg(F.min("doc").alias("first_doc")),
                            "stretch-contents")
     placed = shared.join(contents, ["anchor", "content"])
@@ -116,10 +150,8 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     mixed = materialize(contents.groupBy("anchor")
                         .agg(F.min("first_doc").alias("lo"), F.max("first_doc").alias("hi"))
                         .where("lo < hi").select("anchor"), "mixed-anchors")
-    unsettled = (placed.where("doc = first_doc").join(mixed, "anchor").groupBy("doc", "body")
-                 .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
-    windows = materialize(text.join(unsettled, ["doc", "body"]).mapInArrow(_windows(window), _WINDOWS),
-                          "windows")
+    unsettled = placed.where("doc = first_doc").join(mixed, "anchor")
+    windows = materialize(_with_ranges(text, unsettled).mapInArrow(_windows(window), _WINDOWS), "windows")
     firsts = materialize(windows.groupBy("hash1", "hash2")
                          .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
                          .where("first_doc < last_doc").drop("last_doc"), "repeated-windows")
