@@ -74,13 +74,20 @@ def find_items(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MASKS
         found.append(seeds.join(F.broadcast(wanted), "seed")
                      .select("doc", "body", "item_id", (F.col("at") - F.col("item_at")).alias("start")))
     places = materialize(reduce(DataFrame.union, found).distinct(), "benchmark-hits")
-    laid = (text.join(places, ["doc", "body"])
-            .select("doc", "body", "item_id", "start", word_hashes(F.col("text")).alias("here"))
-            .join(items, "item_id"))
+    sizes = items.select("item_id", F.size("words").alias("n")).groupBy("item_id").agg(F.max("n").alias("n"))
+    hits = (places.join(sizes, "item_id").groupBy("doc", "body")
+            .agg(F.collect_list(F.struct("item_id", "start", "n")).alias("hits")))
+    # A one-element array names the hashes, so that a text is hashed once for all its hits.
+    laid = text.join(hits, ["doc", "body"]).select("doc", "body", F.explode(F.transform(
+        F.array(word_hashes(F.col("text"))), lambda here: F.transform("hits", lambda h: F.struct(
+            h["item_id"].alias("item_id"), h["start"].alias("start"),
+            F.slice(here, F.greatest(h["start"], F.lit(0)) + 1, h["n"]).alias("here"))))[0]).alias("hit"))
+    at = F.least("start", F.lit(0))
     same = F.size(F.filter(
-        F.transform("words", lambda w, i: F.when(F.col("start") + i >= 0, F.get("here", F.col("start") + i)) == w),
+        F.transform("words", lambda w, i: F.when(at + i >= 0, F.get("here", at + i)) == w),
         lambda equal: equal))
-    return (laid.select("doc", "body", "item_id", "start", (same / F.size("words")).alias("overlap"))
+    return (laid.select("doc", "body", "hit.*").join(items, "item_id")
+            .select("doc", "body", "item_id", "start", (same / F.size("words")).alias("overlap"))
             .where(F.col("overlap") >= overlap).distinct())
 
 
