@@ -1,8 +1,9 @@
 """Groups of near-copies by ProbMinHash signatures.
 
-A document is its set of word shingles, all of the same weight however often
-they occur, so that signatures estimate the similarity that pairs are held to.
-Every shingle is a Poisson process whose rate is its weight; arrivals fall on
+A document is its word shingles.  In most bands all weigh the same, so that these
+estimate the similarity of sets that pairs are held to; in the others a shingle
+weighs more the more often it occurs, which brings together texts whose frequent
+parts agree.  Every shingle is a Poisson process whose rate is its weight; arrivals fall on
 random slots of the signature, each slot keeps its earliest shingle, and a
 process ends once it is later than every slot.  Two documents agree on a slot
 with the probability Jaccard similarity of their weighted shingles.  Slots are
@@ -36,6 +37,8 @@ SIMILARITY = 0.8
 #: Signature slots: BANDS x ROWS.  A pair at similarity 0.8 shares a band with
 #: probability 1 - (1 - 0.8^5)^20 = 0.9996.
 BANDS, ROWS = 20, 5
+#: Further bands in which a shingle that occurs n times weighs 1 + ln(n).
+WEIGHTED_BANDS = 4
 #: Members of a bucket that all others are compared with first.
 HUBS = 4
 #: Counters of how often shingles occur; shingles that share one look more frequent.
@@ -79,23 +82,25 @@ def signatures(row: np.ndarray, h: np.ndarray, weight: np.ndarray, rows: int,
     return kept.reshape(rows, slots)
 
 
-def _sign(size: int, bands: int, band_rows: int) -> Callable:
+def _sign(size: int, bands: int, band_rows: int, weighted: int = WEIGHTED_BANDS) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             doc, body = (b.column(i).to_numpy() for i in (0, 1))
             for run in texts.runs(b.column(2)):
-                row, h, _ = shingles(run, size)
-                rows = len(run.bounds) - 1
-                sign = signatures(row, h, np.ones(len(h)), rows, bands * band_rows).reshape(-1)
-                cut = np.arange(rows * bands) * band_rows
+                row, h, often = shingles(run, size)
+                rows, total = len(run.bounds) - 1, bands + weighted
+                sign = np.hstack([
+                    signatures(row, h, weight, rows, n * band_rows) for weight, n in
+                    ((np.ones(len(h)), bands), (1 + np.log(often), weighted)) if n]).reshape(-1)
+                cut = np.arange(rows * total) * band_rows
                 keys = texts.mix(texts.range_hashes(sign, cut, cut + band_rows)
-                                 + np.tile(np.arange(bands, dtype=_U), rows))
+                                 + np.tile(np.arange(total, dtype=_U), rows))
                 w = texts.words(run)
                 node = texts.range_hashes(texts.second_hash(w.hashes), w.bounds[:-1], w.bounds[1:])
                 yield texts.batch(
                     ["doc", "body", "node", "n", "bands"], doc[run.rows], body[run.rows],
                     texts.as_long(node), np.bincount(row, minlength=rows),
-                    pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * bands,
+                    pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * total,
                                              texts.as_long(keys)))
     return scan
 
@@ -206,12 +211,13 @@ def _hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE,
-                bands: int = BANDS, band_rows: int = ROWS, hubs: int = HUBS) -> DataFrame:
+                bands: int = BANDS, band_rows: int = ROWS, weighted: int = WEIGHTED_BANDS,
+                hubs: int = HUBS) -> DataFrame:
     """``doc, body`` (see ``keys.keyed``) of each row and ``first``, the same
     pair of the group's first document."""
     text = keyed(docs)
     signed = materialize(text.mapInArrow(
-        _sign(size, bands, band_rows),
+        _sign(size, bands, band_rows, weighted),
         "doc bigint, body bigint, node bigint, n bigint, bands array<bigint>"), "signatures")
     # Texts with the same words are one node; a text without words stays alone.
     nodes = materialize(signed.where("n > 0").groupBy("node").agg(

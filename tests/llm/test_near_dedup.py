@@ -106,6 +106,20 @@ def test_repeated_words_keep_bands_in_common():
     assert all(bands[i] & bands[i + 1] for i in range(0, 40, 2))
 
 
+def test_weighted_bands_follow_the_counts():
+    # Made-up texts: a refrain of ten words many times, and few words of their own.
+    refrain = " ".join(f"r{k}" for k in range(10))
+    rows = [" ".join([f"{refrain} " * 200, *(f"t{i}-{k}" for k in range(12))]) for i in range(200)]
+    batch = pa.RecordBatch.from_pydict({"doc": range(200), "body": range(200), "text": rows})
+
+    def shared(plain, weighted):
+        bands = [x for b in near_dedup._sign(5, plain, 5, weighted)(iter([batch])) for x in b.column("bands").to_pylist()]
+        assert all(len(x) == plain + weighted for x in bands)
+        return sum(len(set(a) & set(b)) for a, b in zip(bands, bands[1:]))
+
+    assert shared(0, 20) > 3 * shared(20, 0)
+
+
 def test_connected_chain(spark):
     rng = np.random.default_rng(1)
     names = [int(x) for x in rng.permutation(300)]
