@@ -10,6 +10,7 @@ different values different ones, and without the key there is no way back.
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,15 @@ from flowscope import tables
 
 #: Rounds of the network; four are enough for a strong permutation.
 ROUNDS = 4
+#: The session setting that holds the secret key.
+KEY_SETTING = "flowscope.pseudonym.key"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+#: What may follow a phone number after a blank without being a part of it: a date, card number or address.
+_OTHER = r"(?! (?:\d{4}-\d\d-|\d{4}(?:[ -]?\d{4}){3}(?![ -]?\d{4})|\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)))"
+#: Groups of three, three and four digits, or any grouping of 8 to 15 digits.
+PHONE = (r"(?<![\w+])\+(?:\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+         rf"|\d(?:{_OTHER}[ .()/-]{{0,2}}\d){{7,14}}(?!\w))")
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w|-\d)"
@@ -119,7 +126,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    code = F.regexp_extract(value, r"^\+\d{1,3}?(?=[ .(-]|\d{10}$)", 0)
+    code = F.regexp_extract(value, r"^\+(?:\d{1,3}?(?=[ .(/-]|\d{10}$)|\d\d)", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, permute_characters(rest, key, "phone"))
 
@@ -153,6 +160,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     }).drop("__any", "__found", "__new").withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "change-this-key") -> DataFrame:
-    """Every document with personal values replaced, and how many there were."""
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with personal values replaced, and how many there were.
+
+    The key is ``key`` or the session's setting ``flowscope.pseudonym.key``.
+    Without either, a random key is drawn: values stay linked within this result
+    only, and nobody can reverse them.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or token_hex(32)
     return pseudonymize(tables.load(spark, folder, "documents").select("doc_id", "text"), key)

@@ -51,6 +51,33 @@ def test_cards_beside_other_numbers(spark):
     assert rewrite(spark, [a.format(c) for c in new for a in around] + [f"{card} {spaced}"]) == want
 
 
+def test_phone_groupings(spark):
+    phones = ["+33 1 23 45 67 89", "+49 30 1234567", "+44 20 7946 0958", "+442079460958", "+44 (0) 20 7946 0958",
+              "+33.1.23.45.67.89", "+49 30/1234567"]
+    new = [t for t, _ in rewrite(spark, phones)]
+    for old, now in zip(phones, new):
+        assert now != old and re.sub(r"\d", "0", now) == re.sub(r"\d", "0", old) and now[:3] == old[:3]
+    around = ["{} 2024-02-29", "{} 4111 1111 1111 1111", "{} 192.0.2.17", "({})"]
+    got = rewrite(spark, [a.format(p) for p in phones for a in around])
+    assert all(n == 2 - (i % 4 == 3) and new[i // 4] in t for i, (t, n) in enumerate(got))
+    assert rewrite(spark, ["+1234567", "+1 2 3", "x+33 1 23 45 67 89"]) == [
+        ("+1234567", 0), ("+1 2 3", 0), ("x+33 1 23 45 67 89", 0)]
+
+
+def test_key_comes_from_the_session(spark):
+    folder = data_dir("sf0.001")
+
+    def result(**options):
+        return sorted((r.doc_id, r.text or "") for r in pseudonymized_documents(spark, folder, **options).collect())
+
+    assert result() != result()
+    spark.conf.set("flowscope.pseudonym.key", "made up for the test")
+    try:
+        assert result() == result(key="made up for the test")
+    finally:
+        spark.conf.unset("flowscope.pseudonym.key")
+
+
 def test_permutations(spark):
     days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     new = pseudonymize(days, "k")
@@ -62,7 +89,7 @@ def test_permutations(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_whole_table(spark, scale):
     before = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("doc_id", "text").collect()
-    after = pseudonymized_documents(spark, data_dir(scale)).collect()
+    after = pseudonymized_documents(spark, data_dir(scale), "k").collect()
     assert len(before) == len(after)
     old = {m for r in before for m in re.findall(r"[a-z.]+\d\d@\S+\.com|\+1 \(\d+\) [\d-]+|\b\d{16}\b", r.text or "")}
     new = "\n".join(r.text or "" for r in after)
