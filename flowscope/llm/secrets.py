@@ -4,7 +4,8 @@ Simple patterns find what is written like a secret.  Long base64 and hex
 stretches are decoded besides, and reported only if the bytes parse as a key:
 nested lengths of a DER key that fill it exactly, length-prefixed fields of an
 SSH key, or a signed token whose header names its algorithm.  A key ends where
-its own lengths say, so lines after it do not matter.
+its own lengths say, so lines after it do not matter.  Public keys and
+certificates are no secrets and are not reported.
 """
 
 from __future__ import annotations
@@ -36,11 +37,8 @@ _TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Z
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}(?![A-Za-z0-9+/_=-])")
 _HEX_WORD = re.compile(r"(?:[0-9a-fA-F]{2})+")
 _SSH = b"openssh-key-v1\0"
-#: How encoded keys begin: DER sequences, SSH public keys and private ones.
-_BEGINS = re.compile(r"M|30|AAAA|000000|b3Blbn|6[fF]70")
-#: Fields of the SSH public keys that are not certificates.
-_FIELDS = {b"ssh-ed25519": 2, b"ssh-rsa": 3, b"ssh-dss": 5, b"ecdsa-sha2-nistp256": 3, b"ecdsa-sha2-nistp384": 3,
-           b"ecdsa-sha2-nistp521": 3, b"sk-ssh-ed25519@openssh.com": 3, b"sk-ecdsa-sha2-nistp256@openssh.com": 4}
+#: How encoded keys begin: DER sequences and SSH private keys.
+_BEGINS = re.compile(r"M|30|b3Blbn|6[fF]70")
 
 
 def _length(data: bytes, at: int) -> tuple[int, int]:
@@ -57,53 +55,44 @@ def _length(data: bytes, at: int) -> tuple[int, int]:
 
 
 def is_der_key(data: bytes) -> bool:
-    """One DER sequence that fills ``data``, begins with a version number or a
-    sequence, as keys do, and whose members fill it exactly."""
+    """One DER sequence that fills ``data`` and whose members fill it exactly,
+    built like a private key: a version number and more, or the cipher and the
+    bytes of an encrypted key."""
     if len(data) < 24 or data[0] != 0x30:
         return False
     size, at = _length(data, 1)
-    if size < 0 or at + size != len(data) or data[at] not in (0x02, 0x30):
+    if size < 0 or at + size != len(data):
         return False
-    members = 0
+    has_version = data[at] == 0x02 and data[at + 1] == 1 and data[at + 2] <= 3
+    members = []
     while at < len(data):
+        members.append(data[at])
         if data[at] not in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31, 0xA0, 0xA1):
             return False
         size, at = _length(data, at + 1)
         if size < 0 or at + size > len(data):
             return False
         at += size
-        members += 1
-    return members >= 2
-
-
-def _after_fields(data: bytes, at: int, count: int) -> int:
-    """Where ``count`` length-prefixed fields from ``at`` on end; -1 if they do not fit."""
-    for _ in range(count):
-        if at < 0 or at + 4 > len(data):
-            return -1
-        at += 4 + int.from_bytes(data[at:at + 4])
-        if at > len(data):
-            return -1
-    return at
-
-
-def ssh_key_size(data: bytes) -> int:
-    """Bytes of the SSH key that ``data`` begins with, 0 if there is none: a
-    private key's sign and its fields, or a public key whose first field names
-    its kind.  A key whose end is not known takes all of ``data``."""
-    if data.startswith(_SSH):
-        at = _after_fields(data, len(_SSH), 3)
-        if at < 0:
-            return 0
-        keys = int.from_bytes(data[at:at + 4])
-        end = _after_fields(data, at + 4, keys + 1) if keys < 100 else -1
-        return end if end > 0 else len(data)
-    name = data[4:max(_after_fields(data, 0, 1), 4)]
-    if not name.startswith((b"ssh-", b"ecdsa-sha2-", b"sk-ssh-", b"sk-ecdsa-")):
+    return has_version and len(members) >= 2 or members == [0x30, 0x04]
+
+
+def ssh_key_size(read: Callable[[int, int], bytes], size: int) -> int:
+    """Bytes of the SSH private key at the start of ``size`` bytes, 0 if there
+    is none.  ``read`` returns the bytes from one place to another; only the
+    lengths of the key's fields are read."""
+    def after_fields(at: int, count: int) -> int:
+        for _ in range(count):
+            if at + 4 > size:
+                return size + 1
+            at += 4 + int.from_bytes(read(at, at + 4))
+        return at
+
+    if read(0, len(_SSH)) != _SSH:
         return 0
-    if name in _FIELDS:
-        return max(_after_fields(data, 0, _FIELDS[name]), 0)
-    return len(data) if _after_fields(data, 0, 2) > 0 else 0
+    at = after_fields(len(_SSH), 3)
+    keys = int.from_bytes(read(at, at + 4)) if at + 4 <= size else 0
+    end = after_fields(at + 4, keys + 1) if 0 < keys < 100 else 0
+    return end if end <= size else 0
 
 
 def _base64(value: str) -> bytes:
@@ -131,11 +120,13 @@ def _key_at(value: str, at: int) -> tuple[int, int]:
             chars = -(-(begin + length) * 8 // bits)
             if 0 < length and chars <= size and is_der_key(decode(value[at:at + chars])[:begin + length]):
                 return chars, 3
-        elif head.startswith(_SSH[:8]) or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
-            # A single character left over at the end encodes nothing.
-            data = decode(value[at:len(value) - (bits == 6 and size % 4 == 1)])
-            if length := ssh_key_size(data):
-                return size if length == len(data) else -(-length * 8 // bits), 4
+        elif head.startswith(_SSH[:12]):
+            def read(start: int, end: int) -> bytes:
+                # Three bytes take a whole number of characters.
+                chars = slice(at + start // 3 * 24 // bits, at + -(-end // 3) * 24 // bits)
+                return decode(value[chars])[start % 3:start % 3 + end - start]
+            if length := ssh_key_size(read, size * bits // 8):
+                return -(-length * 8 // bits), 4
     return 0, 0
 
 
@@ -197,7 +188,7 @@ def with_secrets(docs: DataFrame, output: str = "secrets") -> DataFrame:
 
     Kinds: ``assign`` (a value given to a name like password), ``access`` (a
     cloud access key id), ``hex`` (a long hex value), and, confirmed by
-    decoding, ``der`` and ``ssh`` (keys) and ``jwt`` (signed tokens).  A null
+    decoding, ``der`` and ``ssh`` (private keys) and ``jwt`` (signed tokens).  A null
     text has none.  A column named like ``output`` is replaced.
     """
     docs = docs.drop(output)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+from time import perf_counter
 
 import pytest
 
@@ -21,14 +22,21 @@ def field(data):
 
 
 KEY = der(0x30, der(2, b"\0"), *(der(2, hashlib.shake_128(b"made up").digest(n)) for n in (90, 3, 100)))
-SSH = field(b"ssh-ed25519") + field(bytes(range(32)))
+PUBLIC = field(b"ssh-ed25519") + field(bytes(range(32)))
+SSH = (b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(PUBLIC)
+       + field(hashlib.shake_128(b"made up").digest(136)))
+SPKI = der(0x30, der(0x30, der(6, b"+ep")), der(3, bytes(33)))
+CERTIFICATE = der(0x30, der(0x30, der(2, b"\5"), bytes([5, 0]) * 20), der(0x30, der(6, b"+ep")), der(3, bytes(65)))
+ENCRYPTED = der(0x30, der(0x30, der(6, b"+ep")), der(4, hashlib.shake_128(b"made up").digest(64)))
 TOKEN = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg":"HS256"}', b'{"sub":"x"}', b"signature"))
 
 
 @pytest.mark.parametrize("text, kinds", [
     (base64.b64encode(KEY).decode(), ["der"]), (KEY.hex().upper(), ["der"]), (KEY.hex(), ["hex", "der"]),
     (base64.encodebytes(KEY).decode(), ["der"]), (base64.b64encode(KEY[:-1]).decode(), []),
-    (base64.b64encode(SSH).decode(), ["ssh"]), (TOKEN, ["jwt"]), ("eyJub25lIjoxfQ.abcdef.abcdef", []),
+    (base64.b64encode(SSH).decode(), ["ssh"]), (SSH.hex().upper(), ["ssh", "hex", "hex"]), (base64.b64encode(SSH[:-9]).decode(), []),
+    ("ssh-ed25519 " + base64.b64encode(PUBLIC).decode(), []), (base64.b64encode(SPKI).decode(), []),
+    (base64.encodebytes(CERTIFICATE).decode(), []), (base64.b64encode(ENCRYPTED).decode(), ["der"]), (TOKEN, ["jwt"]), ("eyJub25lIjoxfQ.abcdef.abcdef", []),
     ("é Password = 'abc123' ", ["assign"]), ("token: short api_key=longer", ["assign"]), ("to\u212aen=abcdef", []),
     ("AKIA" + "A1" * 8, ["access"]), ("AKIA" + "A1" * 7, []), ("a" * 23 + " " + "b" * 24, ["hex"]), ("", []),
 ])
@@ -51,6 +59,13 @@ def test_keys_among_other_text(key, kind, before, after):
         assert find_secrets(before + body + after) == [(len(before), len(before + body), kind)]
 
 
+def test_many_lines_that_begin_like_keys():
+    line = base64.b64encode(b"openssh-key-v1\0" + bytes(33)).decode()
+    start = perf_counter()
+    assert find_secrets("\n".join([line] * 20_000)) == []
+    assert perf_counter() - start < 10
+
+
 def test_columns_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "ü token=abcdefg " + "z" * 1_000_000, "x")],
                                  "doc_id bigint, text string, secrets string")
