@@ -5,7 +5,8 @@ component, value) in segments of equal quantised size, largest first.  Scores
 of all queries grow segment by segment.  After each segment, what is missing
 from a score is at most the query's length times the length of the vector's
 remaining components.  Once this proves that only few vectors can still be
-among the best, these alone are scored exactly.
+among the best, of this block and of those searched before, these alone are
+scored exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowscope import tables
+from flowscope.session import materialize
 
-#: Queries sent to all executors at once; more go in several parts.
+#: Queries sent to all executors at once; more go in several parts, one after another.
 QUERY_PART = 16_384
 #: Vectors of one index block and queries scored together.
 BLOCK, QUERY_BLOCK = 2048, 512
@@ -46,8 +48,9 @@ def segments(block: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray, ids: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, vector id and score of all that may be among the best k."""
+                  k: int, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query number, vector id and score of all that may be among the best k.
+    ``reached``: the k-th best score of each query in earlier blocks."""
     own = query_ids[:, None] == ids[None, :]
     length = np.sqrt((queries * queries).sum(1))[:, None]
     score = np.zeros(own.shape)
@@ -55,11 +58,12 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray,
     for part, rest in segments(block):
         score += queries @ part.T
         slack = length * rest[None, :]
+        bar = reached
         if len(ids) > k:
             low = np.where(own, -np.inf, score - slack)
-            bar = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k]
-            # A little room for rounding of the lengths.
-            possible = (score + slack * (1 + 1e-9) + 1e-6 >= bar[:, None]) & ~own
+            bar = np.maximum(bar, np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k])
+        # A little room for rounding of the lengths.
+        possible = (score + slack * (1 + 1e-9) + 1e-6 >= bar[:, None]) & ~own
         if possible.mean() <= FEW:
             break
     q, v = np.nonzero(possible)
@@ -83,6 +87,7 @@ def _search(query_ids: np.ndarray, queries: dict[int, tuple], k: int) -> Callabl
     numbers of the queries and their components."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = tuple(np.zeros(0, np.int64) for _ in range(3))
+        reached = np.full(len(query_ids), -np.inf)
         for b in batches:
             ids, vectors = b.column(0).to_numpy(), b.column(1)
             sizes = vectors.value_lengths().to_numpy()
@@ -95,9 +100,11 @@ def _search(query_ids: np.ndarray, queries: dict[int, tuple], k: int) -> Callabl
                     found = [best]
                     for a in range(0, len(q), QUERY_BLOCK):
                         n = numbers[a:a + QUERY_BLOCK]
-                        i, v, s = best_of_block(q[a:a + QUERY_BLOCK], query_ids[n], block, ids[part], k)
+                        i, v, s = best_of_block(q[a:a + QUERY_BLOCK], query_ids[n], block, ids[part], k, reached[n])
                         found.append((n[i], v, s))
                     best = _first_k(*map(np.concatenate, zip(*found)), k)
+                    last = np.arange(len(best[0])) - np.searchsorted(best[0], best[0]) == k - 1
+                    reached[best[0][last]] = best[2][last]
         yield pa.RecordBatch.from_arrays([pa.array(query_ids[best[0]]), *map(pa.array, best[1:])],
                                          names=["query_id", "vec_id", "score"])
     return scan
@@ -127,7 +134,9 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, query_part:
         sizes = rows.value_lengths().to_numpy() if len(rows) else np.zeros(0, int)
         by_size = {int(n): (np.flatnonzero(sizes == n), _matrix(rows.take(pa.array(np.flatnonzero(sizes == n)))))
                    for n in np.unique(sizes)}
-        more = vectors.mapInArrow(_search(query_ids, by_size, k), "query_id bigint, vec_id bigint, score bigint")
+        # Written at once, so that the driver holds the queries of one part only.
+        more = materialize(vectors.mapInArrow(
+            _search(query_ids, by_size, k), "query_id bigint, vec_id bigint, score bigint"), "best-matches")
         found = more if found is None else found.union(more)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
