@@ -24,17 +24,19 @@ from flowscope.streaming import jobs as S
 
 FLOW_COLUMNS = ["msg_offset", *[c for c in FLOW_RECORD_COLUMNS if c != "record_errors"]]
 RUN_TO_END = {"availableNow": True}
+#: Bytes of files that a micro-batch takes, or one file if that is larger.
+BATCH_BYTES = 256 << 20
 
 #: The events output of the parse stream: every clean flow record, once per arrival.
 PARSE_FLOW_STREAM_SQL = CLEAN_FLOW_RECORDS_SQL
 
 
 def _stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as a stream, whether it is stored as one file or as a folder of files."""
     schema = tables.load(spark, folder, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(folder))
+    # File streams take a plain path for a folder; a pattern may also match a file.
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+            .parquet(tables.table_path(folder, name)[:-1] + "[t]"))
 
 
 def streamed_flow_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -85,6 +85,14 @@ def test_index_stream_holds_one_document_per_key(spark):
     assert keys.count() == keys.distinct().count() > 0
 
 
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    for name in ("record_messages", "country_messages", "partition_pins"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (SJ.streamed_index,):
+        assert normalized(job(spark, folder).collect()) == normalized(job(spark, source).collect())
+
+
 def test_record_steps_are_identical_in_batch_and_stream(spark, tmp_path):
     from flowscope.operators.flows import apply_steps
     from flowscope.plans.flow_jobs import flow_steps
