@@ -89,7 +89,7 @@ def test_streams_read_tables_of_several_files(spark, tmp_path):
     source, folder = data_dir("sf0.001"), str(tmp_path)
     for name in ("record_messages", "country_messages", "partition_pins"):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    for job in (SJ.streamed_index,):
+    for job in (SJ.streamed_index, SJ.streamed_routes):
         assert normalized(job(spark, folder).collect()) == normalized(job(spark, source).collect())
 
 
