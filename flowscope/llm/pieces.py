@@ -30,8 +30,8 @@ from flowscope.llm import texts
 FAR = 192
 #: Words left that are drawn one by one.
 FEW = 4
-#: Bytes of text handled at once.
-PIECE_RUN = 1 << 21
+#: Bytes of text handled at once; its lattices take some hundred times as much memory.
+PIECE_RUN = 1 << 18
 
 _U = np.uint64
 _BLANK = "▁"  # how the model writes a blank

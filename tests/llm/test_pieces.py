@@ -3,9 +3,11 @@
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,16 @@ def test_whole_table(spark, scale):
     got = sampled_pieces(spark, data_dir(scale))
     assert got.where("not lossless or lossless is null").count() == 0
     assert got.count() == spark.read.parquet(f"{data_dir(scale)}/documents.parquet").count()
+
+
+def test_memory_does_not_grow_with_the_batch():
+    letters = np.frombuffer(b"etaoinshrdlu     ", np.uint8)
+    drawn = letters[np.random.default_rng(1).integers(0, len(letters), (512, 4096))]
+    batch = pa.record_batch([pa.array([d.tobytes().decode() for d in drawn]), pa.array(np.arange(512))], ["text", "__key"])
+    encode = pieces._encode(pieces.load_vocabulary(default_model()), 0, "pieces")
+    tracemalloc.start()
+    try:
+        assert sum(len(b) for b in encode(iter([batch]))) == 512
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
