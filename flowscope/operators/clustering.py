@@ -12,10 +12,11 @@ import json
 import logging
 import time
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 from typing import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,12 +167,23 @@ def centers_of(centers: DataFrame, names: Sequence[str] = SCALED_NAMES) -> list[
     return [[float(r[n]) for n in names] for r in rows]
 
 
+def weighted_points(scaled: DataFrame, names: Sequence[str] = SCALED_NAMES) -> DataFrame:
+    """Traces with equal features as one point, whose ``weight`` is their number.
+
+    All traces without features are equal, and they are usually the most.  Points
+    are sorted, so that a seed gives the same clusters again.
+    """
+    return (scaled.groupBy(*names).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+            .sortWithinPartitions(*names))
+
+
 def train_kmeans(scaled: DataFrame, k: int = 8, max_iter: int = 20, seed: int | None = 1,
                  names: Sequence[str] = SCALED_NAMES):
-    """Fit k-means on the scaled columns with Spark ML; returns the centres
-    and the fitted Spark model."""
-    vec = VectorAssembler(inputCols=list(names), outputCol="_vec").transform(scaled)
-    km = KMeans(k=k, maxIter=max_iter, featuresCol="_vec", predictionCol="_pred")
+    """Fit k-means on the scaled columns, or on ``weighted_points`` of them, with
+    Spark ML; returns the centres and the fitted Spark model."""
+    points = scaled if "weight" in scaled.columns else weighted_points(scaled, names)
+    vec = VectorAssembler(inputCols=list(names), outputCol="_vec").transform(points)
+    km = KMeans(k=k, maxIter=max_iter, featuresCol="_vec", predictionCol="_pred", weightCol="weight")
     if seed is not None:
         km = km.setSeed(seed)
     model = km.fit(vec)
@@ -209,15 +221,34 @@ def clustering_cost(assigned: DataFrame) -> DataFrame:
 
 
 def clustering_fit(assigned: DataFrame, names: Sequence[str] = SCALED_NAMES) -> tuple[float, float | None]:
-    """Cost and mean silhouette (squared Euclidean) of assigned traces; the
-    silhouette is None if all traces are in one cluster."""
-    row = assigned.agg(F.sum("distance").alias("cost"), F.count_distinct("centroid_id").alias("used")).first()
-    if row.used < 2:
-        return row.cost, None
-    vec = VectorAssembler(inputCols=list(names), outputCol="_vec").transform(assigned)
-    measure = ClusteringEvaluator(featuresCol="_vec", predictionCol="centroid_id", metricName="silhouette",
-                                  distanceMeasure="squaredEuclidean")
-    return row.cost, measure.evaluate(vec)
+    """Cost and mean silhouette (squared Euclidean) of assigned traces or weighted
+    points; the silhouette is None if all traces are in one cluster.
+
+    A point's mean distance to a cluster follows from the cluster's size and sums,
+    so points are never compared with each other.
+    """
+    weight = F.col("weight") if "weight" in assigned.columns else F.lit(1.0)
+    square = reduce(add, [F.col(n) * F.col(n) for n in names])
+    clusters = assigned.groupBy("centroid_id").agg(
+        F.sum(weight).alias("n"), F.sum(weight * F.col("distance")).alias("cost"), F.sum(weight * square).alias("square"),
+        *[F.sum(weight * F.col(name)).alias(f"sum_{name}") for name in names]).collect()
+    cost = sum(c.cost for c in clusters) if clusters else None
+    if len(clusters) < 2:
+        return cost, None
+    far = {c.centroid_id: F.greatest(F.lit(0.0), reduce(add, [
+        F.col(name) * F.lit(-2 * c[f"sum_{name}"] / c.n) for name in names], square + F.lit(c.square / c.n)))
+        for c in clusters}
+    own, other = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for c in clusters:
+        here = F.col("centroid_id") == c.centroid_id
+        # A trace does not count among its own neighbours; one alone has none.
+        own = F.when(here, far[c.centroid_id] * F.lit(c.n / (c.n - 1) if c.n > 1 else None).cast("double")).otherwise(own)
+        other = F.when(here, F.array_min(F.array(*[d for i, d in far.items() if i != c.centroid_id]))).otherwise(other)
+    fit = (F.when(F.col("_own") < F.col("_other"), 1 - F.col("_own") / F.col("_other"))
+           .when(F.col("_own") > F.col("_other"), F.col("_other") / F.col("_own") - 1).otherwise(0.0))
+    row = (assigned.select(weight.alias("_weight"), own.alias("_own"), other.alias("_other"))
+           .agg((F.sum(F.col("_weight") * fit) / F.sum("_weight")).alias("fit")).first())
+    return cost, row.fit
 
 
 def attach_clusters(traces: DataFrame, assignments: DataFrame, key: str = "trace_id") -> DataFrame:

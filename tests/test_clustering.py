@@ -78,3 +78,17 @@ def test_flagship_job_publishes_every_trace(spark, tmp_path):
     assert published.count() == len(rows)
     saved = [p for p in tmp_path.iterdir() if p.name.startswith("model_")]
     assert len(saved) == 1
+
+
+def test_equal_traces_count_as_one_weighted_point(spark):
+    rows = [(0.0, 0.0, 0.0, 0.0)] * 50 + [(3.0, 1.0, 0.0, 0.0), (3.0, 2.0, 0.0, 0.0), (9.0, 9.0, 9.0, 9.0)]
+    traces = spark.createDataFrame(rows, list(C.SCALED_NAMES))
+    points = C.weighted_points(traces)
+    assert sorted(r.weight for r in points.collect()) == [1, 1, 1, 50]
+    model = C.ClusterModel(None, [[0.0] * 4, [3.0, 1.5, 0.0, 0.0], [9.0] * 4])
+    fits = [C.clustering_fit(model.assign(df, scaled=True)) for df in (traces, points)]
+    assert fits[0] == pytest.approx(fits[1])
+    assert fits[0][0] == pytest.approx(0.5)
+    # By hand: 50 traces at one spot, two a distance of 1 apart, and one alone.
+    expected = (50 * 1 + (1 - 1 / 10) + (1 - 1 / 13) + 0) / 53
+    assert fits[0][1] == pytest.approx(expected)
