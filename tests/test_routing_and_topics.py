@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flowscope.sources import topics
 from flowscope.operators.routing import free_partitions, route_by_prefix
 from flowscope.plans import record_jobs as R
 from flowscope.plans import routing_jobs as RT
@@ -100,3 +101,14 @@ def test_topic_rows_become_flow_lines(spark):
     msgs = spark.createDataFrame(rows, "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
     r = parse_flows(topic_lines(msgs)).first()
     assert (r.msg_offset, r.topic_partition, r.record_time) == (17, 3, 1614957611482)
+
+
+def test_topics_are_written_compressed_and_without_a_sort(spark, tmp_path):
+    before = spark.conf.get(topics.OPEN_FILES_KEY)
+    messages = spark.range(0, 100, 1, 1).select(F.lit(None).cast("binary").alias("key"), F.encode(F.col("id").cast("string"), "UTF-8")
+                                                .alias("value"), (F.col("id") % 3).cast("int").alias("partition"))
+    topics.publish(messages, "t", str(tmp_path))
+    assert spark.conf.get(topics.OPEN_FILES_KEY) == before
+    files = list((tmp_path / "t").glob("partition=*/part-*"))
+    assert len(files) == 3 and all(p.name.endswith(".zstd.parquet") for p in files)
+    assert topics.read_topic(spark, "t", str(tmp_path)).count() == 100
