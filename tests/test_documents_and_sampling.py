@@ -1,5 +1,6 @@
 """Documents, upserts, bulk batches, samples, ranking and families."""
 
+import gzip
 import json
 import math
 
@@ -45,6 +46,8 @@ def test_bulk_export_writes_one_file_per_batch(spark, tmp_path):
     batches = {r.batch_no for r in actions.select("batch_no").distinct().collect()}
     files = [p for p in out.iterdir() if p.name.startswith("part-")]
     assert len(files) == len(batches)
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+    assert sorted(lines[::2]) == sorted(r.action for r in actions.collect())
 
 
 def test_bulk_files_hold_one_whole_batch_each(spark, tmp_path):
