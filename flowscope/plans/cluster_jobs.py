@@ -74,13 +74,13 @@ def compared_cluster_counts(spark: SparkSession, folder: str, counts: Sequence[i
     is marked, and its centres are saved together with the scaler."""
     feats = feature_table(spark, folder)
     scaler = C.fit_scaler(feats)
-    scaled = C.standardize(feats, scaler).select(*C.SCALED_NAMES).persist()
+    points = C.weighted_points(C.standardize(feats, scaler)).persist()
     fits = []
     for k in counts:
-        centers, _ = C.train_kmeans(scaled, k, max_iter, seed)
+        centers, _ = C.train_kmeans(points, k, max_iter, seed)
         model = C.ClusterModel(scaler, centers)
-        fits.append((k, *C.clustering_fit(model.assign(scaled, scaled=True)), model))
-    scaled.unpersist()
+        fits.append((k, *C.clustering_fit(model.assign(points, scaled=True)), model))
+    points.unpersist()
     best = max(fits, key=lambda fit: (float("-inf") if fit[2] is None else fit[2], -fit[0]))
     log.info("best model, with %s clusters, saved at %s", best[0],
              best[3].save(spark, path or work_path(spark, "best-trace-model")))
