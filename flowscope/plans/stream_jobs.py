@@ -72,8 +72,8 @@ def scored_trace_stream(spark: SparkSession, folder: str, root: str | None = Non
     model.save(spark, f"{root}/model")
     records = C.trace_records(C.attach_clusters(feats, model.assign(scaled, scaled=True)),
                               C.TRACE_INDEX, EXAMPLE_RUN_TIME).drop("centroid_id")
-    records.write.json(f"{root}/traces")
-    source = spark.readStream.schema(records.schema).json(f"{root}/traces")
+    records.write.option("compression", "zstd").parquet(f"{root}/traces")
+    source = spark.readStream.schema(records.schema).parquet(f"{root}/traces")
     q = S.score_stream(source, f"{root}/model", tables.load(spark, folder, tables.KNOWN_HOSTS),
                        f"{root}/scores", f"{root}/checkpoint", RUN_TO_END)
     q.awaitTermination()

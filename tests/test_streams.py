@@ -108,3 +108,9 @@ def test_record_steps_are_identical_in_batch_and_stream(spark, tmp_path):
      .start().awaitTermination())
     got = spark.read.parquet(out).select(*batch.columns).collect()
     assert normalized(got) == normalized(batch.collect())
+
+
+def test_arriving_traces_are_stored_compressed(spark, tmp_path):
+    SJ.scored_trace_stream(spark, data_dir("sf0.001"), str(tmp_path / "run"))
+    files = [p for p in (tmp_path / "run" / "traces").iterdir() if p.name.startswith("part-")]
+    assert files and all(p.name.endswith(".zstd.parquet") for p in files)
