@@ -21,6 +21,9 @@ from flowscope.session import materialize
 
 TRAIN_CAPTURES = (1, 2, 3, 4)
 TEST_CAPTURES = (5, 6, 7, 8)
+#: What features and facts of service traces are made from.
+FLOW_COLUMNS = (*SERVICE_KEYS, "msg_offset", "record_time", "bytes_in", "bytes_out", "duration", "label",
+                "capture_id", "malware_family")
 
 
 def _service_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +61,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, how: str = "inner") -> Da
 
 def service_table(spark: SparkSession, folder: str) -> DataFrame:
     """Service traces with features, each with its group facts, written once."""
-    flows = _service_flows(spark, folder)
+    # Both halves of the table read the same flows: parse and deduplicate them once.
+    flows = materialize(_service_flows(spark, folder).select(*FLOW_COLUMNS), "service-flows")
     table = _null_safe_join(_service_traces(flows), _group_facts(flows))
     return materialize(table, "service-traces")
 

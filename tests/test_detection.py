@@ -6,6 +6,7 @@ import pytest
 from flowscope.operators.clustering import ClusterModel, Scaler, clustering_fit
 from flowscope.operators.families import detect_families
 from flowscope.plans import cluster_jobs, family_jobs
+from flowscope.session import materialize
 from tests.support import data_dir
 
 
@@ -70,3 +71,14 @@ def test_best_cluster_count_is_saved(spark, tmp_path):
     assert len(best) == 1 and best[0].silhouette == max(r.silhouette for r in rows)
     saved, = tmp_path.glob("model_*")
     assert len(ClusterModel.load(spark, str(saved)).centers) == best[0].k
+
+
+def test_service_table_parses_the_flows_once(spark, monkeypatch):
+    read = {}
+
+    def recorded(df, label):
+        read[label] = [f for f in df.inputFiles() if "flow_lines" in f]
+        return materialize(df, label)
+    monkeypatch.setattr(family_jobs, "materialize", recorded)
+    family_jobs.service_table(spark, data_dir("sf0.001"))
+    assert read["service-traces"] == [] and read["service-flows"]
