@@ -54,8 +54,10 @@ def _suffix_ranks(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
     return rank
 
 
-def transform(data: np.ndarray, lengths: np.ndarray) -> Transform:
-    """The transform of strings that lie one after another in ``data``."""
+def transforms(data: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> list[Transform]:
+    """Transforms of strings that lie one after another in ``data``: one of the first
+    ``sizes[0]`` strings, one of the next ``sizes[1]`` and so on.  All are sorted at
+    once, so many small transforms cost no more than a large one."""
     ends = np.cumsum(lengths + 1) - 1
     symbols = np.zeros(len(data) + len(lengths), np.uint16)
     inside = np.ones(len(symbols), bool)
@@ -65,15 +67,27 @@ def transform(data: np.ndarray, lengths: np.ndarray) -> Transform:
     rank = _suffix_ranks(symbols, left)
     # Equal suffixes stay in the order of their strings.
     order = np.argsort((rank << 32) | np.arange(len(symbols)))
+    lasts = np.cumsum(sizes)
+    cuts = np.append(0, (ends + 1)[lasts - 1])
+    if len(sizes) > 1:
+        owner = np.repeat(np.arange(len(sizes)), np.diff(cuts))
+        order = order[np.argsort(owner[order], kind="stable")]
     before = np.append(0, symbols[:-1]).astype(np.uint16)[order]
     row = np.empty(len(order), np.int64)
     row[order] = np.arange(len(order))
-    return Transform(before, row[ends - lengths])
+    heads = row[ends - lengths] - np.repeat(cuts[:-1], sizes)
+    return [Transform(before[a:b], heads[i:j])
+            for a, b, i, j in zip(cuts, cuts[1:], np.append(0, lasts), lasts)]
+
+
+def transform(data: np.ndarray, lengths: np.ndarray) -> Transform:
+    """The transform of strings that lie one after another in ``data``."""
+    return transforms(data, lengths, np.array([len(lengths)]))[0]
 
 
 def _next_rows(t: Transform) -> np.ndarray:
     """For each suffix the row of the one that begins a byte later."""
-    return np.argsort(t.before, kind="stable")
+    return np.argsort(t.before, kind="stable").astype(np.int32)
 
 
 class Merged(NamedTuple):
@@ -87,13 +101,13 @@ class Merged(NamedTuple):
 
 def repeated(shards: list[Transform], depth: int) -> Merged:
     """All places where ``depth`` bytes begin that also begin elsewhere."""
-    base = np.cumsum([0] + [len(t.before) for t in shards])
+    base = np.cumsum([0] + [len(t.before) for t in shards]).astype(np.int32)
     before = np.concatenate([t.before for t in shards])
     later = np.concatenate([_next_rows(t) + b for t, b in zip(shards, base)])
     earlier = np.empty_like(later)
-    earlier[later] = np.arange(len(later))
+    earlier[later] = np.arange(len(later), dtype=np.int32)
 
-    rows, interval = np.arange(len(before)), np.zeros(len(before), np.int32)
+    rows, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
     for _ in range(depth):
         byte = before[rows]
         order = np.argsort(byte, kind="stable")

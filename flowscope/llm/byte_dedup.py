@@ -212,6 +212,17 @@ def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
     return data[np.repeat(start - base, length) + np.arange(length.sum())]
 
 
+def _parts(shard: np.ndarray, size: np.ndarray, least: int) -> list[slice]:
+    """Slices of sorted strings that hold whole shards, each of about ``least`` bytes
+    or of one larger shard."""
+    if not len(shard):
+        return []
+    heads = np.flatnonzero(np.diff(shard, prepend=-1))
+    before = (np.cumsum(size) - size)[heads]
+    cuts = [*heads[np.diff(before // least, prepend=-1) > 0], len(shard)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
 def _send(window: int, n_shards: int, limits: Limits) -> Callable:
     """Settle what one chunk can with the shards' answers; send the rest."""
     schema = pa.schema([("chunk", pa.int32()), *((c, pa.binary()) for c in ("row", "start", "n")), ("shard", pa.int32()),
@@ -252,13 +263,22 @@ def _send(window: int, n_shards: int, limits: Limits) -> Callable:
         places = np.searchsorted(number[by_string], np.arange(len(string) + 1))
         shard = _shards(anchor[one], n_shards)
         order = np.argsort(shard, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
+        for part in _parts(shard[order], (n[one] + window - 1)[order], limits.part):
+            part = order[part]
+            heads = np.flatnonzero(np.diff(shard[part], prepend=-1))
+            strings = np.diff(np.append(heads, len(part)))
             size = n[one[part]] + window - 1
-            t = bwt.transform(_gather(data, start[one[part]], size), size)
+            made = bwt.transforms(_gather(data, start[one[part]], size), size, strings)
             count = np.diff(places)[part]
             at = left[by_string[_gather(np.arange(len(number)), places[part], count)]]
-            sent.append((chunk, *_packed(row[at], place[at]), None, int(shard[part[0]]), t.before.tobytes(),
-                         *_packed(t.heads), first[string[part]].tobytes(), *_packed(np.repeat(np.arange(len(part)), count))))
+            of = np.repeat(np.arange(len(part)) - np.repeat(heads, strings), count)
+            ends = np.append(0, np.cumsum(count))
+            rows, begins, of = (x.astype(np.int32) for x in (row[at], place[at], of))
+            docs_of = first[string[part]]
+            for t, a, b in zip(made, heads, heads + strings):
+                i, j = ends[a], ends[b]
+                sent.append((chunk, rows[i:j].tobytes(), begins[i:j].tobytes(), None, int(shard[part[a]]), t.before.tobytes(),
+                             *_packed(t.heads), docs_of[a:b].tobytes(), of[i:j].tobytes()))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*sent), schema)], schema=schema)
     return send
 

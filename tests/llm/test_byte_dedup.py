@@ -5,10 +5,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from flowscope.llm import bwt
+from flowscope.llm import bwt, byte_dedup
 from flowscope.llm.byte_dedup import Limits, deduplicated_bytes, drop_repeated_bytes
 from tests.support import data_dir
 
@@ -51,6 +53,22 @@ def test_merged_transforms():
         assert sorted(map(sorted, got.values())) == sorted(sorted(v) for v in expected.values() if len(v) > 1)
 
 
+def test_small_transforms_are_sorted_together(monkeypatch):
+    rng = random.Random(3)
+    pool = ["".join(rng.choice("abcdefgh ") for _ in range(40)) for _ in range(60)]
+    chunks = [pa.table({"__doc": pa.array(range(c * 50, c * 50 + 50), pa.int64()), "__body": [""] * 50, "__chunk": [c] * 50,
+                        "text": ["".join(rng.choices(pool, k=9)) for _ in range(50)]}) for c in range(2)]
+    n_shards, limits = 200, Limits()
+    offers = pa.concat_tables([byte_dedup._offer(50, n_shards, limits)(c) for c in chunks])
+    answers = pa.concat_tables([byte_dedup._answer(limits)(offers.filter(pc.equal(offers["shard"], s)))
+                                for s in offers["shard"].unique().to_pylist()])
+    sorts, ranks = [], bwt._suffix_ranks
+    monkeypatch.setattr(bwt, "_suffix_ranks", lambda *a: sorts.append(len(a[0])) or ranks(*a))
+    sent = byte_dedup._send(50, n_shards, limits)(chunks[1], answers.filter(pc.equal(answers["chunk"], 1)))
+    n_sent = len(sent) - sent["before"].null_count
+    assert n_sent > 50 and len(sorts) <= sum(sorts) // limits.part + 1
+
+
 def test_overlaps_and_odd_rows(spark):
     rng = random.Random(5)
     pool = ["".join(rng.choice("ab é漢\n\x00") for _ in range(rng.randrange(3, 90))) for _ in range(40)]
