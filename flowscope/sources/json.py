@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 #: A type that follows a field's name or opens an array, or a quoted name.
@@ -31,6 +31,7 @@ def _to_reader_types(variant_schema: str) -> str:
 
 #: Options that make Spark's JSON functions keep to the JSON standard.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def is_json_object(value: F.Column) -> F.Column:
@@ -42,10 +43,28 @@ def is_json_object(value: F.Column) -> F.Column:
     """
     mark = F.md5(value)
     items = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
-    whole = value.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 2) & (items[1] == mark)
+    whole = value.rlike(_OBJECT_START) & (F.size(items) == 2) & (items[1] == mark)
     return F.coalesce(whole, F.lit(False))
 
 
+def with_json_object(docs: DataFrame, schema: StructType, output: str, value_col: str = "value") -> DataFrame:
+    """The rows whose whole text is one JSON object (as in ``is_json_object``),
+    with that object as ``output``.
+
+    Each text is parsed once: the closing item that proves it whole stands in the
+    same array as the object.
+    """
+    value, mark = F.col(value_col), F.xxhash64(value_col)
+    items = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]")),
+                        ArrayType(StructType([*schema.fields, StructField("_mark", StringType())])), STRICT)
+    # Conditions cannot be pushed below the generator, where they would parse again.
+    parsed = (docs.withColumns({"_items": items, "_whole": mark.cast("string")})
+              .select(*docs.columns, F.inline(F.array(F.struct("_items", "_whole")))))
+    whole = (F.size("_items") == 2) & (F.col("_items")[1]["_mark"] == F.col("_whole"))
+    return (parsed.where(whole & value.rlike(_OBJECT_START))
+            .select(*docs.columns, F.col("_items")[0].alias(output)))
+
+
 def infer_json_schema(docs: DataFrame, value_col: str = "value") -> StructType:
     """The merged schema of the JSON objects in a text column."""
     parsed = docs.where(is_json_object(F.col(value_col))).select(F.try_parse_json(F.col(value_col)).alias("v"))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowscope.operators.clustering import ClusterModel
-from flowscope.operators.flows import clean_flows, dead_letters, parse_flows
+from flowscope.operators.flows import error_json, parse_flows
 from flowscope.operators.investigate import infected_hosts
 from flowscope.operators.records import merge_records
 from flowscope.operators.routing import route_by_prefix
 from flowscope.sources import index as D
 from flowscope.sources.topics import (
-    as_binary_messages, decode_records, publish, read_topic, record_messages, with_message_type,
+    as_binary_messages, decode_records, key_partition, publish, read_topic, with_message_type,
 )
 
 #: Micro-batch interval of the production streams.
@@ -75,15 +75,20 @@ def parse_stream(lines: DataFrame, events_root: str | None, errors_root: str | N
     parsed = parse_flows(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         body = [c for c in batch.columns if c not in ("record_errors", "source_file",
                                                        "topic_partition", "ingest_ts")]
-        events = record_messages(clean_flows(batch).select(*body), "record_id", n_partitions)
-        errors = dead_letters(batch).select(F.lit(None).cast("string").alias("key"),
-                                            F.col("error_json").alias("value"), "msg_offset")
-        for messages, topic, root in ((events, events_topic, events_root), (errors, errors_topic, errors_root)):
-            publish(as_binary_messages(messages), topic, root, sink, ["msg_offset"], batch_id, **sink_options)
-        batch.unpersist()
+        clean = F.size("record_errors") == 0
+        key = F.when(clean, F.col("record_id"))
+        # Both topics are written from the finished messages, so each line is parsed
+        # once and no more than the messages is held in memory.
+        messages = as_binary_messages(batch.select(
+            "msg_offset", clean.alias("clean"), key.alias("key"),
+            F.when(clean, F.to_json(F.struct(*body))).otherwise(error_json(batch)).alias("value"),
+            key_partition(key, n_partitions).alias("partition"))).persist()
+        events, errors = messages.where("clean"), messages.where("not clean").drop("partition")
+        for some, topic, root in ((events, events_topic, events_root), (errors, errors_topic, errors_root)):
+            publish(some, topic, root, sink, ["msg_offset"], batch_id, **sink_options)
+        messages.unpersist()
 
     return _start(parsed, handle, checkpoint, trigger, "parse_flows")
 

@@ -33,6 +33,16 @@ def test_numbers_of_records_may_be_quoted(spark):
         (12, 0.5, None, "80"), (None, None, None, None), (None, 1000.0, 7, None), (None, None, None, None)]
 
 
+def test_decoding_parses_each_message_once_and_takes_whole_objects_only(spark):
+    # Made-up texts: only the first two are one whole JSON object.
+    texts = ['{"record_id":"a","_mark":1}', ' {"record_id":"b","label":{"x":[1]}}\n', '{"record_id":"c"} junk', "[]", None,
+             '{"record_id":"d"},{"record_id":"e"}', '{"record_id":"f"}] x', '{"record_id":"g"', "null", "42", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "msg_offset BIGINT, value STRING")
+    out = decode_records(df, "bi_netflow", FLOW_MESSAGE_SCHEMA, default_type="bi_netflow")
+    assert {(r.msg_offset, r.record_id, r.label) for r in out.collect()} == {(0, "a", None), (1, "b", '{"x":[1]}')}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("StructField(label,") == 1
+
+
 def test_newest_message_wins_in_any_order(spark):
     # Made-up messages: the first arrives last in time order of the records.
     rows = [(5, '{"record_id":"a","record_time":1}'), (3, '{"record_id":"a","record_time":9,"x":1}'),
