@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowscope import tables
@@ -39,10 +39,12 @@ def _masked(words: str, mask: str) -> Column:
         F.lit(mask), w, *(F.get(F.col(words), at + i) for i in picks)))
 
 
-def _seeds(df: DataFrame, names: list[str], masks: tuple[str, ...]) -> DataFrame:
-    """One row for each word and mask: its place ``at`` and the masked ``seed``."""
-    parts = [df.select(*names, F.posexplode(_masked("words", m)).alias("at", "seed")) for m in masks]
-    return reduce(DataFrame.union, parts)
+def _seeds(df: DataFrame, mask: str) -> DataFrame:
+    """The rows once for each word, with its place ``at``, the masked ``seed`` and
+    all ``seeds`` of the row."""
+    # The outer form keeps Spark from hashing all words a second time to find empty rows.
+    return (df.withColumn("seeds", _masked("words", mask))
+            .select(*df.columns, "seeds", F.posexplode_outer("seeds").alias("at", "seed")))
 
 
 def find_items(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MASKS,
@@ -64,29 +66,29 @@ def find_items(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MASKS
     whole = tuple("1" * r[0] for r in short)
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = total // part_words + 1
+    texts = text.select("doc", "body", word_hashes(F.col("text")).alias("words"))
     found = []
     for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == part)
-        wanted = reduce(DataFrame.union, [_seeds(some.where(F.size("words") == len(m)), ["item_id"], (m,)).where("at = 0")
-                                          for m in whole], _seeds(some, ["item_id"], masks)).withColumnRenamed("at", "item_at")
-        seeds = _seeds(text.select("doc", "body", word_hashes(F.col("text")).alias("words")),
-                       ["doc", "body"], masks + whole)
-        found.append(seeds.join(F.broadcast(wanted), "seed")
-                     .select("doc", "body", "item_id", (F.col("at") - F.col("item_at")).alias("start")))
-    places = materialize(reduce(DataFrame.union, found).distinct(), "benchmark-hits")
-    sizes = items.select("item_id", F.size("words").alias("n")).groupBy("item_id").agg(F.max("n").alias("n"))
-    hits = (places.join(sizes, "item_id").groupBy("doc", "body")
-            .agg(F.collect_list(F.struct("item_id", "start", "n")).alias("hits")))
-    # A one-element array names the hashes, so that a text is hashed once for all its hits.
-    laid = text.join(hits, ["doc", "body"]).select("doc", "body", F.explode(F.transform(
-        F.array(word_hashes(F.col("text"))), lambda here: F.transform("hits", lambda h: F.struct(
-            h["item_id"].alias("item_id"), h["start"].alias("start"),
-            F.slice(here, F.greatest(h["start"], F.lit(0)) + 1, h["n"]).alias("here"))))[0]).alias("hit"))
+        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
+        sized = some.withColumn("n", F.max(F.size("words")).over(Window.partitionBy("item_id")))
+        for mask in masks + whole:
+            wanted = _seeds(sized, mask) if mask in masks else (
+                _seeds(sized.where(F.size("words") == len(mask)), mask).where("at = 0"))
+            wanted = F.broadcast(wanted.where("seed is not null").select(
+                "item_id", "n", "seed", F.col("at").alias("item_at"), F.get("seeds", F.col("at") - 1).alias("item_before")))
+            # Of equal seeds in a row only the first counts: the others suggest the same place.
+            before = F.get("seeds", F.col("at") - 1)
+            hits = (_seeds(texts, mask).join(wanted, "seed")
+                    .where(before.isNull() | F.col("item_before").isNull() | (before != F.col("item_before")))
+                    .withColumn("start", F.col("at") - F.col("item_at")))
+            # Only the words under the item go on, so no text is needed again.
+            here = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("n"))
+            found.append(hits.select("doc", "body", "item_id", "start", here.alias("here")).join(F.broadcast(some), "item_id"))
     at = F.least("start", F.lit(0))
     same = F.size(F.filter(
         F.transform("words", lambda w, i: F.when(at + i >= 0, F.get("here", at + i)) == w),
         lambda equal: equal))
-    return (laid.select("doc", "body", "hit.*").join(items, "item_id")
+    return (reduce(DataFrame.union, found)
             .select("doc", "body", "item_id", "start", (same / F.size("words")).alias("overlap"))
             .where(F.col("overlap") >= overlap).distinct())
 
