@@ -47,7 +47,8 @@ def _group_facts(flows: DataFrame) -> DataFrame:
         F.min_by("malware_family", earliest).alias("first_family"),
         F.bool_and(F.coalesce(F.col("capture_id").isin(list(TRAIN_CAPTURES))
                               & F.col("malware_family").isNotNull(), F.lit(False))).alias("all_train"),
-        F.count_distinct("malware_family").alias("n_families"),
+        # Counting distinct families would shuffle the flows once more.
+        (F.min("malware_family") == F.max("malware_family")).alias("one_family"),
         F.max("malware_family").alias("family"),
         F.min_by("capture_id", earliest).alias("first_capture"))
 
@@ -68,7 +69,7 @@ def service_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training(table: DataFrame) -> DataFrame:
-    return table.where("all_botnet AND all_train AND n_families = 1")
+    return table.where("all_botnet AND all_train AND one_family")
 
 
 def _candidates(table: DataFrame) -> DataFrame:

@@ -82,3 +82,15 @@ def test_service_table_parses_the_flows_once(spark, monkeypatch):
     monkeypatch.setattr(family_jobs, "materialize", recorded)
     family_jobs.service_table(spark, data_dir("sf0.001"))
     assert read["service-traces"] == [] and read["service-flows"]
+
+
+def test_facts_of_service_traces_take_one_shuffle(spark):
+    # Made-up flows: one trace of a single family, one of two and one of none.
+    rows = [("a", "x", "80", 1, 10, "From-Botnet-V1", 1, "neris"), ("a", "x", "80", 2, 20, "From-Botnet-V1", 2, "neris"),
+            ("b", "x", None, 3, 30, "From-Botnet-V1", 1, "neris"), ("b", "x", None, 4, 40, "From-Botnet-V1", 2, "rbot"),
+            ("c", "x", "80", 5, 50, "From-Botnet-V1", None, None)]
+    flows = spark.createDataFrame(rows, "src_ip STRING, dest_ip STRING, dest_port STRING, msg_offset BIGINT, "
+                                        "record_time BIGINT, label STRING, capture_id INT, malware_family STRING")
+    facts = family_jobs._group_facts(flows)
+    assert facts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.src_ip, r.family) for r in family_jobs._training(facts).collect()] == [("a", "neris")]
