@@ -7,7 +7,8 @@ to the one that begins a byte earlier.  Shards are merged without sorting their
 suffixes again: suffixes interleaved by their first n bytes become, after one
 stable distribution by the byte before them, suffixes interleaved by n + 1 bytes.
 Suffixes that share these bytes form an interval; those left alone can drop out,
-because whatever is longer is alone too.
+because whatever is longer is alone too.  To find strings of one length, only the
+suffixes that follow such a string are led back through it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ import numpy as np
 
 
 class Transform(NamedTuple):
-    """One shard.  ``before`` is 0 where a string begins; ``heads`` has the row of
-    each string's first suffix."""
+    """One shard.  ``heads`` has the row of each string's first suffix, where
+    ``before`` means nothing."""
 
     before: np.ndarray
     heads: np.ndarray
@@ -72,7 +73,7 @@ def transforms(data: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> list
     if len(sizes) > 1:
         owner = np.repeat(np.arange(len(sizes)), np.diff(cuts))
         order = order[np.argsort(owner[order], kind="stable")]
-    before = np.append(0, symbols[:-1]).astype(np.uint16)[order]
+    before = (np.append(0, symbols[:-1]) - 1).astype(np.uint8)[order]
     row = np.empty(len(order), np.int64)
     row[order] = np.arange(len(order))
     heads = row[ends - lengths] - np.repeat(cuts[:-1], sizes)
@@ -87,7 +88,9 @@ def transform(data: np.ndarray, lengths: np.ndarray) -> Transform:
 
 def _next_rows(t: Transform) -> np.ndarray:
     """For each suffix the row of the one that begins a byte later."""
-    return np.argsort(t.before, kind="stable").astype(np.int32)
+    symbols = t.before.astype(np.uint16) + 1
+    symbols[t.heads] = 0  # nothing stands before a string
+    return np.argsort(symbols, kind="stable").astype(np.int32)
 
 
 class Merged(NamedTuple):
@@ -99,31 +102,39 @@ class Merged(NamedTuple):
     interval: np.ndarray
 
 
+def _byte_earlier(byte: np.ndarray, earlier: np.ndarray, interval: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave suffixes by one byte more: those that begin at ``byte``, just before
+    the given ones.  Suffixes alone in their interval are left out."""
+    order = np.argsort(byte, kind="stable")
+    byte, interval = byte[order], interval[order]
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+    several = ~(new[:-1] & new[1:])
+    return earlier[order[several]], np.cumsum(new[:-1], dtype=np.int32)[several]
+
+
 def repeated(shards: list[Transform], depth: int) -> Merged:
     """All places where ``depth`` bytes begin that also begin elsewhere."""
     base = np.cumsum([0] + [len(t.before) for t in shards]).astype(np.int32)
     before = np.concatenate([t.before for t in shards])
+    heads = np.concatenate([t.heads + b for t, b in zip(shards, base)])
     later = np.concatenate([_next_rows(t) + b for t, b in zip(shards, base)])
     earlier = np.empty_like(later)
     earlier[later] = np.arange(len(later), dtype=np.int32)
 
-    rows, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
-    for _ in range(depth):
-        byte = before[rows]
-        order = np.argsort(byte, kind="stable")
-        order = order[np.count_nonzero(byte == 0):]  # nothing stands before a string
-        byte, interval, rows = byte[order], interval[order], earlier[rows[order]]
-        new = np.ones(len(rows) + 1, bool)
-        new[1:-1] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
-        several = ~(new[:-1] & new[1:])
-        rows, interval = rows[several], np.cumsum(new[:-1], dtype=np.int32)[several]
-
     string, offset = np.zeros(len(before), np.int32), np.zeros(len(before), np.int32)
-    at = np.concatenate([t.heads + b for t, b in zip(shards, base)])
-    number, step = np.arange(len(at)), 0
+    is_head = np.zeros(len(before), bool)
+    is_head[heads] = True
+    at, number, step = heads, np.arange(len(heads), dtype=np.int32), 0
     while len(at):
         string[at], offset[at] = number, step
         at, step = later[at], step + 1
-        on = before[at] != 0
+        on = ~is_head[at]
         at, number = at[on], number[on]
+
+    # Only suffixes with ``depth`` bytes before them lead to a place sought.
+    rows = np.flatnonzero(offset >= depth).astype(np.int32)
+    interval = np.zeros(len(rows), np.int32)
+    for _ in range(depth):
+        rows, interval = _byte_earlier(before[rows], earlier[rows], interval)
     return Merged(string[rows], offset[rows], interval)

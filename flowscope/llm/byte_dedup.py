@@ -37,8 +37,8 @@ class Limits(NamedTuple):
 
     chunk_bytes: int = CHUNK_BYTES
     #: Stretches of one anchor that a chunk reports, and that a shard compares.
-    of_chunk: int = 64
-    of_shard: int = 1024
+    of_chunk: int = 256
+    of_shard: int = 1 << 14
     #: Windows that are hashed at once.
     part: int = 1 << 16
 
@@ -293,7 +293,7 @@ def _merge(window: int) -> Callable:
         if not len(sent):
             return settled
         before, heads = (np.split(v, np.cumsum(n)[:-1]) for v, n in (
-            _joined(sent.column("before"), np.uint16), _joined(sent.column("heads"), np.int32)))
+            _joined(sent.column("before"), np.uint8), _joined(sent.column("heads"), np.int32)))
         found = bwt.repeated([bwt.Transform(b, h) for b, h in zip(before, heads)], window)
         doc, strings = _joined(sent.column("docs"), np.int64)
         first = np.full(found.interval.max(initial=-1) + 1, np.iinfo(np.int64).max)

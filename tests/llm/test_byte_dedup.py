@@ -69,6 +69,32 @@ def test_small_transforms_are_sorted_together(monkeypatch):
     assert n_sent > 50 and len(sorts) <= sum(sorts) // limits.part + 1
 
 
+def test_merging_follows_only_strings_of_the_length_sought(monkeypatch):
+    rng = random.Random(4)
+    strings = [bytes(rng.choice(b"abcd") for _ in range(52)) for _ in range(40)] * 2
+    led, earlier = [], bwt._byte_earlier
+    monkeypatch.setattr(bwt, "_byte_earlier", lambda *a: led.append(len(a[0])) or earlier(*a))
+    found = bwt.repeated([bwt.transform(np.frombuffer(b"".join(strings), np.uint8), np.full(80, 52))], 50)
+    assert len(found.string) == 80 * 3 and sum(led) == 50 * 80 * 3
+
+
+def test_stretches_around_a_common_phrase_are_sent_whole():
+    rng = random.Random(6)
+
+    def words(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    phrase, n_chunks, limits = words(45), 8, Limits()
+    chunks = [pa.table({"__doc": pa.array(range(c * 200, c * 200 + 200), pa.int64()), "__body": [""] * 200, "__chunk": [c] * 200,
+                        "text": [words(60) + phrase + words(60) for _ in range(200)]}) for c in range(n_chunks)]
+    offers = pa.concat_tables([byte_dedup._offer(50, n_chunks, limits)(c) for c in chunks])
+    answers = pa.concat_tables([byte_dedup._answer(limits)(offers.filter(pc.equal(offers["shard"], s)))
+                                for s in offers["shard"].unique().to_pylist()])
+    for c, docs in enumerate(chunks):
+        sent = byte_dedup._send(50, n_chunks, limits)(docs, answers.filter(pc.equal(answers["chunk"], c)))
+        assert 0 < sum(len(b or b"") for b in sent["before"].to_pylist()) < 200 * 165
+
+
 def test_overlaps_and_odd_rows(spark):
     rng = random.Random(5)
     pool = ["".join(rng.choice("ab é漢\n\x00") for _ in range(rng.randrange(3, 90))) for _ in range(40)]
